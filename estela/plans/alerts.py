@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from estela.operators import alerts
 from estela.operators import current_state as cs
-from estela.plans.reports import scorecard_all
+from estela.plans.replica import CURRENT_BUDGET_SQL, CURRENT_EMPLOYEES_SQL, CURRENT_SALES_SQL, CURRENT_TICKETS_SQL
+from estela.plans.reports import QUALITY_SCORECARD_SQL, scorecard_all
 from estela.session import as_of_literal, new_run_folder
 from estela.sources import versioned
 from estela.sources.tables import read_log, read_table
@@ -113,3 +114,36 @@ def alert_log_retention(spark: SparkSession, tables: str, as_of: str | None = No
     )
     root = log_root or new_run_folder(spark, "alert_evaluations")
     return prune_evaluation_log(log, root, as_of)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# what the single-alert queries return at the default clock.
+_AS_OF = "TIMESTAMPTZ '2026-02-27 18:00:00+00'"
+
+
+def _alert_sql(value_sql: str, test: str) -> str:
+    return f"SELECT value, value {test} AS fired FROM (SELECT CAST(({value_sql}) AS BIGINT) AS value) v"
+
+
+ALERT_LOW_SALES_SQL = _alert_sql(
+    f"SELECT COUNT(*) FROM ({CURRENT_SALES_SQL}) s WHERE CAST(fecha_venta AS DATE) = CAST({_AS_OF} AS DATE)", "< 5"
+)
+ALERT_OVERSPENT_SQL = _alert_sql(
+    f"SELECT COUNT(*) FROM ({CURRENT_BUDGET_SQL}) b WHERE estatus = 'Sobreejercido' "
+    f"AND anio = year({_AS_OF}) AND mes = month({_AS_OF})",
+    "> 0",
+)
+ALERT_STALE_TICKETS_SQL = _alert_sql(
+    f"SELECT COUNT(*) FROM ({CURRENT_TICKETS_SQL}) t WHERE prioridad = 'Alta' AND estatus IN ('Abierto', 'En proceso') "
+    f"AND fecha_apertura <= {_AS_OF} AND date_diff('hour', date_trunc('hour', fecha_apertura), date_trunc('hour', {_AS_OF})) > 24",
+    "> 0",
+)
+ALERT_QUALITY_SQL = _alert_sql(
+    f"SELECT COUNT(*) FROM ({QUALITY_SCORECARD_SQL}) q WHERE fecha = CAST({_AS_OF} AS DATE) AND porcentaje_calidad < 95",
+    "> 0",
+)
+ALERT_ACTIVE_EMPLOYEES_SQL = _alert_sql(f"SELECT COUNT(*) FROM ({CURRENT_EMPLOYEES_SQL}) e WHERE activo", "> 0")
+ALERT_LOG_RETENTION_SQL = (
+    "SELECT evaluation_id, alert_name, scheduled_for, evaluated_at, value, state FROM alert_evaluations "
+    f"WHERE evaluated_at >= {_AS_OF} - INTERVAL 90 DAY"
+)

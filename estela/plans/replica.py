@@ -89,3 +89,31 @@ def star_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# what the current-state queries return; tests compare the jobs with it.
+def current_view_sql(log_table: str, columns: list[str], order: str = "flag DESC, log_offset DESC") -> str:
+    cols = ", ".join(columns)
+    return (
+        f"SELECT {cols} FROM (SELECT *, CASE WHEN deleted = 1 THEN 1 ELSE 0 END AS flag, "
+        f"row_number() OVER (PARTITION BY id ORDER BY {order}) AS rn FROM {log_table}) v "
+        f"WHERE rn = 1 AND flag = 0"
+    )
+
+
+CURRENT_SALES_SQL = current_view_sql("fact_ventas_log", SALES.column_names)
+CURRENT_TICKETS_SQL = current_view_sql("fact_operaciones_log", TICKETS.column_names)
+CURRENT_BUDGET_SQL = current_view_sql("fact_presupuesto_log", BUDGET.column_names)
+CURRENT_CUSTOMERS_SQL = current_view_sql("dim_clientes_log", CUSTOMERS.column_names)
+CURRENT_PRODUCTS_SQL = current_view_sql("dim_productos_log", PRODUCTS.column_names)
+CURRENT_EMPLOYEES_SQL = current_view_sql("dim_empleados_log", EMPLOYEES.column_names)
+CURRENT_GRANTS_SQL = current_view_sql("user_region_mapping_log", GRANTS.column_names)
+LATEST_SALES_BY_ARRIVAL_SQL = current_view_sql("fact_ventas_log", SALES.column_names, "log_offset DESC, flag DESC")
+LATEST_GRANTS_BY_UPDATE_TIME_SQL = current_view_sql(
+    "user_region_mapping_log", GRANTS.column_names, "updated_at DESC NULLS LAST, log_offset DESC, flag DESC"
+)
+COMPACT_SALES_LOG_SQL = (
+    f"SELECT {', '.join(SALES.log_columns)} FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "
+    "CASE WHEN deleted = 1 THEN 1 ELSE 0 END DESC, log_offset DESC) AS rn FROM fact_ventas_log) v WHERE rn = 1"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from estela.operators import current_state as cs
 from estela.operators import quality, reports
+from estela.plans.replica import current_view_sql, star_row_counts
 from estela.session import as_of_literal
 from estela.sources.tables import read_log
 from estela.specs import BUDGET, CUSTOMERS, EMPLOYEES, PRODUCTS, SALES, TICKETS
@@ -85,8 +86,6 @@ def monitor_quality(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def monitor_row_counts(spark: SparkSession, tables: str) -> DataFrame:
-    from estela.plans.replica import star_row_counts
-
     return star_row_counts(spark, tables)
 
 
@@ -123,3 +122,127 @@ def orphan_sales_report(spark: SparkSession, tables: str) -> DataFrame:
 def approx_daily_active_customers(spark: SparkSession, tables: str) -> DataFrame:
     sales = _live(spark, tables, SALES, ["id_cliente", "fecha_venta"])
     return reports.approx_daily_customers(sales)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# what the reports return; tests compare the jobs with it.
+
+AS_OF_SQL = "TIMESTAMPTZ '2026-02-27 18:00:00+00'"
+_LIVE_SALES = current_view_sql("fact_ventas_log", SALES.column_names)
+_LIVE_PRODUCTS = current_view_sql("dim_productos_log", PRODUCTS.column_names)
+_LIVE_EMPLOYEES = current_view_sql("dim_empleados_log", EMPLOYEES.column_names)
+_LIVE_CUSTOMERS = current_view_sql("dim_clientes_log", CUSTOMERS.column_names)
+_LIVE_TICKETS = current_view_sql("fact_operaciones_log", TICKETS.column_names)
+_LIVE_BUDGET = current_view_sql("fact_presupuesto_log", BUDGET.column_names)
+
+
+def _ranking_sql(dim: str, link: str, label: str) -> str:
+    return (
+        f"SELECT d.nombre AS {label}, CAST(COALESCE(SUM(s.monto), 0) AS DECIMAL(24,2)) AS total_ventas, "
+        f"COUNT(*) AS num_transacciones FROM ({_LIVE_SALES}) s JOIN ({dim}) d ON s.{link} = d.id "
+        f"GROUP BY d.nombre ORDER BY total_ventas DESC"
+    )
+
+
+SALES_BY_PRODUCT_SQL = _ranking_sql(_LIVE_PRODUCTS, "id_producto", "nombre_producto")
+SALES_BY_EMPLOYEE_SQL = _ranking_sql(_LIVE_EMPLOYEES, "id_empleado", "nombre_empleado")
+
+
+def _pct_sql(num: str, den: str) -> str:
+    return f"round_even(CAST({num} AS DOUBLE) * 100.0 / CAST({den} AS DOUBLE) * 100.0, 0) / 100.0"
+
+
+def _scorecard_sql(domain: str, live: str, day: str, rule: str) -> str:
+    pct = _pct_sql("v", "t")
+    return (
+        f"SELECT '{domain}' AS dominio, fecha, t AS filas_totales, v AS filas_validas, t - v AS filas_invalidas, "
+        f"{pct} AS porcentaje_calidad, CASE WHEN {pct} >= 95 THEN 'OK' ELSE 'Alerta' END AS estado, "
+        f"'Validación de {domain}' AS observacion FROM (SELECT {day} AS fecha, COUNT(*) AS t, "
+        f"COUNT(*) FILTER (WHERE {rule}) AS v FROM ({live}) x GROUP BY 1) g"
+    )
+
+
+def _day(ts: str) -> str:
+    return f"CAST(COALESCE({ts}, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS DATE)"
+
+
+def _present(*cols: str) -> str:
+    return " AND ".join(f"COALESCE({c}, '') <> ''" for c in cols)
+
+
+QUALITY_SALES_SQL = _scorecard_sql(
+    "ventas",
+    _LIVE_SALES,
+    _day("fecha_venta"),
+    "id_cliente IS NOT NULL AND id_producto IS NOT NULL AND id_empleado IS NOT NULL AND COALESCE(cantidad, 0) > 0 "
+    "AND COALESCE(monto, 0) > 0 AND COALESCE(descuento, 0) >= 0 "
+    "AND COALESCE(estatus, '') IN ('Pendiente', 'Pagada', 'Cancelada', 'En proceso')",
+)
+QUALITY_TICKETS_SQL = _scorecard_sql(
+    "operaciones",
+    _LIVE_TICKETS,
+    _day("fecha_apertura"),
+    "COALESCE(tiempo_resolucion_hrs, 0) >= 0 AND COALESCE(prioridad, '') IN ('Alta', 'Media', 'Baja') "
+    "AND COALESCE(estatus, '') IN ('Abierto', 'En proceso', 'Resuelto', 'Cancelado')",
+)
+QUALITY_BUDGET_SQL = _scorecard_sql(
+    "presupuesto",
+    _LIVE_BUDGET,
+    "CASE WHEN mes BETWEEN 1 AND 12 AND anio BETWEEN 1 AND 9999 THEN make_date(anio, mes, 1) END",
+    "COALESCE(asignado, 0) >= 0 AND COALESCE(ejercido, 0) >= 0 AND COALESCE(comprometido, 0) >= 0",
+)
+QUALITY_CUSTOMERS_SQL = _scorecard_sql(
+    "clientes", _LIVE_CUSTOMERS, _day("created_at"), _present("nombre", "region", "sector", "tipo")
+)
+QUALITY_PRODUCTS_SQL = _scorecard_sql(
+    "productos", _LIVE_PRODUCTS, _day("created_at"), _present("nombre", "categoria", "unidad") + " AND COALESCE(precio, 0) > 0"
+)
+QUALITY_EMPLOYEES_SQL = _scorecard_sql(
+    "empleados", _LIVE_EMPLOYEES, _day("created_at"), _present("nombre", "area", "puesto", "nivel")
+)
+QUALITY_SCORECARD_SQL = " UNION ALL ".join(
+    f"({q})"
+    for q in (
+        QUALITY_SALES_SQL,
+        QUALITY_TICKETS_SQL,
+        QUALITY_BUDGET_SQL,
+        QUALITY_CUSTOMERS_SQL,
+        QUALITY_PRODUCTS_SQL,
+        QUALITY_EMPLOYEES_SQL,
+    )
+)
+MONITOR_QUALITY_SQL = f"SELECT * FROM ({QUALITY_SCORECARD_SQL}) q ORDER BY fecha DESC NULLS LAST, dominio"
+MONITOR_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS tabla, COUNT(*) AS registros FROM ({live}) x"
+    for name, live in (
+        ("dim_clientes", _LIVE_CUSTOMERS),
+        ("dim_productos", _LIVE_PRODUCTS),
+        ("dim_empleados", _LIVE_EMPLOYEES),
+        ("fact_ventas", _LIVE_SALES),
+        ("fact_operaciones", _LIVE_TICKETS),
+        ("fact_presupuesto", _LIVE_BUDGET),
+    )
+)
+MONITOR_HOURLY_SALES_SQL = (
+    f"SELECT date_trunc('hour', fecha_venta) AS hora, COUNT(*) AS num_ventas, "
+    f"CAST(COALESCE(SUM(monto), 0) AS DECIMAL(24,2)) AS monto_total FROM ({_LIVE_SALES}) s "
+    f"WHERE fecha_venta >= {AS_OF_SQL} - INTERVAL 7 DAY GROUP BY 1 ORDER BY 1"
+)
+MONITOR_TICKETS_SQL = (
+    "SELECT prioridad, estatus, COUNT(*) AS total, "
+    "round_even(CAST(SUM(COALESCE(tiempo_resolucion_hrs, 0)) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) * 100.0, 0) / 100.0 "
+    "AS avg_hrs_resolucion "
+    f"FROM ({_LIVE_TICKETS}) t WHERE fecha_apertura >= {AS_OF_SQL} - INTERVAL 30 DAY "
+    "GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"
+)
+MONITOR_BUDGET_SQL = (
+    "SELECT area, mes, anio, COALESCE(asignado, 0) AS asignado, COALESCE(ejercido, 0) AS ejercido, "
+    "COALESCE(comprometido, 0) AS comprometido, estatus, CASE WHEN COALESCE(asignado, 0) <> 0 THEN "
+    f"{_pct_sql('COALESCE(ejercido, 0)', 'COALESCE(asignado, 0)')} END AS pct_ejercido "
+    f"FROM ({_LIVE_BUDGET}) b WHERE anio = year({AS_OF_SQL}) ORDER BY anio NULLS FIRST, mes NULLS FIRST, area NULLS FIRST"
+)
+ORPHAN_SALES_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT s.id, '{col}' AS columna, s.{col} AS valor FROM ({_LIVE_SALES}) s "
+    f"WHERE s.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ({dim}) d WHERE d.id = s.{col})"
+    for col, dim in (("id_cliente", _LIVE_CUSTOMERS), ("id_producto", _LIVE_PRODUCTS), ("id_empleado", _LIVE_EMPLOYEES))
+)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estela.operators import current_state as cs
 from estela.operators import reports, security
+from estela.plans.replica import current_view_sql
 from estela.sources.tables import read_log
 from estela.specs import CUSTOMERS, GRANTS, PRODUCTS, SALES
 
@@ -41,3 +42,23 @@ def sales_by_product_for_user(spark: SparkSession, tables: str, user: str = DEFA
     visible = security.user_policy(sales, user)
     products = cs.current_view(read_log(spark, tables, PRODUCTS), columns=["nombre"])
     return reports.sales_ranking(visible, products, "id_producto", "nombre_producto")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# what the policies return for the default principals.
+_LIVE_SALES = current_view_sql("fact_ventas_log", SALES.column_names)
+RLS_SALES_FOR_USER_SQL = f"SELECT * FROM ({_LIVE_SALES}) s WHERE region = 'NORTE'"
+RLS_CUSTOMERS_FOR_ROLES_SQL = (
+    f"SELECT * FROM ({current_view_sql('dim_clientes_log', CUSTOMERS.column_names)}) c WHERE region = 'Norte'"
+)
+RLS_ROWS_BY_MAPPING_SQL = (
+    f"SELECT * FROM ({_LIVE_SALES}) s WHERE EXISTS (SELECT 1 FROM "
+    f"({current_view_sql('user_region_mapping_log', GRANTS.column_names)}) g "
+    f"WHERE g.email = '{DEFAULT_EMAIL}' AND (g.region = 'TODAS' OR g.region = s.region))"
+)
+RLS_SALES_BY_PRODUCT_FOR_USER_SQL = (
+    "SELECT p.nombre AS nombre_producto, CAST(COALESCE(SUM(s.monto), 0) AS DECIMAL(24,2)) AS total_ventas, "
+    f"COUNT(*) AS num_transacciones FROM ({RLS_SALES_FOR_USER_SQL}) s "
+    f"JOIN ({current_view_sql('dim_productos_log', PRODUCTS.column_names)}) p ON s.id_producto = p.id "
+    "GROUP BY p.nombre ORDER BY total_ventas DESC"
+)
