@@ -87,36 +87,52 @@ class Replicator:
         spark = batch.sparkSession
         decoded = topics.decode_feed(topics.distinct_messages(batch), self.specs).persist()
         try:
-            self._quarantine(spark, decoded, batch_id)
+            # One small job finds which topics hold rows or rejects in this batch,
+            # with their lowest offsets (used to bound the redelivery checks).
+            stats = {
+                (r["topic"], r["ok"]): r["low"]
+                for r in decoded.groupBy("topic", F.col("reason").isNull().alias("ok"))
+                .agg(F.min("offset").alias("low"))
+                .collect()
+            }
+            rejected_low = [low for (_, ok), low in stats.items() if not ok]
+            if rejected_low:
+                self._quarantine(spark, decoded, batch_id, min(rejected_low))
             live: dict[str, DataFrame] = {}
+            changed = False
             for spec in self.specs:
+                low = stats.get((spec.topic, True))
                 rows = topics.log_rows(decoded, spec)
-                self._append_log(spark, rows, spec, batch_id)
+                if low is not None:
+                    self._append_log(spark, rows, spec, batch_id, low)
+                    changed = True
                 if self.keep_state:
-                    state = self._fold_state(spark, rows, spec, batch_id)
-                    live[spec.name] = cs.live_rows(state)
-            for name, build in self.derived:
-                versioned.write_version(build(live), self.layout.derived(name), version=batch_id)
+                    live[spec.name] = cs.live_rows(self._fold_state(spark, rows, spec, batch_id, low is not None))
+            if changed or batch_id == 0:
+                for name, build in self.derived:
+                    versioned.write_version(build(live), self.layout.derived(name), version=batch_id)
         finally:
             decoded.unpersist()
 
-    def _quarantine(self, spark: SparkSession, decoded: DataFrame, batch_id: int) -> None:
+    def _quarantine(self, spark: SparkSession, decoded: DataFrame, batch_id: int, low: int) -> None:
         bad = topics.quarantined(decoded)
-        known = read_batches(spark, self.layout.quarantine, QUARANTINE_SCHEMA)
-        low = bad.agg(F.min("offset")).first()[0]
-        if low is not None:
+        if versioned.exists(spark, self.layout.quarantine):
+            known = read_batches(spark, self.layout.quarantine, QUARANTINE_SCHEMA)
             seen = known.where(F.col("offset") >= F.lit(low)).select("topic", "partition", "offset")
             bad = bad.join(seen, ["topic", "partition", "offset"], "left_anti")
         write_batch(bad, self.layout.quarantine, batch_id)
 
-    def _append_log(self, spark: SparkSession, rows: DataFrame, spec: TableSpec, batch_id: int) -> None:
-        logged = read_batches(spark, self.layout.log(spec), spec.log_schema)
-        write_batch(not_yet_logged(rows, logged), self.layout.log(spec), batch_id)
+    def _append_log(self, spark: SparkSession, rows: DataFrame, spec: TableSpec, batch_id: int, low: int) -> None:
+        root = self.layout.log(spec)
+        if versioned.exists(spark, root):
+            logged = read_batches(spark, root, spec.log_schema)
+            rows = not_yet_logged(rows, logged, low)
+        write_batch(rows, root, batch_id)
 
-    def _fold_state(self, spark: SparkSession, rows: DataFrame, spec: TableSpec, batch_id: int) -> DataFrame:
+    def _fold_state(self, spark: SparkSession, rows: DataFrame, spec: TableSpec, batch_id: int, has_rows: bool) -> DataFrame:
         root = self.layout.state(spec)
         prev = versioned.read_before(spark, root, batch_id, spec.log_schema)
-        if rows.isEmpty():
+        if not has_rows:
             return prev
         folded = cs.compact(prev.unionByName(rows)).sortWithinPartitions("id")
         path = versioned.write_version(folded, root, version=batch_id)

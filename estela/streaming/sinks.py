@@ -54,14 +54,16 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
 
 
-def not_yet_logged(rows: DataFrame, logged: DataFrame) -> DataFrame:
+def not_yet_logged(rows: DataFrame, logged: DataFrame, low: int | None = None) -> DataFrame:
     """Drop rows whose (log_partition, log_offset) the log already holds.
 
     Redelivered messages carry an offset at or below ones already logged, so
-    only logged rows from the batch's smallest offset on are compared; the
-    literal bound prunes older Parquet files and row groups by statistics.
+    only logged rows from the batch's smallest offset ``low`` on are
+    compared; the literal bound prunes older Parquet files and row groups by
+    statistics.
     """
-    low = rows.agg(F.min("log_offset")).first()[0]
+    if low is None:
+        low = rows.agg(F.min("log_offset")).first()[0]
     if low is None:
         return rows
     recent = logged.where(F.col("log_offset") >= F.lit(low)).select("log_partition", "log_offset")
