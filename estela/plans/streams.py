@@ -155,14 +155,23 @@ def stream_quality_scorecard(spark: SparkSession, tables: str, layout_root: str
 
 def sales_by_product_from_changes(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
     """Decode the sales and product topics into replica logs, resolve current
-    state and rank products by sales amount (a batch run of the pipeline)."""
+    state and rank products by sales amount (a batch run of the pipeline).
+
+    The feed is read and decoded once for both topics; the decoded frame is
+    cached while the two logs and the quarantine are written from it.
+    """
     root = layout_root or new_run_folder(spark, "sales_by_product_from_changes")
-    feed = topics.read_feed(spark, _feed_path(tables))
-    live = {}
-    for spec in (SALES, PRODUCTS):
-        rows, bad = topics.decode_table(feed, spec)
-        rows.write.mode("errorifexists").parquet(f"{root}/logs/{spec.name}")
-        bad.write.mode("errorifexists").parquet(f"{root}/quarantine/{spec.name}")
-        log = spark.read.schema(spec.log_schema).parquet(f"{root}/logs/{spec.name}")
-        live[spec.name] = cs.current_view(log)
+    specs = (SALES, PRODUCTS)
+    feed = topics.read_feed(spark, _feed_path(tables)).where(F.col("topic").isin([s.topic for s in specs]))
+    decoded = topics.decode_feed(topics.distinct_messages(feed), specs).persist()
+    try:
+        topics.quarantined(decoded).write.mode("errorifexists").parquet(f"{root}/quarantine")
+        for spec in specs:
+            topics.log_rows(decoded, spec).write.mode("errorifexists").parquet(f"{root}/logs/{spec.name}")
+    finally:
+        decoded.unpersist()
+    live = {
+        spec.name: cs.current_view(spark.read.schema(spec.log_schema).parquet(f"{root}/logs/{spec.name}"))
+        for spec in specs
+    }
     return reports.sales_ranking(live[SALES.name], live[PRODUCTS.name], "id_producto", "nombre_producto")
