@@ -132,3 +132,10 @@ def test_approx_customers_within_five_percent(spark, sf001):
 def test_latest_grant_versions_can_share_email(spark, sf001):
     live = cs.latest_by_version(read_log(spark, sf001, GRANTS), "updated_at")
     assert live.count() == live.select("id").distinct().count()
+
+
+def test_sample_rows_is_repeatable(spark):
+    df = spark.range(1000).select(F.col("id").cast("string").alias("id"))
+    a = [r.id for r in generate.sample_rows(df, 5, 11).collect()]
+    b = [r.id for r in generate.sample_rows(df.repartition(7), 5, 11).collect()]
+    assert a == b and len(set(a)) == 5
