@@ -102,3 +102,18 @@ def test_stream_jobs_agree_with_batch_reports(spark, sf001):
     assert len(summary) == 7
     assert summary["fact_ventas"].filas_log == log.count()
     assert summary["fact_ventas"].filas_vivas == cs.current_view(log).count()
+
+
+def test_replayed_batch_writes_nothing_twice(spark, odd):
+    feed = topics.read_feed(spark, os.path.join(odd, "change_messages.parquet"))
+    layout = rep.ReplicaLayout(tempfile.mkdtemp(prefix="layout-", dir="/tmp"))
+    body = rep.Replicator(layout, [SALES], keep_state=True)
+    body(feed, 0)
+    body(feed, 0)
+    body(feed, 1)
+    log = rep.read_log_table(spark, layout, SALES)
+    assert log.count() == log.select("log_partition", "log_offset").distinct().count()
+    want, _ = topics.decode_table(feed, SALES)
+    assert log.count() == want.count()
+    live = cs.live_rows(rep.read_state(spark, layout, SALES)).select(*SALES.column_names)
+    assert same_bag(spark_rows(live), spark_rows(cs.current_view(want).select(*SALES.column_names)))
