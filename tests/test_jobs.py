@@ -139,3 +139,26 @@ def test_sample_rows_is_repeatable(spark):
     a = [r.id for r in generate.sample_rows(df, 5, 11).collect()]
     b = [r.id for r in generate.sample_rows(df.repartition(7), 5, 11).collect()]
     assert a == b and len(set(a)) == 5
+
+
+def test_resolution_model_holds_up_on_held_out_tickets(spark, sf001):
+    from estela.plans import datasets
+    from estela.specs import TICKETS
+
+    tickets = cs.current_view(read_log(spark, sf001, TICKETS))
+    closed = tickets.where(F.col("fecha_cierre").isNotNull() & (F.col("tiempo_resolucion_hrs") >= 0)).select(
+        "id", "prioridad", "tipo", F.col("tiempo_resolucion_hrs").cast("double").alias("h")
+    )
+    fold = F.pmod(F.xxhash64("id"), F.lit(5))
+    train, test = closed.where(fold != 0), closed.where(fold == 0)
+    model = datasets.fit_group_means(train)
+    scored = datasets.predict_group_means(test, model)
+    overall = train.agg(F.avg("h")).first()[0]
+    err = scored.agg(
+        F.avg(F.abs(F.col("h") - F.col("horas_estimadas"))).alias("model"),
+        F.avg(F.abs(F.col("h") - F.lit(overall))).alias("baseline"),
+        F.count(F.col("horas_estimadas")).alias("scored"),
+        F.count("*").alias("n"),
+    ).first()
+    assert err.scored == err.n > 0
+    assert err.model <= 1.1 * err.baseline
