@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estela.functions.scalar import hour_boundaries_between
@@ -131,24 +131,27 @@ def grace_notifications(evaluations: DataFrame, grace_seconds: int = 14_400) ->
     since the last *sent* one of the same alert, the first always being sent.
 
     Whether a firing is sent depends on the previous sent one, not the
-    previous firing, so it is a fold. Per alert, firings are collected in
-    time order and folded with the higher-order ``aggregate`` function, all
-    JVM-side. Evaluation logs are pruned to a fixed retention window, which
-    bounds each alert's list; the fold needs only (time, id) pairs, not rows.
+    previous firing, so it is a fold. A firing at least the grace period
+    after the previous firing is always sent, so firings are first cut into
+    segments at such gaps (a streaming window over each alert's firings in
+    time order; nothing is held in memory). Only within a segment, where
+    firings come closer than the period, are (time, id) pairs collected and
+    folded with the higher-order ``aggregate`` function, all JVM-side.
     """
     ev = evaluations.dropDuplicates(["evaluation_id"])
     fired = ev.where(firing(ev)).select(
         "alert_name", "evaluation_id", "evaluated_at", "value", F.unix_micros("evaluated_at").alias("__t")
     )
-    per_alert = fired.groupBy("alert_name").agg(
+    gap = F.lit(grace_seconds * 1_000_000)
+    by_time = Window.partitionBy("alert_name").orderBy("__t", "evaluation_id")
+    starts = (F.col("__t") - F.lag("__t").over(by_time) >= gap) | F.lag("__t").over(by_time).isNull()
+    segmented = fired.withColumn("__seg", F.sum(starts.cast("int")).over(by_time))
+    per_segment = segmented.groupBy("alert_name", "__seg").agg(
         F.array_sort(F.collect_list(F.struct(F.col("__t").alias("t"), F.col("evaluation_id").alias("e")))).alias(
             "__firings"
         )
     )
-    gap = F.lit(grace_seconds * 1_000_000)
-    start = F.struct(
-        F.lit(None).cast("long").alias("last"), F.array().cast("array<string>").alias("sent")
-    )
+    start = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast("array<string>").alias("sent"))
 
     def step(acc: Column, x: Column) -> Column:
         send = acc["last"].isNull() | (x["t"] - acc["last"] >= gap)
@@ -157,7 +160,7 @@ def grace_notifications(evaluations: DataFrame, grace_seconds: int = 14_400) ->
             F.when(send, F.concat(acc["sent"], F.array(x["e"]))).otherwise(acc["sent"]).alias("sent"),
         )
 
-    sent_ids = per_alert.select(
+    sent_ids = per_segment.select(
         "alert_name", F.explode(F.aggregate("__firings", start, step)["sent"]).alias("evaluation_id")
     )
     return fired.join(sent_ids, ["alert_name", "evaluation_id"], "left_semi").select(

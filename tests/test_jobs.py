@@ -162,3 +162,33 @@ def test_resolution_model_holds_up_on_held_out_tickets(spark, sf001):
     ).first()
     assert err.scored == err.n > 0
     assert err.model <= 1.1 * err.baseline
+
+
+def _grace_brute_force(rows, grace=14_400):
+    def fires(r):
+        if r.state != "ok" or r.value is None:
+            return False
+        if r.alert_name == "low_sales":
+            return r.value < 5
+        return r.alert_name in {"overspent_budget", "stale_high_tickets", "quality_below_95", "active_employees"} and r.value > 0
+
+    by_alert = {}
+    for r in {r.evaluation_id: r for r in rows}.values():
+        if fires(r):
+            by_alert.setdefault(r.alert_name, []).append(r)
+    sent = []
+    for firings in by_alert.values():
+        last = None
+        for r in sorted(firings, key=lambda r: (r.evaluated_at, r.evaluation_id)):
+            if last is None or (r.evaluated_at - last).total_seconds() >= grace:
+                sent.append(r.evaluation_id)
+                last = r.evaluated_at
+    return sorted(sent)
+
+
+def test_grace_notifications_match_a_sequential_fold(spark, odd):
+    from estela.operators import alerts
+
+    ev = spark.read.parquet(os.path.join(odd, "alert_evaluations.parquet"))
+    got = sorted(r.evaluation_id for r in alerts.grace_notifications(ev).collect())
+    assert got == _grace_brute_force(ev.collect())
