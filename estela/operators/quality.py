@@ -132,17 +132,33 @@ def day_counts(rows: DataFrame, rule: QualityRule) -> DataFrame:
 
 
 def score(counts: DataFrame, domain: str, threshold: float = THRESHOLD) -> DataFrame:
-    """Turn ``(fecha, total, valid)`` counts into scorecard rows."""
+    """Turn ``(fecha, total, valid)`` counts of one domain into scorecard rows."""
+    return score_by_domain(counts.withColumn("dominio", F.lit(domain)), threshold)
+
+
+def score_by_domain(counts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Scorecard rows from ``(dominio, fecha, total, valid)`` counts of several domains."""
     pct = round2_half_even(F.col("valid").cast("double") * F.lit(100.0) / F.col("total").cast("double"))
     return counts.select(
-        F.lit(domain).alias("dominio"),
+        F.col("dominio"),
         F.col("fecha"),
         F.col("total").cast("long").alias("filas_totales"),
         F.col("valid").cast("long").alias("filas_validas"),
         (F.col("total") - F.col("valid")).cast("long").alias("filas_invalidas"),
         pct.alias("porcentaje_calidad"),
         F.when(pct >= F.lit(threshold), F.lit("OK")).otherwise(F.lit("Alerta")).alias("estado"),
-        F.lit(f"Validación de {domain}").alias("observacion"),
+        F.concat(F.lit("Validación de "), F.col("dominio")).alias("observacion"),
+    )
+
+
+def row_counts(rows: DataFrame, domain: str) -> DataFrame:
+    """Per-row contribution to the counts: ``dominio, fecha, total = 1, valid = 0/1``."""
+    rule = RULES[domain]
+    return rows.select(
+        F.lit(domain).alias("dominio"),
+        rule.day().alias("fecha"),
+        F.lit(1).cast("long").alias("total"),
+        F.when(rule.rule(), F.lit(1)).otherwise(F.lit(0)).cast("long").alias("valid"),
     )
 
 

@@ -23,10 +23,7 @@ from estela.streaming import replication as rep
 FEED = "change_messages"
 
 HOURLY_SCHEMA = "hora timestamp, num_ventas bigint, monto_total decimal(24,2)"
-SCORECARD_SCHEMA = (
-    "dominio string, fecha date, filas_totales bigint, filas_validas bigint, filas_invalidas bigint, "
-    "porcentaje_calidad double, estado string, observacion string"
-)
+QUALITY_COUNTS_SCHEMA = "dominio string, fecha date, total bigint, valid bigint"
 
 
 def _feed_path(tables: str) -> str:
@@ -44,12 +41,12 @@ def replicate(
     job: str,
     layout_root: str | None = None,
     keep_state: bool = False,
-    derived=(),
+    aggregates=(),
     max_files_per_trigger: int | None = None,
 ) -> rep.ReplicaLayout:
     layout = _layout(spark, job, layout_root)
     feed = rep.feed_stream(spark, _feed_path(tables), max_files_per_trigger)
-    rep.run_replication(feed, layout, specs, keep_state=keep_state, derived=derived)
+    rep.run_replication(feed, layout, specs, keep_state=keep_state, aggregates=aggregates)
     return layout
 
 
@@ -129,28 +126,43 @@ def stream_current_sales(spark: SparkSession, tables: str, layout_root: str | No
     return cs.live_rows(rep.read_state(spark, layout, SALES)).select(*SALES.column_names)
 
 
-def _hourly(live: dict[str, DataFrame]) -> DataFrame:
-    return reports.hourly_sales(live[SALES.name])
+def _hourly_rows(table: str, winners: DataFrame) -> DataFrame:
+    return winners.where(F.col("fecha_venta").isNotNull()).select(
+        F.date_trunc("hour", F.col("fecha_venta")).alias("hora"),
+        F.lit(1).cast("long").alias("num_ventas"),
+        F.coalesce(F.col("monto"), F.lit(0)).cast("decimal(24,2)").alias("monto_total"),
+    )
 
 
-def stream_hourly_sales(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
-    """Hourly sales totals kept from the sales topic, revised by late rows and deletes."""
-    layout = replicate(
-        spark, tables, [SALES], "hourly_sales", layout_root, keep_state=True, derived=[("hourly_sales", _hourly)]
-    )
-    return rep.read_derived(spark, layout, "hourly_sales", HOURLY_SCHEMA)
+HOURLY_SALES = rep.Aggregate(
+    "hourly_sales", (SALES.name,), ("hora",), ("num_ventas", "monto_total"), "num_ventas", _hourly_rows
+)
+
+_DOMAIN_OF = {spec.name: domain for domain, spec in DOMAIN_SPECS.items()}
 
 
-def _scorecard(live: dict[str, DataFrame]) -> DataFrame:
-    return quality.stack([quality.scorecard(live[DOMAIN_SPECS[d].name], d) for d in quality.DOMAINS])
+def _quality_rows(table: str, winners: DataFrame) -> DataFrame:
+    return quality.row_counts(winners, _DOMAIN_OF[table])
+
+
+QUALITY_COUNTS = rep.Aggregate(
+    "quality_counts", tuple(_DOMAIN_OF), ("dominio", "fecha"), ("total", "valid"), "total", _quality_rows
+)
+
+
+def stream_hourly_sales(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
+    """Hourly sales totals kept from the sales topic, revised by late rows and deletes."""
+    layout = replicate(spark, tables, [SALES], "hourly_sales", layout_root, keep_state=True, aggregates=[HOURLY_SALES])
+    return rep.read_aggregate(spark, layout, HOURLY_SALES.name, HOURLY_SCHEMA).orderBy("hora")
 
 
 def stream_quality_scorecard(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
     """The six-domain scorecard kept over the live change feed."""
     layout = replicate(
-        spark, tables, STAR, "quality_scorecard", layout_root, keep_state=True, derived=[("scorecard", _scorecard)]
+        spark, tables, STAR, "quality_scorecard", layout_root, keep_state=True, aggregates=[QUALITY_COUNTS]
     )
-    return rep.read_derived(spark, layout, "scorecard", SCORECARD_SCHEMA)
+    counts = rep.read_aggregate(spark, layout, QUALITY_COUNTS.name, QUALITY_COUNTS_SCHEMA)
+    return quality.score_by_domain(counts)
 
 
 def sales_by_product_from_changes(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:

@@ -8,22 +8,21 @@ One streaming query consumes the topic feed. Each micro-batch is handled by
 3. append undecodable messages, with a reason, to the quarantine table;
 4. append decoded rows to the table's replica log, skipping offsets the log
    already holds (redeliveries across batches);
-5. optionally fold the batch into the table's current state: the compacted
-   log (one winner per id, delete markers kept) is rewritten as version
-   ``batch_id``, and derived tables (hourly sales, quality scorecard) are
-   recomputed from it as the same version.
+5. optionally keep each table's current state: a compacted base (one winner
+   per id, delete markers kept) plus the log batches written after it,
+   resolved on read. Every ``fold_every`` batches the tail is folded into a
+   new base, so most micro-batches never rewrite the state;
+6. optionally maintain aggregates (hourly sales, quality counts)
+   incrementally: for the ids a batch touched, the contributions of their
+   previous winners are subtracted and those of their new winners added.
+   Looking up previous winners is a semi join of the state with the batch's
+   ids, so it reads only the id and the needed columns.
 
 Every write is keyed by the batch id and skipped when already committed, and
-each state version is computed from the version before it plus the batch's
-decoded rows, so a batch replayed after a failure reproduces exactly what it
-wrote. Progress (source offsets) lives in the query's checkpoint folder, so
-a restarted query continues where it stopped.
-
-Scale note: step 5 rewrites the compacted state each micro-batch, which costs
-one pass over the state (one row per id, not the log). The trigger interval
-amortizes it; for very large states keep step 5 off and read the current
-view from the log with ``estela.operators.current_state.current_view``,
-compacting periodically with ``estela.plans.replica.compact_log``.
+each base or aggregate version is computed from the versions before it plus
+the batch's decoded rows, so a batch replayed after a failure reproduces
+exactly what it wrote. Progress (source offsets) lives in the query's
+checkpoint folder, so a restarted query continues where it stopped.
 """
 
 from __future__ import annotations
@@ -39,7 +38,7 @@ from estela.operators import current_state as cs
 from estela.sources import topics, versioned
 from estela.sources.versioned import _fs_and_path
 from estela.specs import TableSpec
-from estela.streaming.sinks import not_yet_logged, read_batches, write_batch
+from estela.streaming.sinks import committed_batches, not_yet_logged, read_batches, read_paths, write_batch
 
 QUARANTINE_SCHEMA = T.StructType(
     [f for f in topics.FEED_SCHEMA.fields if f.name != "timestamp"] + [T.StructField("reason", T.StringType())]
@@ -70,18 +69,41 @@ class ReplicaLayout:
         return f"{self.root}/progress"
 
 
-# A derived table: name and a function from {table name: live rows} to rows.
-Derived = tuple[str, Callable[[dict[str, DataFrame]], DataFrame]]
+@dataclass(frozen=True)
+class Aggregate:
+    """A table kept up to date from changes, by signed partial aggregates.
+
+    ``contributions(table, winners)`` maps live winning rows of one source
+    table to rows of ``keys`` plus additive ``measures`` (one row per source
+    row). Each micro-batch adds the contributions of the new winners of the
+    ids it touched and subtracts those of their previous winners; groups
+    whose ``count`` measure reaches zero disappear.
+    """
+
+    name: str
+    tables: tuple[str, ...]
+    keys: tuple[str, ...]
+    measures: tuple[str, ...]
+    count: str
+    contributions: Callable[[str, DataFrame], DataFrame]
 
 
 @dataclass
 class Replicator:
-    """The ``foreachBatch`` body of a replication stream."""
+    """The ``foreachBatch`` body of a replication stream.
+
+    With ``keep_state`` each table's current state is a compacted base
+    (one winner per id, delete markers kept) plus the log batches written
+    after it, resolved on read; the base is refolded every ``fold_every``
+    batches, so a micro-batch normally costs work in proportion to its own
+    size. ``aggregates`` are maintained incrementally from the same batches.
+    """
 
     layout: ReplicaLayout
     specs: Sequence[TableSpec]
     keep_state: bool = False
-    derived: Sequence[Derived] = field(default_factory=tuple)
+    aggregates: Sequence[Aggregate] = field(default_factory=tuple)
+    fold_every: int = 8
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -98,22 +120,53 @@ class Replicator:
             rejected_low = [low for (_, ok), low in stats.items() if not ok]
             if rejected_low:
                 self._quarantine(spark, decoded, batch_id, min(rejected_low))
-            live: dict[str, DataFrame] = {}
-            changed = False
+            deltas: dict[str, list[DataFrame]] = {a.name: [] for a in self.aggregates}
             for spec in self.specs:
                 low = stats.get((spec.topic, True))
+                if low is None:
+                    continue
                 rows = topics.log_rows(decoded, spec)
-                if low is not None:
-                    self._append_log(spark, rows, spec, batch_id, low)
-                    changed = True
-                if self.keep_state:
-                    live[spec.name] = cs.live_rows(self._fold_state(spark, rows, spec, batch_id, low is not None))
-            if changed or batch_id == 0:
-                for name, build in self.derived:
-                    versioned.write_version(build(live), self.layout.derived(name), version=batch_id)
+                self._append_log(spark, rows, spec, batch_id, low)
+                if not self.keep_state:
+                    continue
+                before = state_before(spark, self.layout, spec, batch_id)
+                self._changes(rows, before, spec, deltas)
+                if (batch_id + 1) % self.fold_every == 0:
+                    folded = cs.compact(before.unionByName(rows)).sortWithinPartitions("id")
+                    versioned.write_version(folded, self.layout.state(spec), version=batch_id)
+            for agg in self.aggregates:
+                if deltas[agg.name] or batch_id == 0:
+                    self._apply(spark, agg, deltas[agg.name], batch_id)
         finally:
             decoded.unpersist()
 
+    def _changes(self, rows: DataFrame, before: DataFrame, spec: TableSpec, deltas) -> None:
+        readers = [a for a in self.aggregates if spec.name in a.tables]
+        if not readers:
+            return
+        touched = rows.select("id").distinct()
+        previous = before.join(touched, "id", "left_semi")
+        old = cs.live_rows(cs.resolve(previous))
+        new = cs.live_rows(cs.resolve(previous.unionByName(rows)))
+        for agg in readers:
+            plus = agg.contributions(spec.name, new)
+            minus = agg.contributions(spec.name, old)
+            minus = minus.select(*agg.keys, *[(-F.col(m)).alias(m) for m in agg.measures])
+            deltas[agg.name] += [plus, minus]
+
+    def _apply(self, spark: SparkSession, agg: Aggregate, parts: list[DataFrame], batch_id: int) -> None:
+        root = self.layout.derived(agg.name)
+        prev = versioned.read_before(spark, root, batch_id)
+        frames = ([prev] if prev is not None else []) + parts
+        if not frames:
+            return
+        stacked = frames[0]
+        for f in frames[1:]:
+            stacked = stacked.unionByName(f)
+        types = {f.name: f.dataType for f in frames[0].schema.fields}
+        totals = stacked.groupBy(*agg.keys).agg(*[F.sum(m).cast(types[m]).alias(m) for m in agg.measures])
+        versioned.write_version(totals.where(F.col(agg.count) != 0), root, version=batch_id)
+
     def _quarantine(self, spark: SparkSession, decoded: DataFrame, batch_id: int, low: int) -> None:
         bad = topics.quarantined(decoded)
         if versioned.exists(spark, self.layout.quarantine):
@@ -129,14 +182,21 @@ class Replicator:
             rows = not_yet_logged(rows, logged, low)
         write_batch(rows, root, batch_id)
 
-    def _fold_state(self, spark: SparkSession, rows: DataFrame, spec: TableSpec, batch_id: int, has_rows: bool) -> DataFrame:
-        root = self.layout.state(spec)
-        prev = versioned.read_before(spark, root, batch_id, spec.log_schema)
-        if not has_rows:
-            return prev
-        folded = cs.compact(prev.unionByName(rows)).sortWithinPartitions("id")
-        path = versioned.write_version(folded, root, version=batch_id)
-        return spark.read.schema(spec.log_schema).parquet(path)
+
+def state_before(spark: SparkSession, layout: ReplicaLayout, spec: TableSpec, batch_id: int | None = None) -> DataFrame:
+    """Log rows that decide the current state before ``batch_id`` (all, if None).
+
+    The latest compacted base below ``batch_id`` plus every log batch written
+    after that base and before ``batch_id``; resolving them gives the state.
+    """
+    bases = versioned.committed_versions(spark, layout.state(spec))
+    usable = [n for n in bases if batch_id is None or n < batch_id]
+    base_id = max(usable) if usable else -1
+    paths = [bases[base_id]] if usable else []
+    for number, path in sorted(committed_batches(spark, layout.log(spec)).items()):
+        if number > base_id and (batch_id is None or number < batch_id):
+            paths.append(path)
+    return read_paths(spark, paths, spec.log_schema)
 
 
 def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -153,16 +213,17 @@ def run_replication(
     layout: ReplicaLayout,
     specs: Sequence[TableSpec],
     keep_state: bool = False,
-    derived: Sequence[Derived] = (),
+    aggregates: Sequence[Aggregate] = (),
     available_now: bool = True,
     processing_time: str | None = None,
+    fold_every: int = 8,
 ):
     """Start the replication stream; with ``available_now`` wait until the
     feed is consumed. Returns the streaming query."""
     wanted = [s.topic for s in specs]
     source = feed.where(F.col("topic").isin(wanted))
     writer = (
-        source.writeStream.foreachBatch(Replicator(layout, specs, keep_state, derived))
+        source.writeStream.foreachBatch(Replicator(layout, specs, keep_state, aggregates, fold_every))
         .option("checkpointLocation", layout.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
@@ -181,8 +242,9 @@ def read_quarantine(spark: SparkSession, layout: ReplicaLayout) -> DataFrame:
 
 
 def read_state(spark: SparkSession, layout: ReplicaLayout, spec: TableSpec) -> DataFrame:
-    return versioned.read_current(spark, layout.state(spec), spec.log_schema)
+    """The current state: one winning log row per id, delete markers included."""
+    return cs.resolve(state_before(spark, layout, spec))
 
 
-def read_derived(spark: SparkSession, layout: ReplicaLayout, name: str, schema) -> DataFrame:
+def read_aggregate(spark: SparkSession, layout: ReplicaLayout, name: str, schema) -> DataFrame:
     return versioned.read_current(spark, layout.derived(name), schema)

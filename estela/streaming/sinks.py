@@ -68,3 +68,25 @@ def not_yet_logged(rows: DataFrame, logged: DataFrame, low: int | None = None) -
         return rows
     recent = logged.where(F.col("log_offset") >= F.lit(low)).select("log_partition", "log_offset")
     return rows.join(recent, ["log_partition", "log_offset"], "left_anti")
+
+
+def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed batch folders under ``root``: batch id -> folder."""
+    fs, p = _fs_and_path(spark, root)
+    if not fs.exists(p):
+        return {}
+    found: dict[int, str] = {}
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("b=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            number = int(name[2:].split("-", 1)[0])
+            path = status.getPath().toString()
+            if number not in found or path < found[number]:
+                found[number] = path
+    return found
+
+
+def read_paths(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

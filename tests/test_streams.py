@@ -117,3 +117,43 @@ def test_replayed_batch_writes_nothing_twice(spark, odd):
     assert log.count() == want.count()
     live = cs.live_rows(rep.read_state(spark, layout, SALES)).select(*SALES.column_names)
     assert same_bag(spark_rows(live), spark_rows(cs.current_view(want).select(*SALES.column_names)))
+
+
+def test_stream_scorecard_equals_batch_scorecard_of_decoded_logs(spark, odd):
+    from estela.operators import quality
+    from estela.plans.reports import DOMAIN_SPECS
+
+    got = streams.stream_quality_scorecard(spark, odd)
+    feed = topics.read_feed(spark, os.path.join(odd, "change_messages.parquet"))
+    cards = []
+    for domain in quality.DOMAINS:
+        log, _ = topics.decode_table(feed, DOMAIN_SPECS[domain])
+        cards.append(quality.scorecard(cs.current_view(log), domain))
+    assert same_bag(spark_rows(got), spark_rows(quality.stack(cards)))
+
+
+def test_incremental_aggregates_across_many_small_batches(spark, odd):
+    """Fold the state every other batch and keep hourly totals over nine batches."""
+    pieces = _split_feed(spark, odd, 9)
+    src = tempfile.mkdtemp(prefix="feed-src-", dir="/tmp")
+    for i, piece in enumerate(pieces):
+        for f in os.listdir(piece):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(piece, f), os.path.join(src, f"{i}-{f}"))
+    layout = rep.ReplicaLayout(tempfile.mkdtemp(prefix="layout-", dir="/tmp"))
+    rep.run_replication(
+        topics.read_feed_stream(spark, src, max_files_per_trigger=1),
+        layout,
+        [SALES],
+        keep_state=True,
+        aggregates=[streams.HOURLY_SALES],
+        fold_every=2,
+    )
+    from estela.operators import reports
+
+    feed = topics.read_feed(spark, os.path.join(odd, "change_messages.parquet"))
+    log, _ = topics.decode_table(feed, SALES)
+    got = rep.read_aggregate(spark, layout, "hourly_sales", streams.HOURLY_SCHEMA)
+    assert same_bag(spark_rows(got), spark_rows(reports.hourly_sales(cs.current_view(log))))
+    live = cs.live_rows(rep.read_state(spark, layout, SALES)).select(*SALES.column_names)
+    assert same_bag(spark_rows(live), spark_rows(cs.current_view(log).select(*SALES.column_names)))
