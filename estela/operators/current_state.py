@@ -19,7 +19,7 @@ filter the *result*; Catalyst pushes only key predicates below the window.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,8 +129,3 @@ def live_count(log: DataFrame, key: str = "id") -> DataFrame:
     """Number of live keys, as a one-row ``registros`` frame."""
     return current_view(log.select(key, *LOG_META), key).agg(F.count(F.lit(1)).alias("registros"))
 
-
-def rename_offsets(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    for old, new in mapping.items():
-        df = df.withColumnRenamed(old, new)
-    return df

@@ -21,18 +21,6 @@ from estela.specs import BUDGET, CUSTOMERS, EMPLOYEES, PRODUCTS, SALES, TICKETS,
 
 THRESHOLD = 95.0
 
-SCORECARD_COLUMNS = [
-    "dominio",
-    "fecha",
-    "filas_totales",
-    "filas_validas",
-    "filas_invalidas",
-    "porcentaje_calidad",
-    "estado",
-    "observacion",
-]
-
-
 @dataclass(frozen=True)
 class QualityRule:
     """What a domain's rows must satisfy, and which day they belong to."""
