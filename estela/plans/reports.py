@@ -136,10 +136,10 @@ _LIVE_TICKETS = current_view_sql("fact_operaciones_log", TICKETS.column_names)
 _LIVE_BUDGET = current_view_sql("fact_presupuesto_log", BUDGET.column_names)
 
 
-def _ranking_sql(dim: str, link: str, label: str) -> str:
+def _ranking_sql(dim: str, link: str, label: str, sales: str = _LIVE_SALES) -> str:
     return (
         f"SELECT d.nombre AS {label}, CAST(COALESCE(SUM(s.monto), 0) AS DECIMAL(24,2)) AS total_ventas, "
-        f"COUNT(*) AS num_transacciones FROM ({_LIVE_SALES}) s JOIN ({dim}) d ON s.{link} = d.id "
+        f"COUNT(*) AS num_transacciones FROM ({sales}) s JOIN ({dim}) d ON s.{link} = d.id "
         f"GROUP BY d.nombre ORDER BY total_ventas DESC"
     )
 
@@ -170,47 +170,51 @@ def _present(*cols: str) -> str:
     return " AND ".join(f"COALESCE({c}, '') <> ''" for c in cols)
 
 
-QUALITY_SALES_SQL = _scorecard_sql(
-    "ventas",
-    _LIVE_SALES,
-    _day("fecha_venta"),
-    "id_cliente IS NOT NULL AND id_producto IS NOT NULL AND id_empleado IS NOT NULL AND COALESCE(cantidad, 0) > 0 "
-    "AND COALESCE(monto, 0) > 0 AND COALESCE(descuento, 0) >= 0 "
-    "AND COALESCE(estatus, '') IN ('Pendiente', 'Pagada', 'Cancelada', 'En proceso')",
-)
-QUALITY_TICKETS_SQL = _scorecard_sql(
-    "operaciones",
-    _LIVE_TICKETS,
-    _day("fecha_apertura"),
-    "COALESCE(tiempo_resolucion_hrs, 0) >= 0 AND COALESCE(prioridad, '') IN ('Alta', 'Media', 'Baja') "
-    "AND COALESCE(estatus, '') IN ('Abierto', 'En proceso', 'Resuelto', 'Cancelado')",
-)
-QUALITY_BUDGET_SQL = _scorecard_sql(
-    "presupuesto",
-    _LIVE_BUDGET,
-    "CASE WHEN mes BETWEEN 1 AND 12 AND anio BETWEEN 1 AND 9999 THEN make_date(anio, mes, 1) END",
-    "COALESCE(asignado, 0) >= 0 AND COALESCE(ejercido, 0) >= 0 AND COALESCE(comprometido, 0) >= 0",
-)
-QUALITY_CUSTOMERS_SQL = _scorecard_sql(
-    "clientes", _LIVE_CUSTOMERS, _day("created_at"), _present("nombre", "region", "sector", "tipo")
-)
-QUALITY_PRODUCTS_SQL = _scorecard_sql(
-    "productos", _LIVE_PRODUCTS, _day("created_at"), _present("nombre", "categoria", "unidad") + " AND COALESCE(precio, 0) > 0"
-)
-QUALITY_EMPLOYEES_SQL = _scorecard_sql(
-    "empleados", _LIVE_EMPLOYEES, _day("created_at"), _present("nombre", "area", "puesto", "nivel")
-)
-QUALITY_SCORECARD_SQL = " UNION ALL ".join(
-    f"({q})"
-    for q in (
-        QUALITY_SALES_SQL,
-        QUALITY_TICKETS_SQL,
-        QUALITY_BUDGET_SQL,
-        QUALITY_CUSTOMERS_SQL,
-        QUALITY_PRODUCTS_SQL,
-        QUALITY_EMPLOYEES_SQL,
+# Day and rule of each domain, in SQL.
+QUALITY_SQL_PARTS = {
+    "ventas": (
+        _day("fecha_venta"),
+        "id_cliente IS NOT NULL AND id_producto IS NOT NULL AND id_empleado IS NOT NULL AND COALESCE(cantidad, 0) > 0 "
+        "AND COALESCE(monto, 0) > 0 AND COALESCE(descuento, 0) >= 0 "
+        "AND COALESCE(estatus, '') IN ('Pendiente', 'Pagada', 'Cancelada', 'En proceso')",
+    ),
+    "operaciones": (
+        _day("fecha_apertura"),
+        "COALESCE(tiempo_resolucion_hrs, 0) >= 0 AND COALESCE(prioridad, '') IN ('Alta', 'Media', 'Baja') "
+        "AND COALESCE(estatus, '') IN ('Abierto', 'En proceso', 'Resuelto', 'Cancelado')",
+    ),
+    "presupuesto": (
+        "CASE WHEN mes BETWEEN 1 AND 12 AND anio BETWEEN 1 AND 9999 THEN make_date(anio, mes, 1) END",
+        "COALESCE(asignado, 0) >= 0 AND COALESCE(ejercido, 0) >= 0 AND COALESCE(comprometido, 0) >= 0",
+    ),
+    "clientes": (_day("created_at"), _present("nombre", "region", "sector", "tipo")),
+    "productos": (_day("created_at"), _present("nombre", "categoria", "unidad") + " AND COALESCE(precio, 0) > 0"),
+    "empleados": (_day("created_at"), _present("nombre", "area", "puesto", "nivel")),
+}
+
+
+def scorecard_sql(live_by_domain: dict[str, str]) -> str:
+    """The stacked scorecard over the given live-row queries, one per domain."""
+    return " UNION ALL ".join(
+        f"({_scorecard_sql(d, live_by_domain[d], *QUALITY_SQL_PARTS[d])})" for d in quality.DOMAINS
     )
-)
+
+
+_LIVE_BY_DOMAIN = {
+    "ventas": _LIVE_SALES,
+    "operaciones": _LIVE_TICKETS,
+    "presupuesto": _LIVE_BUDGET,
+    "clientes": _LIVE_CUSTOMERS,
+    "productos": _LIVE_PRODUCTS,
+    "empleados": _LIVE_EMPLOYEES,
+}
+QUALITY_SALES_SQL = _scorecard_sql("ventas", _LIVE_SALES, *QUALITY_SQL_PARTS["ventas"])
+QUALITY_TICKETS_SQL = _scorecard_sql("operaciones", _LIVE_TICKETS, *QUALITY_SQL_PARTS["operaciones"])
+QUALITY_BUDGET_SQL = _scorecard_sql("presupuesto", _LIVE_BUDGET, *QUALITY_SQL_PARTS["presupuesto"])
+QUALITY_CUSTOMERS_SQL = _scorecard_sql("clientes", _LIVE_CUSTOMERS, *QUALITY_SQL_PARTS["clientes"])
+QUALITY_PRODUCTS_SQL = _scorecard_sql("productos", _LIVE_PRODUCTS, *QUALITY_SQL_PARTS["productos"])
+QUALITY_EMPLOYEES_SQL = _scorecard_sql("empleados", _LIVE_EMPLOYEES, *QUALITY_SQL_PARTS["empleados"])
+QUALITY_SCORECARD_SQL = scorecard_sql(_LIVE_BY_DOMAIN)
 MONITOR_QUALITY_SQL = f"SELECT * FROM ({QUALITY_SCORECARD_SQL}) q ORDER BY fecha DESC NULLS LAST, dominio"
 MONITOR_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS tabla, COUNT(*) AS registros FROM ({live}) x"

@@ -14,10 +14,27 @@ from pyspark.sql import functions as F
 
 from estela.operators import current_state as cs
 from estela.operators import quality, reports
-from estela.plans.reports import DOMAIN_SPECS
+from estela.plans.replica import current_view_sql
+from estela.plans.reports import DOMAIN_SPECS, scorecard_sql
 from estela.session import new_run_folder
 from estela.sources import topics
-from estela.specs import BUDGET, CUSTOMERS, EMPLOYEES, GRANTS, PRODUCTS, REPLICATED, SALES, STAR, TICKETS, TableSpec
+from estela.specs import (
+    BUDGET,
+    CUSTOMERS,
+    EMPLOYEES,
+    GRANTS,
+    PRODUCTS,
+    REPLICATED,
+    SALES,
+    STAR,
+    TICKETS,
+    WIRE_BOOL,
+    WIRE_DAYS,
+    WIRE_DECIMAL,
+    WIRE_INT,
+    WIRE_MICROS,
+    TableSpec,
+)
 from estela.streaming import replication as rep
 
 FEED = "change_messages"
@@ -187,3 +204,91 @@ def sales_by_product_from_changes(spark: SparkSession, tables: str, layout_root:
         for spec in specs
     }
     return reports.sales_ranking(live[SALES.name], live[PRODUCTS.name], "id_producto", "nombre_producto")
+
+
+# Reference SQL (DuckDB dialect, tables registered as views by name) stating
+# what each ingest job loads: one row per distinct (partition, offset) whose
+# value is a JSON object with a non-null id and fields of the right wire type.
+def _field_ok(name: str, wire: str, dtype) -> str:
+    path = f"'$.\"{name}\"'"
+    kind = f"json_type(value, {path})"
+    text = f"json_extract_string(value, {path})"
+    absent = f"({kind} IS NULL OR {kind} = 'NULL')"
+    if wire == WIRE_BOOL:
+        return f"({absent} OR {kind} = 'BOOLEAN')"
+    if wire in (WIRE_INT, WIRE_DAYS):
+        return f"({absent} OR ({kind} IN ('BIGINT', 'UBIGINT') AND TRY_CAST({text} AS INTEGER) IS NOT NULL))"
+    if wire == WIRE_MICROS:
+        return f"({absent} OR ({kind} IN ('BIGINT', 'UBIGINT') AND TRY_CAST({text} AS BIGINT) IS NOT NULL))"
+    if wire == WIRE_DECIMAL:
+        narrow = f"TRY_CAST({text} AS DECIMAL({dtype.precision},{dtype.scale}))"
+        return f"({absent} OR ({kind} NOT IN ('OBJECT', 'ARRAY') AND {narrow} = TRY_CAST({text} AS DECIMAL(38,18))))"
+    return "TRUE"
+
+
+def _field_value(name: str, wire: str, dtype) -> str:
+    path = f"'$.\"{name}\"'"
+    text = f"json_extract_string(value, {path})"
+    if wire == WIRE_BOOL:
+        return f"CAST({text} AS BOOLEAN)"
+    if wire == WIRE_INT:
+        return f"CAST({text} AS INTEGER)"
+    if wire == WIRE_DAYS:
+        return f"CAST(DATE '1970-01-01' + CAST({text} AS INTEGER) AS DATE)"
+    if wire == WIRE_MICROS:
+        return f"make_timestamp(CAST({text} AS BIGINT))"
+    if wire == WIRE_DECIMAL:
+        return f"CAST({text} AS DECIMAL({dtype.precision},{dtype.scale}))"
+    return text
+
+
+def ingest_sql(spec: TableSpec) -> str:
+    checks = " AND ".join(_field_ok(c.name, c.wire, c.dtype) for c in spec.columns)
+    values = ", ".join(f"{_field_value(c.name, c.wire, c.dtype)} AS {c.name}" for c in spec.columns)
+    return (
+        f"SELECT {values}, CAST(CASE WHEN json_extract_string(value, '$.\"__deleted\"') = 'true' "
+        "OR (json_type(value, '$.\"deleted\"') IN ('BIGINT', 'UBIGINT') "
+        "AND json_extract_string(value, '$.\"deleted\"') = '1') THEN 1 ELSE 0 END AS TINYINT) AS deleted, "
+        '"partition" AS log_partition, "offset" AS log_offset FROM ('
+        f"SELECT * FROM change_messages WHERE topic = '{spec.topic}' AND value IS NOT NULL "
+        'QUALIFY row_number() OVER (PARTITION BY "partition", "offset" ORDER BY "timestamp") = 1) m '
+        "WHERE json_valid(value) AND json_type(value) = 'OBJECT' "
+        "AND json_extract_string(value, '$.\"id\"') IS NOT NULL "
+        "AND (json_type(value, '$.\"deleted\"') IS NULL OR json_type(value, '$.\"deleted\"') IN ('NULL', 'BIGINT', 'UBIGINT')) "
+        f"AND {checks}"
+    )
+
+
+INGEST_SALES_SQL = ingest_sql(SALES)
+INGEST_TICKETS_SQL = ingest_sql(TICKETS)
+INGEST_BUDGET_SQL = ingest_sql(BUDGET)
+INGEST_CUSTOMERS_SQL = ingest_sql(CUSTOMERS)
+INGEST_PRODUCTS_SQL = ingest_sql(PRODUCTS)
+INGEST_EMPLOYEES_SQL = ingest_sql(EMPLOYEES)
+INGEST_GRANTS_SQL = ingest_sql(GRANTS)
+
+
+def _live_decoded(spec: TableSpec) -> str:
+    return current_view_sql(f"({ingest_sql(spec)})", spec.column_names)
+
+
+STREAM_CURRENT_SALES_SQL = _live_decoded(SALES)
+STREAM_HOURLY_SALES_SQL = (
+    "SELECT date_trunc('hour', fecha_venta) AS hora, COUNT(*) AS num_ventas, "
+    f"CAST(COALESCE(SUM(monto), 0) AS DECIMAL(24,2)) AS monto_total FROM ({_live_decoded(SALES)}) s "
+    "WHERE fecha_venta IS NOT NULL GROUP BY 1 ORDER BY 1"
+)
+SALES_BY_PRODUCT_FROM_CHANGES_SQL = (
+    "SELECT d.nombre AS nombre_producto, CAST(COALESCE(SUM(s.monto), 0) AS DECIMAL(24,2)) AS total_ventas, "
+    f"COUNT(*) AS num_transacciones FROM ({_live_decoded(SALES)}) s JOIN ({_live_decoded(PRODUCTS)}) d "
+    "ON s.id_producto = d.id GROUP BY d.nombre ORDER BY total_ventas DESC"
+)
+STREAM_QUALITY_SCORECARD_SQL = scorecard_sql({d: _live_decoded(spec) for d, spec in DOMAIN_SPECS.items()})
+REPLICATE_ALL_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{spec.name}' AS tabla, (SELECT COUNT(*) FROM ({ingest_sql(spec)}) a) AS filas_log, "
+    f"(SELECT COUNT(*) FROM ({_live_decoded(spec)}) b) AS filas_vivas, "
+    "(SELECT COUNT(*) FROM (SELECT DISTINCT \"partition\", \"offset\" FROM change_messages "
+    f"WHERE topic = '{spec.topic}' AND value IS NOT NULL) c) - (SELECT COUNT(*) FROM ({ingest_sql(spec)}) d) "
+    "AS filas_rechazadas"
+    for spec in REPLICATED
+)
