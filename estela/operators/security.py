@@ -80,11 +80,16 @@ def mapping_filter(df: DataFrame, grants: DataFrame, email: str, column: str = "
 
     ``grants`` are live grant rows (``email``, ``region``). A ``TODAS`` grant
     opens every row; otherwise rows whose ``column`` equals a granted region.
-    The user's grants are a handful of rows, so they are broadcast into a
-    semi join; the fact side is never shuffled or multiplied.
+    One pass over the fact side: a one-row ``TODAS`` probe is attached to
+    every row, and the user's distinct granted regions are joined on the
+    region (an equi join, at most one match per row, so nothing multiplies
+    and nothing runs as a nested loop against a condition).
     """
     _require(df, column)
-    mine = grants.where(F.col("email") == F.lit(email)).select(F.col("region").alias("__granted"))
-    mine = F.broadcast(mine.dropDuplicates())
-    match = (F.col("__granted") == F.lit(GRANT_ALL)) | (F.col("__granted") == F.col(column))
-    return df.join(mine, match, "left_semi")
+    mine = grants.where(F.col("email") == F.lit(email))
+    opens_all = mine.where(F.col("region") == F.lit(GRANT_ALL)).select(F.lit(1).alias("__all")).limit(1)
+    regions = mine.where(F.col("region") != F.lit(GRANT_ALL)).select(F.col("region").alias("__granted")).distinct()
+    tagged = df.join(F.broadcast(opens_all), F.lit(True), "left")
+    matched = tagged.join(regions, F.col(column) == F.col("__granted"), "left")
+    visible = F.col("__all").isNotNull() | F.col("__granted").isNotNull()
+    return matched.where(visible).drop("__all", "__granted")
