@@ -110,25 +110,39 @@ def quarantine_bad_messages(spark: SparkSession, tables: str, layout_root: str |
 def replication_summary(spark: SparkSession, layout: rep.ReplicaLayout, specs) -> DataFrame:
     """Per table: rows logged, live ids in its current state, messages quarantined.
 
-    Each metric is a global count; the per-table rows are stacked and summed,
-    so a table without messages still gets its row of zeros.
+    Each metric is one job over all tables at once: the tables' state rows are
+    stacked and resolved per (table, id) in a single window, logs and
+    quarantine are counted with one grouped aggregate each, and the counts
+    are joined to the list of tables so a table without messages shows zeros.
     """
-    zero = F.lit(0).cast("long")
-    parts = []
-    for spec in specs:
-        name = F.lit(spec.name).alias("tabla")
-        logged = rep.read_log_table(spark, layout, spec).agg(F.count(F.lit(1)).alias("n"))
-        live = cs.live_rows(rep.read_state(spark, layout, spec)).agg(F.count(F.lit(1)).alias("n"))
-        bad = rep.read_quarantine(spark, layout).where(F.col("topic") == spec.topic).agg(F.count(F.lit(1)).alias("n"))
-        parts.append(logged.select(name, F.col("n").alias("filas_log"), zero.alias("filas_vivas"), zero.alias("filas_rechazadas")))
-        parts.append(live.select(name, zero.alias("filas_log"), F.col("n").alias("filas_vivas"), zero.alias("filas_rechazadas")))
-        parts.append(bad.select(name, zero.alias("filas_log"), zero.alias("filas_vivas"), F.col("n").alias("filas_rechazadas")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.groupBy("tabla").agg(
-        *[F.sum(c).cast("long").alias(c) for c in ("filas_log", "filas_vivas", "filas_rechazadas")]
+    names = spark.createDataFrame([(s.name, s.topic) for s in specs], "tabla string, topic string")
+    logged = _stack(
+        [rep.read_log_table(spark, layout, s).select(F.lit(s.name).alias("tabla")) for s in specs]
+    ).groupBy("tabla").agg(F.count(F.lit(1)).alias("filas_log"))
+    state = _stack(
+        [
+            rep.state_before(spark, layout, s).select(F.lit(s.name).alias("tabla"), "id", "deleted", "log_offset")
+            for s in specs
+        ]
     )
+    live = (
+        cs.live_rows(cs.latest_by(state, ["tabla", "id"], cs.delete_wins_order()), drop_meta=False)
+        .groupBy("tabla")
+        .agg(F.count(F.lit(1)).alias("filas_vivas"))
+    )
+    bad = rep.read_quarantine(spark, layout).groupBy("topic").agg(F.count(F.lit(1)).alias("filas_rechazadas"))
+    out = names.join(logged, "tabla", "left").join(live, "tabla", "left").join(bad, "topic", "left")
+    return out.select(
+        "tabla",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("filas_log", "filas_vivas", "filas_rechazadas")],
+    )
+
+
+def _stack(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
 
 
 def replicate_all_tables(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
