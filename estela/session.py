@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import Column, SparkSession
@@ -62,19 +61,3 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/estela/{job}/{uuid.uuid4().hex}"
 
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain-file helpers can use the path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def table_path(folder: str, name: str) -> str:
-    return os.path.join(folder, f"{name}.parquet")
