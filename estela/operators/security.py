@@ -14,6 +14,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estela.operators.ranking import broadcast_if_small
+
 ALL_ROWS = "1 = 1"
 
 # Database users and the sales rows each may read (several policies of one
@@ -90,6 +92,8 @@ def mapping_filter(df: DataFrame, grants: DataFrame, email: str, column: str = "
     opens_all = mine.where(F.col("region") == F.lit(GRANT_ALL)).select(F.lit(1).alias("__all")).limit(1)
     regions = mine.where(F.col("region") != F.lit(GRANT_ALL)).select(F.col("region").alias("__granted")).distinct()
     tagged = df.join(F.broadcast(opens_all), F.lit(True), "left")
-    matched = tagged.join(regions, F.col(column) == F.col("__granted"), "left")
+    # a few region values cover all rows: broadcast them (size checked) rather
+    # than shuffling the fact side on a handful of hot keys
+    matched = tagged.join(broadcast_if_small(regions), F.col(column) == F.col("__granted"), "left")
     visible = F.col("__all").isNotNull() | F.col("__granted").isNotNull()
     return matched.where(visible).drop("__all", "__granted")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estela.operators import cdc
 from estela.operators import current_state as cs
+from estela.operators.ranking import dense_rank_within
 from estela.session import as_of_literal, new_run_folder
 from estela.sources.tables import read_log, read_table
 from estela.specs import BY_NAME, PRODUCTS, TICKETS
@@ -20,9 +21,9 @@ def append_envelopes(envelopes: DataFrame, feed: DataFrame, topic: str, target:
     """Append envelopes to ``topic`` as messages with offsets above all existing ones.
 
     Messages keep the topic's partition count (keys hash to partitions);
-    each partition continues after its largest existing offset. Numbering is
-    a window per topic partition, matching a broker's one writer per
-    partition.
+    each partition continues after its largest existing offset. Numbering
+    within a partition is a distributed dense rank by id, so a partition
+    holding most rows is still numbered by many tasks.
     """
     existing = feed.where(F.col("topic") == topic).groupBy("partition").agg(F.max("offset").alias("__top"))
     parts = feed.where(F.col("topic") == topic).agg(F.max("partition")).first()[0]
@@ -33,11 +34,12 @@ def append_envelopes(envelopes: DataFrame, feed: DataFrame, topic: str, target:
         F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias("partition"),
         "id",
     )
-    numbered = keyed.withColumn("__n", F.row_number().over(Window.partitionBy("partition").orderBy("id")))
+    numbered = dense_rank_within(keyed, ["id"], ["partition"], name="__n")
+    # one row per topic partition
     out = numbered.join(F.broadcast(existing), "partition", "left").select(
         F.lit(topic).alias("topic"),
         "partition",
-        (F.coalesce(F.col("__top"), F.lit(-1)) + F.col("__n")).cast("long").alias("offset"),
+        (F.coalesce(F.col("__top"), F.lit(-1)) + 1 + F.col("__n")).cast("long").alias("offset"),
         "key",
         "value",
         F.current_timestamp().alias("timestamp"),

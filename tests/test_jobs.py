@@ -192,3 +192,29 @@ def test_grace_notifications_match_a_sequential_fold(spark, odd):
     ev = spark.read.parquet(os.path.join(odd, "alert_evaluations.parquet"))
     got = sorted(r.evaluation_id for r in alerts.grace_notifications(ev).collect())
     assert got == _grace_brute_force(ev.collect())
+
+
+def test_snapshot_envelopes_get_offsets_above_existing(spark, sf001, tmp_path):
+    from estela.plans import cdc as cdc_plan
+    from estela.specs import PRODUCTS
+
+    target = str(tmp_path / "topic")
+    envelopes = cdc_plan.cdc_snapshot_envelopes(spark, sf001, topic_folder=target)
+    assert envelopes.where("op = 'r' AND before IS NULL").count() == envelopes.count() > 0
+    sent = spark.read.parquet(target)
+    feed = spark.read.parquet(os.path.join(sf001, "change_messages.parquet")).where(F.col("topic") == PRODUCTS.topic)
+    top = {r["partition"]: r["m"] for r in feed.groupBy("partition").agg(F.max("offset").alias("m")).collect()}
+    for part, rows in sent.groupBy("partition").agg(F.collect_list("offset").alias("o")).collect():
+        offsets = sorted(rows)
+        start = top.get(part, -1) + 1
+        assert offsets == list(range(start, start + len(offsets)))
+
+
+def test_dense_rank_within_groups(spark):
+    from estela.operators.ranking import dense_rank_within
+
+    df = spark.range(2_000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7 % 2_003).alias("k"))
+    ranked = dense_rank_within(df, ["k"], ["g"], partitions=5).collect()
+    for g in range(3):
+        keys = sorted(r.k for r in ranked if r.g == g)
+        assert sorted((r.idx, r.k) for r in ranked if r.g == g) == list(enumerate(keys))
