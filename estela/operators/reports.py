@@ -31,13 +31,22 @@ def sales_ranking(sales: DataFrame, dim: DataFrame, link: str, label: str) -> Da
     ``sales`` are live sales (``link``, ``monto``); ``dim`` live dimension rows
     (``id``, ``nombre``). Unmatched or null links drop out; namesakes of
     different ids merge, since the grouping is by name.
+
+    Sales are first summed per link id (a partial aggregate, so a hot
+    product costs one row per task), and only those per-id totals are
+    joined to the dimension and regrouped by name.
     """
-    s = sales.select(F.col(link).alias("__link"), "monto").where(F.col("__link").isNotNull())
+    per_id = (
+        sales.select(F.col(link).alias("__link"), "monto")
+        .where(F.col("__link").isNotNull())
+        .groupBy("__link")
+        .agg(F.sum("monto").alias("__sum"), F.count(F.lit(1)).alias("__n"))
+    )
     d = dim.select(F.col("id").alias("__link"), F.col("nombre").alias(label))
     return (
-        s.join(d, "__link", "inner")
+        per_id.join(d, "__link", "inner")
         .groupBy(label)
-        .agg(amount_sum().alias(RANKING_SUM), F.count(F.lit(1)).alias(RANKING_COUNT))
+        .agg(amount_sum("__sum").alias(RANKING_SUM), F.sum("__n").cast("long").alias(RANKING_COUNT))
         .orderBy(F.col(RANKING_SUM).desc(), F.col(label).asc_nulls_last())
     )
 
