@@ -14,12 +14,17 @@ DEFAULT_AS_OF = "2026-02-27 18:00:00"
 AS_OF_CONF = "estela.as_of"
 
 # Settings every job expects: UTC wall clock, adaptive execution for runtime
-# re-planning (partition coalescing, skew splits, broadcast conversion).
+# re-planning (partition coalescing, skew splits, broadcast conversion), and
+# partition sizes that keep a task's input and shuffle blocks well inside an
+# executor's memory. On a large cluster also raise spark.sql.shuffle.partitions
+# (adaptive execution coalesces small ones back to the advisory size).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
 }
 
 
