@@ -10,7 +10,7 @@ from estela.operators import alerts
 from estela.operators import current_state as cs
 from estela.plans.replica import CURRENT_BUDGET_SQL, CURRENT_EMPLOYEES_SQL, CURRENT_SALES_SQL, CURRENT_TICKETS_SQL
 from estela.plans.reports import QUALITY_SCORECARD_SQL, scorecard_all
-from estela.session import as_of_literal, new_run_folder
+from estela.session import as_of_literal, new_run_folder, utc_job
 from estela.sources import versioned
 from estela.sources.tables import read_log, read_table
 from estela.specs import BUDGET, EMPLOYEES, SALES, TICKETS
@@ -20,24 +20,29 @@ def _live(spark, tables, spec, columns):
     return cs.current_view(read_log(spark, tables, spec), columns=columns)
 
 
+@utc_job
 def low_sales_value(spark: SparkSession, tables: str, as_of: str | None = None) -> DataFrame:
     return alerts.sales_today(_live(spark, tables, SALES, ["fecha_venta"]), as_of_literal(spark, as_of))
 
 
+@utc_job
 def overspent_value(spark: SparkSession, tables: str, as_of: str | None = None) -> DataFrame:
     budget = _live(spark, tables, BUDGET, ["estatus", "anio", "mes"])
     return alerts.overspent_this_month(budget, as_of_literal(spark, as_of))
 
 
+@utc_job
 def stale_tickets_value(spark: SparkSession, tables: str, as_of: str | None = None) -> DataFrame:
     tickets = _live(spark, tables, TICKETS, ["prioridad", "estatus", "fecha_apertura"])
     return alerts.stale_high_priority(tickets, as_of_literal(spark, as_of))
 
 
+@utc_job
 def quality_value(spark: SparkSession, tables: str, as_of: str | None = None) -> DataFrame:
     return alerts.low_quality_today(scorecard_all(spark, tables), as_of_literal(spark, as_of))
 
 
+@utc_job
 def active_employees_value(spark: SparkSession, tables: str, as_of: str | None = None) -> DataFrame:
     return alerts.active_count(_live(spark, tables, EMPLOYEES, ["activo"]))
 
@@ -67,6 +72,7 @@ alert_quality = _single("quality_below_95")
 alert_active_employees = _single("active_employees")
 
 
+@utc_job
 def alert_evaluate_rules(
     spark: SparkSession, tables: str, as_of: str | None = None, log_root: str | None = None
 ) -> DataFrame:
@@ -89,6 +95,7 @@ def alert_evaluate_rules(
     return spark.read.parquet(root).where(F.col("evaluated_at") == clock).drop("evaluation_day")
 
 
+@utc_job
 def alert_grace_notifications(
     spark: SparkSession, tables: str, grace_seconds: int = 14_400, notification_root: str | None = None
 ) -> DataFrame:
@@ -107,6 +114,7 @@ def prune_evaluation_log(log: DataFrame, log_root: str, as_of: str | None = None
     return spark.read.parquet(path)
 
 
+@utc_job
 def alert_log_retention(spark: SparkSession, tables: str, as_of: str | None = None, log_root: str | None = None) -> DataFrame:
     """Prune ``alert_evaluations`` to the last 90 days as the log's next version."""
     log = read_table(spark, tables, "alert_evaluations").select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from estela.operators import cdc
 from estela.operators import current_state as cs
 from estela.operators.ranking import dense_rank_within
-from estela.session import as_of_literal, new_run_folder
+from estela.session import as_of_literal, new_run_folder, utc_job
 from estela.sources.tables import read_log, read_table
 from estela.specs import BY_NAME, PRODUCTS, TICKETS
 
@@ -48,6 +48,7 @@ def append_envelopes(envelopes: DataFrame, feed: DataFrame, topic: str, target:
     return target
 
 
+@utc_job
 def cdc_snapshot_envelopes(
     spark: SparkSession, tables: str, as_of: str | None = None, topic_folder: str | None = None
 ) -> DataFrame:
@@ -59,6 +60,7 @@ def cdc_snapshot_envelopes(
     return env
 
 
+@utc_job
 def route_changes(
     spark: SparkSession,
     tables: str,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from estela.operators import current_state as cs
 from estela.plans import reports
-from estela.session import as_of_literal, as_of_text, new_run_folder
+from estela.session import as_of_literal, as_of_text, new_run_folder, utc_job
 from estela.sources import versioned
 from estela.sources.tables import read_log
 from estela.specs import TICKETS
@@ -34,6 +34,7 @@ def publish(df: DataFrame, name: str, root: str) -> DataFrame:
     return published
 
 
+@utc_job
 def refresh_monitoring_datasets(
     spark: SparkSession, tables: str, as_of: str | None = None, publish_root: str | None = None
 ) -> DataFrame:
@@ -50,6 +51,7 @@ def refresh_monitoring_datasets(
     return out
 
 
+@utc_job
 def materialize(
     spark: SparkSession,
     dataset: str,
@@ -80,6 +82,7 @@ def materialize(
     return spark.read.parquet(versioned.write_version(stamped, root))
 
 
+@utc_job
 def materialize_dataset_snapshot(
     spark: SparkSession, tables: str, principal: str = "dashboard", as_of: str | None = None, store_root: str | None = None
 ) -> DataFrame:
@@ -91,6 +94,7 @@ def materialize_dataset_snapshot(
     )
 
 
+@utc_job
 def predict_ticket_resolution_hours(spark: SparkSession, tables: str) -> DataFrame:
     """Predict resolution hours of open tickets from closed ones.
 

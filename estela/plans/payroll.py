@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estela.session import new_run_folder
+from estela.session import new_run_folder, utc_job
 from estela.sources import files
 from estela.sources.tables import read_table
 from estela.specs import PAYROLL
@@ -19,6 +19,7 @@ def _source(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, tables, name).select(*PAYROLL[name].fieldNames())
 
 
+@utc_job
 def export_view_to_topic(
     spark: SparkSession, tables: str, view: str = "ct_procesotimbrados", topic_folder: str | None = None
 ) -> DataFrame:
@@ -34,6 +35,7 @@ def export_csv(df: DataFrame, folder: str, files_per_table: int | None = None) -
     return files.write_csv(df, folder, files=n)
 
 
+@utc_job
 def export_invoices_csv(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
     """Export ``ct_facturas`` to CSV and return the rows loaded back by header name."""
     out = folder or f"{new_run_folder(spark, 'csv_export')}/ct_facturas"
@@ -41,6 +43,7 @@ def export_invoices_csv(spark: SparkSession, tables: str, folder: str | None = N
     return files.read_csv(spark, out, PAYROLL["ct_facturas"])
 
 
+@utc_job
 def copy_table(spark: SparkSession, source: DataFrame, name: str, staging: str, target_root: str) -> str:
     """Export one table to CSV, load it by header name, append it to its sorted target."""
     csv_folder = export_csv(source, f"{staging}/{name}")
@@ -48,6 +51,7 @@ def copy_table(spark: SparkSession, source: DataFrame, name: str, staging: str,
     return files.append_sorted(loaded, f"{target_root}/{name}")
 
 
+@utc_job
 def bulk_copy(
     spark: SparkSession, sources: dict[str, DataFrame], staging: str, target_root: str
 ) -> DataFrame:
@@ -57,6 +61,7 @@ def bulk_copy(
     return row_counts({name: spark.read.parquet(f"{target_root}/{name}") for name in sources})
 
 
+@utc_job
 def bulk_copy_payroll(
     spark: SparkSession, tables: str, names: Sequence[str] = PAYROLL_TABLES, work: str | None = None
 ) -> DataFrame:
@@ -77,6 +82,7 @@ def row_counts(tables_by_name: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+@utc_job
 def load_row_counts(spark: SparkSession, tables: str, names: Sequence[str] = PAYROLL_TABLES) -> DataFrame:
     return row_counts({n: read_table(spark, tables, n) for n in names})
 

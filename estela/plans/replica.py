@@ -6,41 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estela.operators import current_state as cs
-from estela.session import new_run_folder
+from estela.session import new_run_folder, utc_job
 from estela.sources import versioned
 from estela.sources.tables import read_log
 from estela.specs import BUDGET, CUSTOMERS, EMPLOYEES, GRANTS, PRODUCTS, SALES, TICKETS, TableSpec
 
 
+@utc_job
 def current(spark: SparkSession, tables: str, spec: TableSpec) -> DataFrame:
     """Live rows of ``spec``'s log: one per id, delete markers winning."""
     return cs.current_view(read_log(spark, tables, spec)).select(*spec.column_names)
 
 
+@utc_job
 def current_sales(spark: SparkSession, tables: str) -> DataFrame:
     return current(spark, tables, SALES)
 
 
+@utc_job
 def current_tickets(spark: SparkSession, tables: str) -> DataFrame:
     return current(spark, tables, TICKETS)
 
 
+@utc_job
 def current_budget(spark: SparkSession, tables: str) -> DataFrame:
     return current(spark, tables, BUDGET)
 
 
+@utc_job
 def current_customers(spark: SparkSession, tables: str) -> DataFrame:
     return current(spark, tables, CUSTOMERS)
 
 
+@utc_job
 def current_products(spark: SparkSession, tables: str) -> DataFrame:
     return current(spark, tables, PRODUCTS)
 
 
+@utc_job
 def current_employees(spark: SparkSession, tables: str) -> DataFrame:
     return current(spark, tables, EMPLOYEES)
 
 
+@utc_job
 def current_grants(spark: SparkSession, tables: str) -> DataFrame:
     return current(spark, tables, GRANTS)
 
@@ -50,11 +58,13 @@ def sales_at_read_position(log: DataFrame, bounds: DataFrame) -> DataFrame:
     return cs.current_view_at(log, bounds).select(*SALES.column_names)
 
 
+@utc_job
 def latest_sales_by_arrival(spark: SparkSession, tables: str) -> DataFrame:
     """Sales when the last-arrived version wins, so re-inserts come back."""
     return cs.latest_by_arrival(read_log(spark, tables, SALES)).select(*SALES.column_names)
 
 
+@utc_job
 def latest_grants_by_update_time(spark: SparkSession, tables: str) -> DataFrame:
     """Grants resolved by their own ``updated_at``, arrival order breaking ties."""
     return cs.latest_by_version(read_log(spark, tables, GRANTS), "updated_at").select(*GRANTS.column_names)
@@ -74,11 +84,13 @@ def compact_log(log: DataFrame, target_root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@utc_job
 def compact_sales_log(spark: SparkSession, tables: str, target_root: str | None = None) -> DataFrame:
     target = target_root or new_run_folder(spark, "fact_ventas_log_compacted")
     return compact_log(read_log(spark, tables, SALES), target).select(*SALES.log_columns)
 
 
+@utc_job
 def star_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Live ids per star table (``tabla, registros``), zero for an empty table."""
     parts = []

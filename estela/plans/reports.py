@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from estela.operators import current_state as cs
 from estela.operators import quality, reports
 from estela.plans.replica import current_view_sql, star_row_counts
-from estela.session import as_of_literal
+from estela.session import as_of_literal, utc_job
 from estela.sources.tables import read_log
 from estela.specs import BUDGET, CUSTOMERS, EMPLOYEES, PRODUCTS, SALES, TICKETS
 
@@ -26,53 +26,64 @@ def _live(spark: SparkSession, tables: str, spec, columns=None) -> DataFrame:
     return cs.current_view(read_log(spark, tables, spec), columns=columns)
 
 
+@utc_job
 def sales_by_product(spark: SparkSession, tables: str) -> DataFrame:
     sales = _live(spark, tables, SALES, ["id_producto", "monto"])
     products = _live(spark, tables, PRODUCTS, ["nombre"])
     return reports.sales_ranking(sales, products, "id_producto", "nombre_producto")
 
 
+@utc_job
 def sales_by_employee(spark: SparkSession, tables: str) -> DataFrame:
     sales = _live(spark, tables, SALES, ["id_empleado", "monto"])
     employees = _live(spark, tables, EMPLOYEES, ["nombre"])
     return reports.sales_ranking(sales, employees, "id_empleado", "nombre_empleado")
 
 
+@utc_job
 def domain_scorecard(spark: SparkSession, tables: str, domain: str) -> DataFrame:
     rule = quality.RULES[domain]
     rows = _live(spark, tables, DOMAIN_SPECS[domain], rule.needed_columns)
     return quality.scorecard(rows, domain)
 
 
+@utc_job
 def quality_sales(spark: SparkSession, tables: str) -> DataFrame:
     return domain_scorecard(spark, tables, "ventas")
 
 
+@utc_job
 def quality_tickets(spark: SparkSession, tables: str) -> DataFrame:
     return domain_scorecard(spark, tables, "operaciones")
 
 
+@utc_job
 def quality_budget(spark: SparkSession, tables: str) -> DataFrame:
     return domain_scorecard(spark, tables, "presupuesto")
 
 
+@utc_job
 def quality_customers(spark: SparkSession, tables: str) -> DataFrame:
     return domain_scorecard(spark, tables, "clientes")
 
 
+@utc_job
 def quality_products(spark: SparkSession, tables: str) -> DataFrame:
     return domain_scorecard(spark, tables, "productos")
 
 
+@utc_job
 def quality_employees(spark: SparkSession, tables: str) -> DataFrame:
     return domain_scorecard(spark, tables, "empleados")
 
 
+@utc_job
 def scorecard_all(spark: SparkSession, tables: str) -> DataFrame:
     """All six domain scorecards stacked (row order open)."""
     return quality.stack([domain_scorecard(spark, tables, d) for d in quality.DOMAINS])
 
 
+@utc_job
 def quality_scorecard(spark: SparkSession, tables: str, view_name: str = "vw_calidad_datos") -> DataFrame:
     """The six-domain scorecard, also published as a temp view for SQL."""
     card = scorecard_all(spark, tables)
@@ -80,21 +91,25 @@ def quality_scorecard(spark: SparkSession, tables: str, view_name: str = "vw_cal
     return card
 
 
+@utc_job
 def monitor_quality(spark: SparkSession, tables: str) -> DataFrame:
     """The scorecard, newest days first (null day last), then by domain."""
     return scorecard_all(spark, tables).orderBy(F.col("fecha").desc_nulls_last(), F.col("dominio").asc())
 
 
+@utc_job
 def monitor_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     return star_row_counts(spark, tables)
 
 
+@utc_job
 def monitor_hourly_sales(spark: SparkSession, tables: str, as_of: str | None = None) -> DataFrame:
     """Sales per clock hour over the trailing seven days, no upper bound."""
     since = as_of_literal(spark, as_of) - F.expr("INTERVAL 7 DAYS")
     return reports.hourly_sales(_live(spark, tables, SALES, ["fecha_venta", "monto"]), since)
 
 
+@utc_job
 def monitor_tickets(spark: SparkSession, tables: str, as_of: str | None = None) -> DataFrame:
     """Tickets opened in the trailing 30 days per priority and status."""
     since = as_of_literal(spark, as_of) - F.expr("INTERVAL 30 DAYS")
@@ -102,12 +117,14 @@ def monitor_tickets(spark: SparkSession, tables: str, as_of: str | None = None)
     return reports.ticket_summary(_live(spark, tables, TICKETS, cols), since)
 
 
+@utc_job
 def monitor_budget(spark: SparkSession, tables: str, as_of: str | None = None) -> DataFrame:
     """This year's budget rows with the share of allocation spent."""
     year = F.year(as_of_literal(spark, as_of))
     return reports.budget_status(_live(spark, tables, BUDGET), year)
 
 
+@utc_job
 def orphan_sales_report(spark: SparkSession, tables: str) -> DataFrame:
     """Live sales whose customer, product or employee link has no live target."""
     sales = _live(spark, tables, SALES, ["id_cliente", "id_producto", "id_empleado"])
@@ -119,6 +136,7 @@ def orphan_sales_report(spark: SparkSession, tables: str) -> DataFrame:
     return reports.orphan_links(sales, links)
 
 
+@utc_job
 def approx_daily_active_customers(spark: SparkSession, tables: str) -> DataFrame:
     sales = _live(spark, tables, SALES, ["id_cliente", "fecha_venta"])
     return reports.approx_daily_customers(sales)

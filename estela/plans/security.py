@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from estela.operators import current_state as cs
 from estela.operators import reports, security
 from estela.plans.replica import current_view_sql
+from estela.session import utc_job
 from estela.sources.tables import read_log
 from estela.specs import CUSTOMERS, GRANTS, PRODUCTS, SALES
 
@@ -17,18 +18,21 @@ DEFAULT_ROLES = ("Analista_Norte",)
 DEFAULT_EMAIL = "mata_27@ventas.example.net"
 
 
+@utc_job
 def sales_for_user(spark: SparkSession, tables: str, user: str = DEFAULT_USER) -> DataFrame:
     """Live sales visible to a database user (regional analysts, the manager)."""
     sales = cs.current_view(read_log(spark, tables, SALES)).select(*SALES.column_names)
     return security.user_policy(sales, user)
 
 
+@utc_job
 def customers_for_roles(spark: SparkSession, tables: str, roles: Iterable[str] = DEFAULT_ROLES) -> DataFrame:
     """Live customers visible to a set of dashboard roles (filters ANDed)."""
     customers = cs.current_view(read_log(spark, tables, CUSTOMERS)).select(*CUSTOMERS.column_names)
     return security.role_filter(customers, roles)
 
 
+@utc_job
 def sales_for_email(spark: SparkSession, tables: str, email: str = DEFAULT_EMAIL) -> DataFrame:
     """Live sales visible to ``email`` under the live region grants."""
     sales = cs.current_view(read_log(spark, tables, SALES)).select(*SALES.column_names)
@@ -36,6 +40,7 @@ def sales_for_email(spark: SparkSession, tables: str, email: str = DEFAULT_EMAIL
     return security.mapping_filter(sales, grants, email)
 
 
+@utc_job
 def sales_by_product_for_user(spark: SparkSession, tables: str, user: str = DEFAULT_USER) -> DataFrame:
     """The product ranking over only the sales ``user`` may see."""
     sales = cs.current_view(read_log(spark, tables, SALES), columns=["id_producto", "monto", "region"])

@@ -16,7 +16,7 @@ from estela.operators import current_state as cs
 from estela.operators import quality, reports
 from estela.plans.replica import current_view_sql
 from estela.plans.reports import DOMAIN_SPECS, scorecard_sql
-from estela.session import new_run_folder
+from estela.session import new_run_folder, utc_job
 from estela.sources import topics
 from estela.specs import (
     BUDGET,
@@ -51,6 +51,7 @@ def _layout(spark: SparkSession, job: str, layout_root: str | None) -> rep.Repli
     return rep.ReplicaLayout(layout_root or new_run_folder(spark, job))
 
 
+@utc_job
 def replicate(
     spark: SparkSession,
     tables: str,
@@ -67,46 +68,56 @@ def replicate(
     return layout
 
 
+@utc_job
 def ingest_topic(spark: SparkSession, tables: str, spec: TableSpec, layout_root: str | None = None) -> DataFrame:
     """Consume one table's topic into its replica log; return the log."""
     layout = replicate(spark, tables, [spec], f"ingest_{spec.name}", layout_root)
     return rep.read_log_table(spark, layout, spec)
 
 
+@utc_job
 def ingest_sales_topic(spark: SparkSession, tables: str) -> DataFrame:
     return ingest_topic(spark, tables, SALES)
 
 
+@utc_job
 def ingest_tickets_topic(spark: SparkSession, tables: str) -> DataFrame:
     return ingest_topic(spark, tables, TICKETS)
 
 
+@utc_job
 def ingest_budget_topic(spark: SparkSession, tables: str) -> DataFrame:
     return ingest_topic(spark, tables, BUDGET)
 
 
+@utc_job
 def ingest_customers_topic(spark: SparkSession, tables: str) -> DataFrame:
     return ingest_topic(spark, tables, CUSTOMERS)
 
 
+@utc_job
 def ingest_products_topic(spark: SparkSession, tables: str) -> DataFrame:
     return ingest_topic(spark, tables, PRODUCTS)
 
 
+@utc_job
 def ingest_employees_topic(spark: SparkSession, tables: str) -> DataFrame:
     return ingest_topic(spark, tables, EMPLOYEES)
 
 
+@utc_job
 def ingest_grants_topic(spark: SparkSession, tables: str) -> DataFrame:
     return ingest_topic(spark, tables, GRANTS)
 
 
+@utc_job
 def quarantine_bad_messages(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
     """Consume all seven topics; return the quarantined messages with reasons."""
     layout = replicate(spark, tables, REPLICATED, "quarantine", layout_root)
     return rep.read_quarantine(spark, layout)
 
 
+@utc_job
 def replication_summary(spark: SparkSession, layout: rep.ReplicaLayout, specs) -> DataFrame:
     """Per table: rows logged, live ids in its current state, messages quarantined.
 
@@ -145,12 +156,14 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+@utc_job
 def replicate_all_tables(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
     """Consume all seven topics into logs and current-state tables; summarize."""
     layout = replicate(spark, tables, REPLICATED, "replicate_all", layout_root, keep_state=True)
     return replication_summary(spark, layout, REPLICATED)
 
 
+@utc_job
 def stream_current_sales(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
     """Keep the current-state sales table from the sales topic; return its live rows."""
     layout = replicate(spark, tables, [SALES], "current_sales", layout_root, keep_state=True)
@@ -181,12 +194,14 @@ QUALITY_COUNTS = rep.Aggregate(
 )
 
 
+@utc_job
 def stream_hourly_sales(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
     """Hourly sales totals kept from the sales topic, revised by late rows and deletes."""
     layout = replicate(spark, tables, [SALES], "hourly_sales", layout_root, keep_state=True, aggregates=[HOURLY_SALES])
     return rep.read_aggregate(spark, layout, HOURLY_SALES.name, HOURLY_SCHEMA).orderBy("hora")
 
 
+@utc_job
 def stream_quality_scorecard(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
     """The six-domain scorecard kept over the live change feed."""
     layout = replicate(
@@ -196,6 +211,7 @@ def stream_quality_scorecard(spark: SparkSession, tables: str, layout_root: str
     return quality.score_by_domain(counts)
 
 
+@utc_job
 def sales_by_product_from_changes(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
     """Decode the sales and product topics into replica logs, resolve current
     state and rank products by sales amount (a batch run of the pipeline).

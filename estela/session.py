@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,8 @@ DEFAULT_AS_OF = "2026-02-27 18:00:00"
 
 AS_OF_CONF = "estela.as_of"
 
+T = TypeVar("T")
+
 # Settings every job expects: UTC wall clock, adaptive execution for runtime
 # re-planning (partition coalescing, skew splits, broadcast conversion), and
 # partition sizes that keep a task's input and shuffle blocks well inside an
@@ -38,6 +43,23 @@ def build_session(master: str | None = None, app_name: str = "estela", **conf: s
     return builder.getOrCreate()
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Run the session in UTC: days, hours and clock readings are UTC throughout."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def utc_job(job: Callable[..., T]) -> Callable[..., T]:
+    """Decorate a ``(spark, ...)`` job so it always plans and runs in UTC."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        use_utc(spark)
+        return job(spark, *args, **kwargs)
+
+    return run
+
+
 def as_of_literal(spark: SparkSession, as_of: str | None = None) -> Column:
     """The reporting clock as a timestamp literal (UTC)."""
     value = as_of or spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
