@@ -65,6 +65,10 @@ def replicate(
     layout = _layout(spark, job, layout_root)
     feed = rep.feed_stream(spark, _feed_path(tables), max_files_per_trigger)
     rep.run_replication(feed, layout, specs, keep_state=keep_state, aggregates=aggregates)
+    if keep_state:
+        # the feed is consumed: store each table's current state as a compacted base
+        for spec in specs:
+            rep.fold_state(spark, layout, spec)
     return layout
 
 

@@ -199,6 +199,24 @@ def state_before(spark: SparkSession, layout: ReplicaLayout, spec: TableSpec, ba
     return read_paths(spark, paths, spec.log_schema)
 
 
+def fold_state(spark: SparkSession, layout: ReplicaLayout, spec: TableSpec) -> str | None:
+    """Fold the log tail into a new compacted base (the stored current-state table).
+
+    The base is versioned by the last log batch it covers, so stream batches
+    after it keep working on top of it; folding an already folded tail is a
+    no-op. Returns the base's folder, or None when nothing was logged.
+    """
+    batches = committed_batches(spark, layout.log(spec))
+    if not batches:
+        return None
+    last = max(batches)
+    bases = versioned.committed_versions(spark, layout.state(spec))
+    if bases and max(bases) >= last:
+        return bases[max(bases)]
+    folded = cs.compact(state_before(spark, layout, spec)).sortWithinPartitions("id")
+    return versioned.write_version(folded, layout.state(spec), version=last)
+
+
 def feed_stream(spark: SparkSession, feed_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a stored feed: a folder of Parquet files, or a single Parquet file."""
     fs, p = _fs_and_path(spark, feed_path)

@@ -157,3 +157,28 @@ def test_incremental_aggregates_across_many_small_batches(spark, odd):
     assert same_bag(spark_rows(got), spark_rows(reports.hourly_sales(cs.current_view(log))))
     live = cs.live_rows(rep.read_state(spark, layout, SALES)).select(*SALES.column_names)
     assert same_bag(spark_rows(live), spark_rows(cs.current_view(log).select(*SALES.column_names)))
+
+
+def test_folded_state_continues_after_restart(spark, odd):
+    pieces = _split_feed(spark, odd, 3)
+    tables = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    feed_dir = os.path.join(tables, "change_messages.parquet")
+    os.mkdir(feed_dir)
+    layout_root = tempfile.mkdtemp(prefix="layout-", dir="/tmp")
+
+    def stage(i):
+        for f in os.listdir(pieces[i]):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(pieces[i], f), os.path.join(feed_dir, f"{i}-{f}"))
+
+    stage(0)
+    first = streams.replicate(spark, tables, [SALES], "restart", layout_root, keep_state=True)
+    assert rep.versioned.committed_versions(spark, first.state(SALES))
+    stage(1)
+    stage(2)
+    layout = streams.replicate(spark, tables, [SALES], "restart", layout_root, keep_state=True)
+    feed = topics.read_feed(spark, os.path.join(odd, "change_messages.parquet"))
+    log, _ = topics.decode_table(feed, SALES)
+    live = cs.live_rows(rep.read_state(spark, layout, SALES)).select(*SALES.column_names)
+    assert same_bag(spark_rows(live), spark_rows(cs.current_view(log).select(*SALES.column_names)))
+    assert rep.read_log_table(spark, layout, SALES).count() == log.count()
