@@ -136,11 +136,22 @@ def json_messages(df: DataFrame) -> DataFrame:
     )
 
 
-def publish(messages: DataFrame, topic_folder: str) -> str:
-    """Append messages to a file-backed topic (Parquet, one folder per topic).
+def publish(messages: DataFrame, topic_folder: str, kafka_servers: str | None = None, topic: str | None = None) -> str:
+    """Send messages (``key``, ``value``) to a topic.
 
-    With a broker, write the same frame with ``format("kafka")`` and a
-    ``topic`` option instead.
+    Without ``kafka_servers`` the topic is file-backed: messages are appended
+    as Parquet under ``topic_folder``. With them, the same frame is written
+    to the broker topic ``topic`` (needs the Kafka connector on the
+    classpath).
     """
+    if kafka_servers:
+        (
+            messages.select("key", "value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", kafka_servers)
+            .option("topic", topic)
+            .save()
+        )
+        return topic
     messages.write.mode("append").parquet(topic_folder)
     return topic_folder
