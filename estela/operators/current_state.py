@@ -124,8 +124,3 @@ def compact(log: DataFrame, key: str = "id") -> DataFrame:
     """
     return resolve(log, key)
 
-
-def live_count(log: DataFrame, key: str = "id") -> DataFrame:
-    """Number of live keys, as a one-row ``registros`` frame."""
-    return current_view(log.select(key, *LOG_META), key).agg(F.count(F.lit(1)).alias("registros"))
-

@@ -92,15 +92,22 @@ def compact_sales_log(spark: SparkSession, tables: str, target_root: str | None
 
 @utc_job
 def star_row_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Live ids per star table (``tabla, registros``), zero for an empty table."""
-    parts = []
-    for spec in (CUSTOMERS, PRODUCTS, EMPLOYEES, SALES, TICKETS, BUDGET):
-        n = cs.live_count(read_log(spark, tables, spec))
-        parts.append(n.select(F.lit(spec.name).alias("tabla"), F.col("registros").cast("long")))
-    out = parts[0]
+    """Live ids per star table (``tabla, registros``), zero for an empty table.
+
+    The six logs' version columns are stacked and resolved per (tabla, id)
+    in one window, then counted in one aggregate.
+    """
+    specs = (CUSTOMERS, PRODUCTS, EMPLOYEES, SALES, TICKETS, BUDGET)
+    parts = [read_log(spark, tables, s).select(F.lit(s.name).alias("tabla"), "id", "deleted", "log_offset") for s in specs]
+    stacked = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        stacked = stacked.unionByName(p)
+    live = cs.live_rows(cs.latest_by(stacked, ["tabla", "id"], cs.delete_wins_order()))
+    counts = live.groupBy("tabla").agg(F.count(F.lit(1)).alias("registros"))
+    names = spark.createDataFrame([(s.name,) for s in specs], "tabla string")
+    return names.join(counts, "tabla", "left").select(
+        "tabla", F.coalesce(F.col("registros"), F.lit(0)).cast("long").alias("registros")
+    )
 
 
 # Reference SQL (DuckDB dialect, tables registered as views by name) stating

@@ -40,11 +40,44 @@ def sales_by_employee(spark: SparkSession, tables: str) -> DataFrame:
     return reports.sales_ranking(sales, employees, "id_empleado", "nombre_empleado")
 
 
+def _rated_log(spark: SparkSession, tables: str, domain: str) -> DataFrame:
+    """A domain's log rows narrowed to (dominio, id, version, day, rule result).
+
+    Rules and days are functions of one row, so they can be evaluated on
+    every logged version and the winner's values picked afterwards.
+    """
+    rule = quality.RULES[domain]
+    log = read_log(spark, tables, DOMAIN_SPECS[domain])
+    return log.select(
+        F.lit(domain).alias("dominio"),
+        "id",
+        "deleted",
+        "log_offset",
+        rule.day().alias("fecha"),
+        rule.rule().alias("ok"),
+    )
+
+
+def rated_scorecard(spark: SparkSession, tables: str, domains: list[str]) -> DataFrame:
+    """Scorecard rows of several domains from one resolution and one aggregate.
+
+    The domains' narrowed logs are stacked, resolved per (dominio, id) in a
+    single window (one shuffle), and counted per (dominio, fecha) in a single
+    partial aggregate, instead of one resolution and one aggregate per domain.
+    """
+    stacked = quality.stack([_rated_log(spark, tables, d) for d in domains])
+    winners = cs.latest_by(stacked, ["dominio", "id"], cs.delete_wins_order())
+    counts = (
+        cs.live_rows(winners)
+        .groupBy("dominio", "fecha")
+        .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("ok")).alias("valid"))
+    )
+    return quality.score_by_domain(counts)
+
+
 @utc_job
 def domain_scorecard(spark: SparkSession, tables: str, domain: str) -> DataFrame:
-    rule = quality.RULES[domain]
-    rows = _live(spark, tables, DOMAIN_SPECS[domain], rule.needed_columns)
-    return quality.scorecard(rows, domain)
+    return rated_scorecard(spark, tables, [domain])
 
 
 @utc_job
@@ -79,8 +112,8 @@ def quality_employees(spark: SparkSession, tables: str) -> DataFrame:
 
 @utc_job
 def scorecard_all(spark: SparkSession, tables: str) -> DataFrame:
-    """All six domain scorecards stacked (row order open)."""
-    return quality.stack([domain_scorecard(spark, tables, d) for d in quality.DOMAINS])
+    """All six domain scorecards (row order open)."""
+    return rated_scorecard(spark, tables, quality.DOMAINS)
 
 
 @utc_job
