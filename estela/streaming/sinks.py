@@ -4,8 +4,8 @@
 again. Each batch therefore writes into a folder named after its batch id,
 ``<table>/b=<batch>-<attempt>``, and a batch whose folder has already
 committed (``_SUCCESS``) is skipped on replay. Uncommitted attempts hold only
-Spark's ``_temporary`` staging files, which readers ignore, so a table is
-simply every committed batch folder under its root.
+Spark's ``_temporary`` staging files, and readers list only committed batch
+folders, so a table is every committed batch folder under its root.
 """
 
 from __future__ import annotations
@@ -47,11 +47,12 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed batches of a table (empty when nothing was written yet)."""
-    fs, p = _fs_and_path(spark, root)
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(root)
+    """All committed batches of a table (empty when nothing was written yet).
+
+    Only folders whose write committed are read, so files of an attempt that
+    died mid-write never show.
+    """
+    return read_paths(spark, [path for _, path in sorted(committed_batches(spark, root).items())], schema)
 
 
 def not_yet_logged(rows: DataFrame, logged: DataFrame, low: int | None = None) -> DataFrame:

@@ -182,3 +182,18 @@ def test_folded_state_continues_after_restart(spark, odd):
     live = cs.live_rows(rep.read_state(spark, layout, SALES)).select(*SALES.column_names)
     assert same_bag(spark_rows(live), spark_rows(cs.current_view(log).select(*SALES.column_names)))
     assert rep.read_log_table(spark, layout, SALES).count() == log.count()
+
+
+def test_uncommitted_attempts_are_invisible(spark, tmp_path):
+    from estela.streaming import sinks
+
+    root = str(tmp_path / "log")
+    schema = "id string, n int"
+    sinks.write_batch(spark.createDataFrame([("a", 1)], schema), root, 0)
+    sinks.write_batch(spark.createDataFrame([("a", 9)], schema), root, 0)
+    # a write that died before its commit: data files but no _SUCCESS marker
+    spark.createDataFrame([("zz", 2)], schema).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{root}/b=000000000001-dead"
+    )
+    rows = sinks.read_batches(spark, root, spark.createDataFrame([], schema).schema).collect()
+    assert [(r.id, r.n) for r in rows] == [("a", 1)]
