@@ -9,6 +9,8 @@ saved progress.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,9 +68,10 @@ def replicate(
     feed = rep.feed_stream(spark, _feed_path(tables), max_files_per_trigger)
     rep.run_replication(feed, layout, specs, keep_state=keep_state, aggregates=aggregates)
     if keep_state:
-        # the feed is consumed: store each table's current state as a compacted base
-        for spec in specs:
-            rep.fold_state(spark, layout, spec)
+        # the feed is consumed: store each table's current state as a compacted
+        # base; the tables are independent, so their fold jobs run side by side
+        with ThreadPoolExecutor(max_workers=min(8, len(specs))) as pool:
+            list(pool.map(lambda spec: rep.fold_state(spark, layout, spec), specs))
     return layout
 
 

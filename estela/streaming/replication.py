@@ -28,6 +28,7 @@ checkpoint folder, so a restarted query continues where it stopped.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,26 +121,29 @@ class Replicator:
             rejected_low = [low for (_, ok), low in stats.items() if not ok]
             if rejected_low:
                 self._quarantine(spark, decoded, batch_id, min(rejected_low))
+            present = [(spec, stats[(spec.topic, True)]) for spec in self.specs if (spec.topic, True) in stats]
+            rows = {spec.name: topics.log_rows(decoded, spec) for spec, _ in present}
+            # Tables are independent: their log appends (and folds) run as concurrent jobs.
+            with ThreadPoolExecutor(max_workers=max(1, min(8, len(present)))) as pool:
+                list(pool.map(lambda p: self._append_log(spark, rows[p[0].name], p[0], batch_id, p[1]), present))
             deltas: dict[str, list[DataFrame]] = {a.name: [] for a in self.aggregates}
-            for spec in self.specs:
-                low = stats.get((spec.topic, True))
-                if low is None:
-                    continue
-                rows = topics.log_rows(decoded, spec)
-                self._append_log(spark, rows, spec, batch_id, low)
-                if not self.keep_state:
-                    continue
-                before = state_before(spark, self.layout, spec, batch_id)
-                self._changes(rows, before, spec, deltas)
+            if self.keep_state:
+                before = {spec.name: state_before(spark, self.layout, spec, batch_id) for spec, _ in present}
+                for spec, _ in present:
+                    self._changes(rows[spec.name], before[spec.name], spec, deltas)
                 if (batch_id + 1) % self.fold_every == 0:
-                    folded = cs.compact(before.unionByName(rows)).sortWithinPartitions("id")
-                    versioned.write_version(folded, self.layout.state(spec), version=batch_id)
+                    with ThreadPoolExecutor(max_workers=max(1, min(8, len(present)))) as pool:
+                        list(pool.map(lambda p: self._fold(before[p[0].name], rows[p[0].name], p[0], batch_id), present))
             for agg in self.aggregates:
                 if deltas[agg.name] or batch_id == 0:
                     self._apply(spark, agg, deltas[agg.name], batch_id)
         finally:
             decoded.unpersist()
 
+    def _fold(self, before: DataFrame, rows: DataFrame, spec: TableSpec, batch_id: int) -> None:
+        folded = cs.compact(before.unionByName(rows)).sortWithinPartitions("id")
+        versioned.write_version(folded, self.layout.state(spec), version=batch_id)
+
     def _changes(self, rows: DataFrame, before: DataFrame, spec: TableSpec, deltas) -> None:
         readers = [a for a in self.aggregates if spec.name in a.tables]
         if not readers:
