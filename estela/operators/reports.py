@@ -115,18 +115,21 @@ def budget_status(budget: DataFrame, year: Column) -> DataFrame:
 def orphan_links(sales: DataFrame, links: dict[str, DataFrame]) -> DataFrame:
     """Live sales whose non-null link matches no live dimension id.
 
-    One anti join per link column; each keeps only the fact's (id, value)
-    pair, so the shuffle is narrow even when the dimension is large.
+    The sales are read once and unpivoted into (id, columna, valor) rows; the
+    dimensions' live ids are stacked as (columna, valor); one anti join on
+    (columna, valor) keeps the orphans. Only ids and link values travel.
     """
-    parts = []
+    pairs = F.array(*[F.struct(F.lit(c).alias("columna"), F.col(c).alias("valor")) for c in links])
+    facts = (
+        sales.select("id", F.explode(pairs).alias("p"))
+        .select("id", "p.columna", "p.valor")
+        .where(F.col("valor").isNotNull())
+    )
+    known = None
     for column, dim in links.items():
-        facts = sales.select("id", F.col(column).alias("valor")).where(F.col("valor").isNotNull())
-        ids = dim.select(F.col("id").alias("valor"))
-        parts.append(facts.join(ids, "valor", "left_anti").select("id", F.lit(column).alias("columna"), "valor"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        ids = dim.select(F.lit(column).alias("columna"), F.col("id").alias("valor"))
+        known = ids if known is None else known.unionByName(ids)
+    return facts.join(known, ["columna", "valor"], "left_anti").select("id", "columna", "valor")
 
 
 def approx_daily_customers(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
