@@ -116,11 +116,18 @@ def predict_ticket_resolution_hours(spark: SparkSession, tables: str) -> DataFra
 
 
 def fit_group_means(closed: DataFrame) -> dict[str, DataFrame]:
-    """Means of ``h`` by (prioridad, tipo), by prioridad and overall."""
+    """Means of ``h`` by (prioridad, tipo), by prioridad and overall.
+
+    One pass over the closed tickets gives sums and counts per (prioridad,
+    tipo); the coarser means are rolled up from those few rows.
+    """
+    pairs = closed.groupBy("prioridad", "tipo").agg(F.sum("h").alias("s"), F.count("h").alias("n"))
+    prio = pairs.groupBy("prioridad").agg((F.sum("s") / F.sum("n")).alias("m_prio"))
+    overall = pairs.agg((F.sum("s") / F.sum("n")).alias("m_all"))
     return {
-        "pair": closed.groupBy("prioridad", "tipo").agg(F.avg("h").alias("m_pair")),
-        "prio": closed.groupBy("prioridad").agg(F.avg("h").alias("m_prio")),
-        "all": closed.agg(F.avg("h").alias("m_all")),
+        "pair": pairs.select("prioridad", "tipo", (F.col("s") / F.col("n")).alias("m_pair")),
+        "prio": prio,
+        "all": overall,
     }
 
 
