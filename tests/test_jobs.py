@@ -218,3 +218,22 @@ def test_dense_rank_within_groups(spark):
     for g in range(3):
         keys = sorted(r.k for r in ranked if r.g == g)
         assert sorted((r.idx, r.k) for r in ranked if r.g == g) == list(enumerate(keys))
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from estela.__main__ import main, resolve_job
+
+    out = str(tmp_path / "ranking")
+    main(["reports.sales_by_product", sf001, out])
+    assert spark.read.parquet(out).count() == reports_rows(spark, sf001)
+    try:
+        resolve_job("reports._live")
+        raise AssertionError("private helpers are not jobs")
+    except SystemExit:
+        pass
+
+
+def reports_rows(spark, folder):
+    from estela.plans import reports as report_jobs
+
+    return report_jobs.sales_by_product(spark, folder).count()
