@@ -11,7 +11,7 @@ from estela.operators import current_state as cs
 from estela.plans import reports
 from estela.session import as_of_literal, as_of_text, new_run_folder, utc_job
 from estela.sources import versioned
-from estela.sources.tables import read_log
+from estela.sources.tables import read_log, stage
 from estela.specs import TICKETS
 
 # Published names of the monitoring datasets.
@@ -108,20 +108,24 @@ def predict_ticket_resolution_hours(spark: SparkSession, tables: str) -> DataFra
     closed = tickets.where(
         F.col("fecha_cierre").isNotNull() & (F.col("tiempo_resolucion_hrs") >= 0)
     ).select("prioridad", "tipo", F.col("tiempo_resolucion_hrs").cast("double").alias("h"))
-    model = fit_group_means(closed)
+    model = fit_group_means(closed, stage_folder=new_run_folder(spark, "resolution_model"))
     open_ = tickets.where(F.col("fecha_cierre").isNull())
     return predict_group_means(open_, model).select(
         "id", "prioridad", "tipo", "estatus", "fecha_apertura", "horas_estimadas"
     )
 
 
-def fit_group_means(closed: DataFrame) -> dict[str, DataFrame]:
+def fit_group_means(closed: DataFrame, stage_folder: str | None = None) -> dict[str, DataFrame]:
     """Means of ``h`` by (prioridad, tipo), by prioridad and overall.
 
     One pass over the closed tickets gives sums and counts per (prioridad,
-    tipo); the coarser means are rolled up from those few rows.
+    tipo); the coarser means are rolled up from those few rows. With
+    ``stage_folder`` the per-pair sums are written there once, so the three
+    mean tables read them instead of recomputing them from the log.
     """
     pairs = closed.groupBy("prioridad", "tipo").agg(F.sum("h").alias("s"), F.count("h").alias("n"))
+    if stage_folder:
+        pairs = stage(pairs, stage_folder)
     prio = pairs.groupBy("prioridad").agg((F.sum("s") / F.sum("n")).alias("m_prio"))
     overall = pairs.agg((F.sum("s") / F.sum("n")).alias("m_all"))
     return {

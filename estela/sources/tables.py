@@ -21,3 +21,13 @@ def read_log(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """The replica log of ``spec`` with its declared column order."""
     df = read_table(spark, folder, f"{spec.name}_log")
     return df.select(*spec.log_columns)
+
+
+def stage(df: DataFrame, folder: str) -> DataFrame:
+    """Write a (small, reused) intermediate result to ``folder`` and read it back.
+
+    Cuts the lineage so later branches that read it do not recompute it;
+    the folder should be under the cluster's shared work folder.
+    """
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
