@@ -39,7 +39,14 @@ from estela.operators import current_state as cs
 from estela.sources import topics, versioned
 from estela.sources.versioned import _fs_and_path
 from estela.specs import TableSpec
-from estela.streaming.sinks import committed_batches, not_yet_logged, read_batches, read_paths, write_batch
+from estela.streaming.sinks import (
+    committed_batches,
+    not_yet_logged,
+    read_batches,
+    read_batches_reaching,
+    read_paths,
+    write_batch,
+)
 
 QUARANTINE_SCHEMA = T.StructType(
     [f for f in topics.FEED_SCHEMA.fields if f.name != "timestamp"] + [T.StructField("reason", T.StringType())]
@@ -113,14 +120,14 @@ class Replicator:
             # One small job finds which topics hold rows or rejects in this batch,
             # with their lowest offsets (used to bound the redelivery checks).
             stats = {
-                (r["topic"], r["ok"]): r["low"]
+                (r["topic"], r["ok"]): (r["low"], r["top"])
                 for r in decoded.groupBy("topic", F.col("reason").isNull().alias("ok"))
-                .agg(F.min("offset").alias("low"))
+                .agg(F.min("offset").alias("low"), F.max("offset").alias("top"))
                 .collect()
             }
-            rejected_low = [low for (_, ok), low in stats.items() if not ok]
-            if rejected_low:
-                self._quarantine(spark, decoded, batch_id, min(rejected_low))
+            rejected = [span for (_, ok), span in stats.items() if not ok]
+            if rejected:
+                self._quarantine(spark, decoded, batch_id, min(s[0] for s in rejected), max(s[1] for s in rejected))
             present = [(spec, stats[(spec.topic, True)]) for spec in self.specs if (spec.topic, True) in stats]
             rows = {spec.name: topics.log_rows(decoded, spec) for spec, _ in present}
             # Tables are independent: their log appends (and folds) run as concurrent jobs.
@@ -171,20 +178,21 @@ class Replicator:
         totals = stacked.groupBy(*agg.keys).agg(*[F.sum(m).cast(types[m]).alias(m) for m in agg.measures])
         versioned.write_version(totals.where(F.col(agg.count) != 0), root, version=batch_id)
 
-    def _quarantine(self, spark: SparkSession, decoded: DataFrame, batch_id: int, low: int) -> None:
+    def _quarantine(self, spark: SparkSession, decoded: DataFrame, batch_id: int, low: int, top: int) -> None:
         bad = topics.quarantined(decoded)
         if versioned.exists(spark, self.layout.quarantine):
-            known = read_batches(spark, self.layout.quarantine, QUARANTINE_SCHEMA)
+            known = read_batches_reaching(spark, self.layout.quarantine, QUARANTINE_SCHEMA, low)
             seen = known.where(F.col("offset") >= F.lit(low)).select("topic", "partition", "offset")
             bad = bad.join(seen, ["topic", "partition", "offset"], "left_anti")
-        write_batch(bad, self.layout.quarantine, batch_id)
+        write_batch(bad, self.layout.quarantine, batch_id, top)
 
-    def _append_log(self, spark: SparkSession, rows: DataFrame, spec: TableSpec, batch_id: int, low: int) -> None:
+    def _append_log(self, spark: SparkSession, rows: DataFrame, spec: TableSpec, batch_id: int, span) -> None:
+        low, top = span
         root = self.layout.log(spec)
         if versioned.exists(spark, root):
-            logged = read_batches(spark, root, spec.log_schema)
+            logged = read_batches_reaching(spark, root, spec.log_schema, low)
             rows = not_yet_logged(rows, logged, low)
-        write_batch(rows, root, batch_id)
+        write_batch(rows, root, batch_id, top)
 
 
 def state_before(spark: SparkSession, layout: ReplicaLayout, spec: TableSpec, batch_id: int | None = None) -> DataFrame:

@@ -36,12 +36,18 @@ def committed_batch(spark: SparkSession, root: str, batch_id: int) -> str | None
     return None
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
-    """Write one micro-batch's rows to ``root`` exactly once."""
+def write_batch(df: DataFrame, root: str, batch_id: int, top_offset: int | None = None) -> str:
+    """Write one micro-batch's rows to ``root`` exactly once.
+
+    ``top_offset``, the largest offset among the rows, is kept in the folder
+    name (``b=<batch>-o<offset>-<attempt>``), so readers looking for offsets
+    from some point on can skip whole folders without opening them.
+    """
     done = committed_batch(df.sparkSession, root, batch_id)
     if done:
         return done
-    path = f"{root.rstrip('/')}/{_batch_prefix(batch_id)}{uuid.uuid4().hex[:12]}"
+    tag = f"o{top_offset}-" if top_offset is not None else ""
+    path = f"{root.rstrip('/')}/{_batch_prefix(batch_id)}{tag}{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return path
 
@@ -55,6 +61,29 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return read_paths(spark, [path for _, path in sorted(committed_batches(spark, root).items())], schema)
 
 
+def top_offset_of(path: str) -> int | None:
+    """The largest offset recorded in a batch folder's name, if any."""
+    parts = path.rstrip("/").rsplit("/", 1)[-1].split("-")
+    for part in parts[1:]:
+        if part.startswith("o") and part[1:].lstrip("-").isdigit():
+            return int(part[1:])
+    return None
+
+
+def read_batches_reaching(spark: SparkSession, root: str, schema: T.StructType, low: int) -> DataFrame:
+    """Committed batches that may hold offsets at or above ``low``.
+
+    Folders whose recorded top offset is below ``low`` are skipped unread;
+    folders without a recorded offset are always read.
+    """
+    paths = []
+    for _, path in sorted(committed_batches(spark, root).items()):
+        top = top_offset_of(path)
+        if top is None or top >= low:
+            paths.append(path)
+    return read_paths(spark, paths, schema)
+
+
 def not_yet_logged(rows: DataFrame, logged: DataFrame, low: int | None = None) -> DataFrame:
     """Drop rows whose (log_partition, log_offset) the log already holds.
 

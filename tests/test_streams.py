@@ -197,3 +197,16 @@ def test_uncommitted_attempts_are_invisible(spark, tmp_path):
     )
     rows = sinks.read_batches(spark, root, spark.createDataFrame([], schema).schema).collect()
     assert [(r.id, r.n) for r in rows] == [("a", 1)]
+
+
+def test_batches_below_an_offset_are_skipped_unread(spark, tmp_path):
+    from estela.streaming import sinks
+
+    root = str(tmp_path / "log")
+    schema = "log_partition int, log_offset bigint"
+    sinks.write_batch(spark.createDataFrame([(0, 1), (0, 5)], schema), root, 0, 5)
+    sinks.write_batch(spark.createDataFrame([(0, 9)], schema), root, 1, 9)
+    struct = spark.createDataFrame([], schema).schema
+    assert sorted(r.log_offset for r in sinks.read_batches_reaching(spark, root, struct, 6).collect()) == [9]
+    assert sorted(r.log_offset for r in sinks.read_batches_reaching(spark, root, struct, 5).collect()) == [1, 5, 9]
+    assert sinks.read_batches(spark, root, struct).count() == 3
