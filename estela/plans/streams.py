@@ -18,7 +18,7 @@ from estela.operators import current_state as cs
 from estela.operators import quality, reports
 from estela.plans.replica import current_view_sql
 from estela.plans.reports import DOMAIN_SPECS, scorecard_sql
-from estela.session import new_run_folder, utc_job
+from estela.session import as_of_literal, new_run_folder, utc_job
 from estela.sources import topics
 from estela.specs import (
     BUDGET,
@@ -329,3 +329,41 @@ REPLICATE_ALL_TABLES_SQL = " UNION ALL ".join(
     "AS filas_rechazadas"
     for spec in REPLICATED
 )
+
+
+@utc_job
+def replication_lag(spark: SparkSession, tables: str, as_of: str | None = None) -> DataFrame:
+    """Per topic partition: messages, last offset, last broker time and lag.
+
+    ``lag_segundos`` is how far the newest message of the partition is
+    behind the clock (``as_of``), a measure of how fresh the replicas can
+    be (negative when broker time runs ahead of the clock). One partial
+    aggregate over the feed's transport columns only.
+    """
+    feed = topics.read_feed(spark, _feed_path(tables)).select("topic", "partition", "offset", "timestamp")
+    clock = as_of_literal(spark, as_of)
+    return (
+        feed.groupBy("topic", "partition")
+        .agg(
+            F.count(F.lit(1)).alias("mensajes"),
+            F.max("offset").alias("ultimo_offset"),
+            F.max("timestamp").alias("ultimo_mensaje"),
+        )
+        .select(
+            "topic",
+            "partition",
+            "mensajes",
+            "ultimo_offset",
+            "ultimo_mensaje",
+            ((F.unix_micros(clock) - F.unix_micros("ultimo_mensaje")) / F.lit(1_000_000)).cast("long").alias("lag_segundos"),
+        )
+        .orderBy("topic", "partition")
+    )
+
+
+REPLICATION_LAG_SQL = (
+    'SELECT topic, "partition", COUNT(*) AS mensajes, MAX("offset") AS ultimo_offset, '
+    'MAX("timestamp") AS ultimo_mensaje, CAST(trunc((epoch_us(TIMESTAMPTZ \'2026-02-27 18:00:00+00\') '
+    '- epoch_us(MAX("timestamp"))) / 1000000) AS BIGINT) AS lag_segundos '
+    'FROM change_messages GROUP BY 1, 2 ORDER BY 1, 2'
+)

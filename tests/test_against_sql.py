@@ -46,6 +46,7 @@ CASES = [
     (cdc.route_changes, cdc.ROUTE_CHANGES_SQL),
     (payroll.load_row_counts, payroll.LOAD_ROW_COUNTS_SQL),
     (payroll.export_invoices_csv, payroll.INVOICES_SQL),
+    (streams.replication_lag, streams.REPLICATION_LAG_SQL),
 ]
 
 
