@@ -1,7 +1,7 @@
 """Run one job from the command line and write its result as Parquet.
 
     python -m estela reports.sales_by_product /data/star /data/out/ranking
-    spark-submit -m estela streams.replicate_all_tables /data/star /data/out/summary
+    spark-submit estela/__main__.py streams.replicate_all_tables /data/star /data/out/summary
 
 The job is named as ``<plans module>.<function>``; it is called with the
 session and the table folder, and its result is written to the output
