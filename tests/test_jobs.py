@@ -237,3 +237,29 @@ def reports_rows(spark, folder):
     from estela.plans import reports as report_jobs
 
     return report_jobs.sales_by_product(spark, folder).count()
+
+
+def test_regional_views_are_disjoint_and_within_the_managers(spark, odd):
+    from estela.plans import security as rls
+
+    manager = {r.id for r in rls.sales_for_user(spark, odd, "gerente_ventas").select("id").collect()}
+    seen = set()
+    for user in ("analista_norte", "analista_sur", "analista_este", "analista_oeste"):
+        ids = {r.id for r in rls.sales_for_user(spark, odd, user).select("id").collect()}
+        assert not ids & seen and ids <= manager
+        seen |= ids
+    assert rls.sales_for_user(spark, odd, "otro_usuario").count() == 0
+
+
+def test_scorecard_laws(spark, odd):
+    from estela.plans import reports as report_jobs
+    from estela.plans import replica
+
+    card = report_jobs.quality_scorecard(spark, odd).collect()
+    assert all(r.filas_validas + r.filas_invalidas == r.filas_totales for r in card)
+    assert all((r.estado == "OK") == (r.porcentaje_calidad >= 95) for r in card)
+    totals = {}
+    for r in card:
+        totals[r.dominio] = totals.get(r.dominio, 0) + r.filas_totales
+    assert totals["ventas"] == replica.current_sales(spark, odd).count()
+    assert totals["clientes"] == replica.current_customers(spark, odd).count()
