@@ -91,13 +91,48 @@ def _exact_decimal(field: Column, dtype: T.DecimalType) -> Column:
     return field.isNull() | (narrow.isNotNull() & wide.isNotNull() & (narrow == wide))
 
 
+_TYPE_WORDS = {WIRE_BOOL: "boolean", WIRE_INT: "integer", WIRE_MICROS: "timestamp", WIRE_DAYS: "date"}
+
+
+def _text_schema(spec: TableSpec) -> T.StructType:
+    fields = [T.StructField(c.name, T.StringType(), True) for c in spec.columns]
+    return T.StructType(fields + [T.StructField("deleted", T.StringType(), True)])
+
+
+def _mistyped_fields(value: Column, spec: TableSpec) -> Column:
+    """Names of the fields whose JSON value has the wrong shape for their column.
+
+    The value is read again with every field as text (any JSON scalar reads
+    as its text) and each typed field's text is checked against its wire
+    form. Only evaluated for values the typed parse rejected.
+    """
+    as_text = F.from_json(value, _text_schema(spec))
+    problems = []
+    for c in spec.columns:
+        if c.wire not in _TYPE_WORDS:
+            continue
+        text = as_text[c.name]
+        if c.wire == WIRE_BOOL:
+            bad = ~text.isin("true", "false")
+        else:
+            target = T.IntegerType() if c.wire in (WIRE_INT, WIRE_DAYS) and not isinstance(c.dtype, T.LongType) else T.LongType()
+            bad = ~text.rlike("^-?[0-9]+$") | text.try_cast(target).isNull()
+        problems.append(F.when(text.isNotNull() & bad, F.lit(f"{c.name} is not a {_TYPE_WORDS[c.wire]}")))
+    deleted = as_text["deleted"]
+    problems.append(
+        F.when(deleted.isNotNull() & ~deleted.rlike("^-?[0-9]+$"), F.lit("deleted is not an integer"))
+    )
+    return F.concat_ws("; ", F.array_compact(F.array(*problems)))
+
+
 def _reason(parsed: Column, value: Column, spec: TableSpec) -> Column:
     """Why a value cannot be loaded, or null when it decodes."""
+    named = _mistyped_fields(value, spec)
     reason = F.when(
         parsed[CORRUPT].isNotNull(),
-        F.when(F.json_object_keys(value).isNull(), F.lit("not a JSON object")).otherwise(
-            F.lit("field does not convert to its column type")
-        ),
+        F.when(F.json_object_keys(value).isNull(), F.lit("not a JSON object"))
+        .when(named != F.lit(""), named)
+        .otherwise(F.lit("field does not convert to its column type")),
     ).when(parsed["id"].isNull(), F.lit("missing id"))
     for c in spec.columns:
         if c.wire == WIRE_DECIMAL:

@@ -48,6 +48,8 @@ def test_decoding_rules(spark):
     assert set(reasons) == {3, 4, 5, 6, 7, 10}
     assert reasons[4] == "not a JSON object" and reasons[10] == "not a JSON object"
     assert reasons[5] == "missing id"
+    assert reasons[3] == "created_at is not a timestamp"
+    assert reasons[6] == "precio is not a decimal(12,2)"
 
 
 def _split_feed(spark, folder, parts):
