@@ -25,6 +25,20 @@ MONITORING = {
 _CLOCKED = {"monitor_ventas_por_hora", "monitor_tickets_criticos", "monitor_presupuesto_estado"}
 
 
+def register_dataset(spark: SparkSession, name: str, sql: str, replace: bool = True) -> DataFrame:
+    """Register the result of ``sql`` as the named view ``name``.
+
+    With ``replace`` false an existing view of that name is kept (create if
+    absent). Views are evaluated on read and may be built on other views,
+    so datasets stack and stay open to ad hoc SQL.
+    """
+    if not replace and spark.catalog.tableExists(name):
+        return spark.table(name)
+    df = spark.sql(sql)
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def publish(df: DataFrame, name: str, root: str) -> DataFrame:
     """Write ``df`` as the next version of dataset ``name`` and register it for SQL."""
     spark = df.sparkSession

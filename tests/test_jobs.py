@@ -263,3 +263,15 @@ def test_scorecard_laws(spark, odd):
         totals[r.dominio] = totals.get(r.dominio, 0) + r.filas_totales
     assert totals["ventas"] == replica.current_sales(spark, odd).count()
     assert totals["clientes"] == replica.current_customers(spark, odd).count()
+
+
+def test_datasets_stack_and_register_once(spark, odd):
+    from estela.plans import datasets
+    from estela.plans import replica
+
+    replica.current_sales(spark, odd).createOrReplaceTempView("ventas_vivas")
+    first = datasets.register_dataset(spark, "ventas_por_region", "SELECT region, COUNT(*) AS n FROM ventas_vivas GROUP BY region")
+    datasets.register_dataset(spark, "ventas_por_region", "SELECT 'x' AS region, 0 AS n", replace=False)
+    top = datasets.register_dataset(spark, "region_mayor", "SELECT region FROM ventas_por_region ORDER BY n DESC LIMIT 1")
+    assert spark.table("ventas_por_region").count() == first.count()
+    assert top.count() == 1
