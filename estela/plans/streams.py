@@ -63,10 +63,11 @@ def replicate(
     keep_state: bool = False,
     aggregates=(),
     max_files_per_trigger: int | None = None,
+    fold_every: int = 8,
 ) -> rep.ReplicaLayout:
     layout = _layout(spark, job, layout_root)
     feed = rep.feed_stream(spark, _feed_path(tables), max_files_per_trigger)
-    rep.run_replication(feed, layout, specs, keep_state=keep_state, aggregates=aggregates)
+    rep.run_replication(feed, layout, specs, keep_state=keep_state, aggregates=aggregates, fold_every=fold_every)
     if keep_state:
         # the feed is consumed: store each table's current state as a compacted
         # base; the tables are independent, so their fold jobs run side by side
@@ -171,9 +172,15 @@ def replicate_all_tables(spark: SparkSession, tables: str, layout_root: str | No
 
 
 @utc_job
-def stream_current_sales(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
-    """Keep the current-state sales table from the sales topic; return its live rows."""
-    layout = replicate(spark, tables, [SALES], "current_sales", layout_root, keep_state=True)
+def stream_current_sales(
+    spark: SparkSession, tables: str, layout_root: str | None = None, fold_every: int = 8
+) -> DataFrame:
+    """Keep the current-state sales table from the sales topic; return its live rows.
+
+    Each micro-batch appends to the table's log tail; every ``fold_every``
+    batches (1: every batch) the tail is folded into the stored base.
+    """
+    layout = replicate(spark, tables, [SALES], "current_sales", layout_root, keep_state=True, fold_every=fold_every)
     return cs.live_rows(rep.read_state(spark, layout, SALES)).select(*SALES.column_names)
 
 

@@ -212,3 +212,21 @@ def test_batches_below_an_offset_are_skipped_unread(spark, tmp_path):
     assert sorted(r.log_offset for r in sinks.read_batches_reaching(spark, root, struct, 6).collect()) == [9]
     assert sorted(r.log_offset for r in sinks.read_batches_reaching(spark, root, struct, 5).collect()) == [1, 5, 9]
     assert sinks.read_batches(spark, root, struct).count() == 3
+
+
+def test_fold_every_batch_gives_the_same_state(spark, odd):
+    pieces = _split_feed(spark, odd, 2)
+    src = tempfile.mkdtemp(prefix="feed-src-", dir="/tmp")
+    for i, piece in enumerate(pieces):
+        for f in os.listdir(piece):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(piece, f), os.path.join(src, f"{i}-{f}"))
+    layout = rep.ReplicaLayout(tempfile.mkdtemp(prefix="layout-", dir="/tmp"))
+    rep.run_replication(
+        topics.read_feed_stream(spark, src, max_files_per_trigger=1), layout, [SALES], keep_state=True, fold_every=1
+    )
+    assert sorted(rep.versioned.committed_versions(spark, layout.state(SALES))) == [0, 1]
+    feed = topics.read_feed(spark, os.path.join(odd, "change_messages.parquet"))
+    log, _ = topics.decode_table(feed, SALES)
+    live = cs.live_rows(rep.read_state(spark, layout, SALES)).select(*SALES.column_names)
+    assert same_bag(spark_rows(live), spark_rows(cs.current_view(log).select(*SALES.column_names)))
