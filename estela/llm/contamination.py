@@ -8,54 +8,26 @@ their order in the document.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+import string
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estela.llm.hashing import hashed_words, run_hashes
 from estela.sources.tables import read_table
 
-_NOT_WORD = re.compile(r"\W+")
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-
 # Benchmark text that one pass over the documents handles; larger benchmarks
 # take several passes, so what is broadcast never exceeds this.
 BLOCK_CHARS = 32_000_000
 
 
-class WordIds(dict):
-    """Word as written -> number of its plain form (letters and digits, lower case).
-
-    Words outside the vocabulary are -1, bare punctuation is -2. It keeps at
-    most ``limit`` spellings at a time.
-    """
-
-    def __init__(self, vocabulary: dict[str, int], limit: int = 400_000):
-        super().__init__()
-        self.vocabulary, self.limit = vocabulary, limit
-
-    def __missing__(self, written: str) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        plain = plain_word(written)
-        self[written] = number = self.vocabulary.get(plain, -1) if plain else -2
-        return number
-
-
-def plain_word(written: str) -> str:
-    return _NOT_WORD.sub("", written.lower())
-
-
-def running_hashes(tokens: np.ndarray, length: int) -> np.ndarray:
-    """Karp-Rabin hash (modulo 2**64) of every window of ``length`` tokens, in order."""
-    windows = max(0, len(tokens) - length + 1)
-    hashes = np.zeros(windows, np.uint64)
-    for step in range(length):
-        hashes = hashes * _BASE + tokens[step : step + windows].astype(np.uint64)
-    return hashes
+def word_numbers(texts: Sequence[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Numbers for the words of many texts, ignoring case and ASCII punctuation (see ``hashed_words``)."""
+    encoded = [text.lower().encode("utf-8", "replace") for text in texts]
+    return hashed_words(encoded, string.whitespace.encode(), string.punctuation.encode())
 
 
 def tile(item: list[int], doc: list[int], seeds: list[tuple[int, int]], min_match: int) -> list[tuple[int, int, int]]:
@@ -96,45 +68,46 @@ def tile(item: list[int], doc: list[int], seeds: list[tuple[int, int]], min_matc
 
 
 class BenchmarkIndex:
-    """Words, seeds and items of one block of a benchmark.
+    """Seeds and words of one block of a benchmark.
 
-    A seed is a run of ``min_match`` words; ``seeds`` holds their hashes in
-    order and ``places`` the ``(item, position)`` of each.
+    A seed is a run of ``min_match`` words; ``seeds`` holds their running
+    hashes in order and ``places`` the ``(item, position)`` of each.
     """
 
     def __init__(self, items: list[tuple[object, str]], min_match: int):
-        self.min_match, self.vocabulary, self.items = min_match, {}, []
+        self.min_match, self.items = min_match, []
         hashes, places = [np.zeros(0, np.uint64)], []
-        for item_id, text in items:
-            words = [word for word in map(plain_word, text.split()) if word]
-            tokens = [self.vocabulary.setdefault(word, len(self.vocabulary)) for word in words]
-            found = running_hashes(np.asarray(tokens, np.int64), min_match)
-            hashes.append(found)
-            places += [(len(self.items), i) for i in range(len(found))]
-            self.items.append((item_id, tokens))
+        for _, bounds, numbers in word_numbers([text for _, text in items]):
+            for start, end in zip(bounds[:-1], bounds[1:], strict=True):
+                found = run_hashes(numbers[start:end], min_match)
+                hashes.append(found)
+                places += [(len(self.items), i) for i in range(len(found))]
+                self.items.append((items[len(self.items)][0], numbers[start:end].tolist()))
         order = np.argsort(np.concatenate(hashes), kind="stable")
         self.seeds = np.concatenate(hashes)[order]
         self.places = [places[i] for i in order]
-        self.numbers = WordIds(self.vocabulary)
-
-    def matches(self, text: str) -> Iterator[tuple[object, float, int]]:
-        """``(item id, covered share, tiles)`` for each item that shares a seed with the text."""
-        numbers, k = self.numbers, self.min_match
-        tokens = np.asarray([numbers[word] for word in text.split()], np.int64)
-        tokens = tokens[tokens != -2]
-        unknown = np.concatenate([[0], np.cumsum(tokens < 0)])
-        starts = np.flatnonzero(unknown[k:] == unknown[:-k])
-        hashes = running_hashes(tokens, k)[starts]
-        first, last = np.searchsorted(self.seeds, hashes, "left"), np.searchsorted(self.seeds, hashes, "right")
-        shared: dict[int, list[tuple[int, int]]] = {}
-        for hit in np.flatnonzero(last > first).tolist():
-            for item, place in self.places[first[hit] : last[hit]]:
-                shared.setdefault(item, []).append((place, int(starts[hit])))
-        doc = tokens.tolist() if shared else []
-        for item, seeds in shared.items():
-            item_id, words = self.items[item]
-            tiles = tile(words, doc, seeds, k)
-            yield item_id, sum(n for *_, n in tiles) / len(words), len(tiles)
+
+    def matches(self, texts: Sequence[str]) -> Iterator[tuple[int, object, float, int]]:
+        """``(text, item id, covered share, tiles)`` wherever a text shares a seed with an item."""
+        if not len(self.seeds):
+            return
+        for first, bounds, numbers in word_numbers(texts):
+            hashes = run_hashes(numbers, self.min_match)
+            nearest = np.minimum(np.searchsorted(self.seeds, hashes), len(self.seeds) - 1)
+            hits = np.flatnonzero(self.seeds[nearest] == hashes)
+            owners = np.searchsorted(bounds, hits, "right") - 1
+            inside = hits + self.min_match <= bounds[owners + 1]
+            shared: dict[tuple[int, int], list[tuple[int, int]]] = {}
+            for hit, owner in zip(hits[inside].tolist(), owners[inside].tolist(), strict=True):
+                seed = int(nearest[hit])
+                while seed < len(self.seeds) and self.seeds[seed] == hashes[hit]:
+                    item, place = self.places[seed]
+                    shared.setdefault((owner, item), []).append((place, hit - int(bounds[owner])))
+                    seed += 1
+            for (owner, item), seeds in shared.items():
+                item_id, words = self.items[item]
+                tiles = tile(words, numbers[bounds[owner] : bounds[owner + 1]].tolist(), seeds, self.min_match)
+                yield first + owner, item_id, sum(n for *_, n in tiles) / len(words), len(tiles)
 
 
 def contaminated(
@@ -172,13 +145,11 @@ def contaminated(
         def match(batches: Iterator[pd.DataFrame], texts=texts) -> Iterator[pd.DataFrame]:
             index = BenchmarkIndex(texts.value, min_match)
             for batch in batches:
-                hits = [
-                    (row.id, *hit)
-                    for row in batch.itertuples(index=False)
-                    for hit in index.matches(row.text)
-                    if hit[1] >= min_coverage
+                hits = [hit for hit in index.matches(batch["text"].tolist()) if hit[2] >= min_coverage]
+                found = pd.DataFrame(hits, columns=["row", "item", "coverage", "n_tiles"])
+                yield found.assign(id=batch["id"].to_numpy()[found["row"].to_numpy(dtype=int)])[
+                    ["id", "item", "coverage", "n_tiles"]
                 ]
-                yield pd.DataFrame(hits, columns=["id", "item", "coverage", "n_tiles"])
 
         pairs = rows.mapInPandas(match, f"{schema}, coverage double, n_tiles int")
         found = pairs if found is None else found.unionByName(pairs)
