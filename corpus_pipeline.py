@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from estela.llm import bpe, contamination, quality, secret_scan, similarity
+from estela.llm.staging import stage
 from estela.session import new_run_folder
-from estela.sources.tables import read_table, stage
+from estela.sources.tables import read_table
 
 LEAST_QUALITY = 0.3
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from estela.sources.tables import stage
+from estela.llm.staging import stage
 
 
 def connected_components(edges: DataFrame, folder: str) -> DataFrame:

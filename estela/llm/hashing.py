@@ -84,3 +84,19 @@ def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     for step in range(length):
         hashes = hashes * np.uint64(_BASE) + values[step : step + runs]
     return mixed(hashes)
+
+
+def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` bytes in a row, in order."""
+    starts = np.arange(max(0, len(data) - length + 1))
+    return stretch_hashes(data, starts, starts + length)
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` values in a row, in order."""
+    least, covered = values, 1
+    while covered < width and len(least):
+        step = min(covered, width - covered)
+        least = np.minimum(least[:-step], least[step:])
+        covered += step
+    return least

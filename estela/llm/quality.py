@@ -16,8 +16,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estela.llm.staging import stage
 from estela.session import new_run_folder
-from estela.sources.tables import read_table, stage
+from estela.sources.tables import read_table
 
 # Labelled documents used for training at most; the ones with the lowest hash
 # of their id are taken, so the choice is random but repeatable.

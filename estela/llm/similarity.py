@@ -19,13 +19,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estela.llm.components import connected_components
 from estela.llm.hashing import hashed_words, mixed, run_hashes
+from estela.llm.staging import stage
 from estela.session import new_run_folder
-from estela.sources.tables import read_table, stage
+from estela.sources.tables import read_table
 
 # Shingle frequencies are estimated in this many counters (4 bytes each while
 # adding up, 1 byte when broadcast), whatever the size of the corpus. They
@@ -110,11 +111,16 @@ def _frequencies(rows: DataFrame, words: int) -> np.ndarray:
 
 
 def _may_match(x: str, y: str, percent: int) -> Column:
-    """Whether two postings of one shingle can belong to similar sets, judged by sizes and places."""
+    """Whether two postings of one shingle can belong to similar sets, judged by sizes and places.
+
+    The sets have in common at most the shared shingles before this one
+    (``before``) and whatever comes from here on.
+    """
     size = lambda side: F.col(f"{side}.size")
-    left = lambda side: size(side) - F.col(f"{side}.place")
+    rest = lambda side: size(side) - F.col(f"{side}.place")
     overlap = F.ceil(F.lit(percent) * (size(x) + size(y)) / F.lit(100.0 + percent) - F.lit(1e-9))
-    return F.least(left(x), left(y)) + F.least(f"{x}.share", f"{y}.share") - 1 >= overlap
+    earlier = F.least(f"{x}.before", f"{y}.before", F.col(f"{x}.share") - 1, F.col(f"{y}.share") - 1)
+    return F.least(rest(x), rest(y)) + earlier >= overlap
 
 
 def _candidates(postings: DataFrame) -> DataFrame:
@@ -135,6 +141,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[keep, ["a", "b"]]
 
+    # A set that came with several ids is compared several times; components do not mind.
     one = sets.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
     other = sets.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
     return pairs.select("a", "b").join(one, "a").join(other, "b").mapInPandas(compare, "a long, b long")
@@ -190,9 +197,11 @@ def similar_groups(
 
     all_postings = rows.mapInPandas(publish, "token long, set long, size int, place int, share int")
     shared = all_postings.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
-    postings = stage(
-        all_postings.join(shared.select("token"), "token").dropDuplicates(["token", "set"]), f"{folder}/postings"
-    )
+    met = all_postings.join(shared.select("token"), "token").dropDuplicates(["token", "set"])
+    before = F.row_number().over(Window.partitionBy("set").orderBy("place")) - 1
+    # Sets that have too many shingles of their own cannot match anything.
+    possible = F.col("size") - F.col("place") + F.col("before") >= F.ceil(F.col("size") * percent / 100.0 - 1e-9)
+    postings = stage(met.withColumn("before", before).where(possible), f"{folder}/postings")
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -202,9 +211,9 @@ def similar_groups(
     wanted = members.groupBy("set").agg(F.min("id").alias("id")).join(postings.select("set").distinct(), "set")
     ids = wanted.select(F.col("id").alias("wanted"))
     texts = rows.join(ids, F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-    sets = stage(texts.mapInPandas(pack, "set long, shingles binary").dropDuplicates(["set"]), f"{folder}/sets")
+    sets = stage(texts.mapInPandas(pack, "set long, shingles binary"), f"{folder}/sets")
 
-    hubs = postings.groupBy("token").agg(F.min(F.struct("place", "set", "size", "share")).alias("h"))
+    hubs = postings.groupBy("token").agg(F.min(F.struct("place", "set", "size", "share", "before")).alias("h"))
     near_hub = (
         postings.alias("x")
         .join(hubs.select("token", "h.*").alias("y"), "token")
