@@ -36,7 +36,8 @@ COUNTERS_PER_ROW = 1 << 14
 
 # Comparing two documents costs about this many times reading one posting.
 COMPARISON_COST = 20
-MOST_SHARED = 16
+# Beyond a few required shingles, the longer prefixes of a dense group cost more than they spare.
+MOST_SHARED = 4
 
 SPACES = b" \t\n\x0b\x0c\r"
 
@@ -199,7 +200,7 @@ def similar_groups(
     shared = all_postings.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
     met = all_postings.join(shared.select("token"), "token").dropDuplicates(["token", "set"])
     before = F.row_number().over(Window.partitionBy("set").orderBy("place")) - 1
-    # Sets that have too many shingles of their own cannot match anything.
+    # Past the point where too many shingles are a set's own, nothing can match any more.
     possible = F.col("size") - F.col("place") + F.col("before") >= F.ceil(F.col("size") * percent / 100.0 - 1e-9)
     postings = stage(met.withColumn("before", before).where(possible), f"{folder}/postings")
 

@@ -28,7 +28,7 @@ from estela.llm.staging import stage
 from estela.session import new_run_folder
 from estela.sources.tables import read_table
 
-SEED_BYTES = 12
+SEED_BYTES = 18
 
 # An entry: digest of the span, kept suffix, document (id and text version), first window and windows.
 ENTRY = np.dtype(

@@ -55,6 +55,22 @@ def test_groups_equal_comparing_all_pairs(spark, words, percent):
     assert got == brute_force(dict(zip(ids, texts, strict=True)), words, percent)
 
 
+def test_dense_group_of_copies_of_copies(spark):
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    texts = [rng.choices(vocabulary, k=60)]
+    while len(texts) < 220:
+        copy = list(rng.choice(texts[-40:] + texts[:3]))
+        for _ in range(rng.randrange(1, 4)):
+            copy[rng.randrange(60)] = rng.choice(vocabulary)
+        texts.append(copy)
+    ids = rng.sample(range(1000), len(texts))
+    numbered = {i: " ".join(t) for i, t in zip(ids, texts, strict=True)}
+    rows = spark.createDataFrame(list(numbered.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(rows, words=3, percent=80).collect()}
+    assert got == brute_force(numbered, 3, 80)
+
+
 def test_empty_table_and_repeated_rows(spark):
     rows = spark.createDataFrame([(5, "a b c d e f")] * 3 + [(2, "a b c d e F"), (None, "a b c d e f")], "doc_id long, text string")
     got = sorted(tuple(r) for r in similar_groups(rows.fillna(9)).collect())
