@@ -92,40 +92,45 @@ def earliest(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SuffixLevels:
-    """A logarithmic family of sorted arrays that never holds a digest for two documents."""
+    """A logarithmic family of sorted arrays; each digest is current for one document only.
+
+    ``levels`` holds pairs of entries and a mask of those still current.
+    """
 
     def __init__(self):
-        self.levels: list[np.ndarray] = []
+        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
     def add(self, batch: np.ndarray) -> list[np.ndarray]:
         """Scan a batch against all levels and take it in; return what an earlier document holds."""
         batch, repeated = earliest(batch)
         found = [repeated]
-        for i, level in enumerate(self.levels):
-            here = self._held_earlier(batch, level)
-            there = self._held_earlier(level, batch)
-            found += [batch[here], level[there]]
-            batch, self.levels[i] = batch[~here], level[~there]
-        self.levels.append(batch)
-        while len(self.levels) > 1 and len(self.levels[-2]) <= 2 * len(self.levels[-1]):
-            merged = np.concatenate([self.levels.pop(), self.levels.pop()])
-            self.levels.append(merged[np.argsort(merged["digest"], kind="stable")])
+        for level, current in self.levels:
+            left = np.searchsorted(level["digest"], batch["digest"])
+            at = np.minimum(left, len(level) - 1)
+            met = level["digest"][at] == batch["digest"]
+            held = met & (level["doc"][at] < batch["doc"])
+            later = np.unique(batch["digest"][met & (level["doc"][at] > batch["doc"])])
+            for low, high in zip(*(np.searchsorted(level["digest"], later, side) for side in ("left", "right")), strict=True):
+                replaced = np.arange(low, high)[current[low:high]]
+                found.append(level[replaced])
+                current[replaced] = False
+            found.append(batch[held])
+            batch = batch[~held]
+        if len(batch):
+            self.levels.append((batch, np.ones(len(batch), bool)))
+        while len(self.levels) > 1 and len(self.levels[-2][0]) <= 2 * len(self.levels[-1][0]):
+            merged = np.concatenate([level[current] for level, current in (self.levels.pop(), self.levels.pop())])
+            if len(merged):
+                self.levels.append((merged[np.argsort(merged["digest"], kind="stable")], np.ones(len(merged), bool)))
         return [part for part in found if len(part)]
 
-    @staticmethod
-    def _held_earlier(entries: np.ndarray, level: np.ndarray) -> np.ndarray:
-        if not len(level):
-            return np.zeros(len(entries), bool)
-        at = np.minimum(np.searchsorted(level["digest"], entries["digest"]), len(level) - 1)
-        return (level["digest"][at] == entries["digest"]) & (level["doc"][at] < entries["doc"])
-
     def unsettled(self) -> np.ndarray:
         """Entries whose suffix also starts different spans of another document."""
-        entries = np.concatenate([np.empty(0, ENTRY), *self.levels])
-        entries = entries[np.argsort(entries["suffix"], kind="stable")]
-        starts = np.flatnonzero(np.concatenate([[True], entries["suffix"][1:] != entries["suffix"][:-1]]))
+        entries = np.concatenate([np.empty(0, ENTRY), *[level[current] for level, current in self.levels]])
         if not len(entries):
             return entries
+        entries = entries[np.argsort(entries["suffix"], kind="stable")]
+        starts = np.flatnonzero(np.concatenate([[True], entries["suffix"][1:] != entries["suffix"][:-1]]))
         low, high = np.minimum.reduceat(entries["doc"], starts), np.maximum.reduceat(entries["doc"], starts)
         return entries[np.repeat(low < high, np.diff(np.append(starts, len(entries))))]
 

@@ -146,7 +146,7 @@ def write_archive(
 
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
-    ordered.mapInPandas(write, _MANIFEST).coalesce(1).write.json(f"{folder}/manifest")
+    ordered.mapInPandas(write, _MANIFEST).write.json(f"{folder}/manifest")
     return pages.sparkSession.read.schema(_MANIFEST).json(f"{folder}/manifest")
 
 
