@@ -72,13 +72,20 @@ alert_quality = _single("quality_below_95")
 alert_active_employees = _single("active_employees")
 
 
+def _not_in(rows: DataFrame, folder: str, key: list[str]) -> DataFrame:
+    """The rows whose key the stored table does not hold yet."""
+    spark = rows.sparkSession
+    return rows.join(spark.read.parquet(folder).select(*key), key, "left_anti") if versioned.exists(spark, folder) else rows
+
+
 @utc_job
 def alert_evaluate_rules(
     spark: SparkSession, tables: str, as_of: str | None = None, log_root: str | None = None
 ) -> DataFrame:
     """Evaluate every active rule and append the results to an evaluation log.
 
-    Returns the rows of this evaluation. The log is a Parquet table appended
+    Returns the rows of this evaluation. A rule is logged once per clock
+    reading, however often the job runs. The log is a Parquet table appended
     to once per evaluation, partitioned by evaluation day so retention can
     drop whole days.
     """
@@ -87,7 +94,7 @@ def alert_evaluate_rules(
     result = alerts.evaluate(values, clock)
     root = log_root or new_run_folder(spark, "alert_evaluation_log")
     (
-        result.withColumn("evaluation_day", F.to_date("evaluated_at"))
+        _not_in(result, root, ["alert_name", "evaluated_at"]).withColumn("evaluation_day", F.to_date("evaluated_at"))
         .write.mode("append")
         .partitionBy("evaluation_day")
         .parquet(root)
@@ -99,10 +106,10 @@ def alert_evaluate_rules(
 def alert_grace_notifications(
     spark: SparkSession, tables: str, grace_seconds: int = 14_400, notification_root: str | None = None
 ) -> DataFrame:
-    """Notifications sent from the evaluation log, appended to a notification table."""
+    """Notifications sent from the evaluation log; those not yet in the notification table are appended."""
     sent = alerts.grace_notifications(read_table(spark, tables, "alert_evaluations"), grace_seconds)
     root = notification_root or new_run_folder(spark, "alert_notifications")
-    sent.write.mode("append").parquet(root)
+    _not_in(sent, root, ["evaluation_id"]).write.mode("append").parquet(root)
     return spark.read.parquet(root)
 
 

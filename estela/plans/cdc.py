@@ -11,6 +11,7 @@ from estela.operators import cdc
 from estela.operators import current_state as cs
 from estela.operators.ranking import dense_rank_within
 from estela.session import as_of_literal, new_run_folder, utc_job
+from estela.sources import versioned
 from estela.sources.tables import read_log, read_table
 from estela.specs import BY_NAME, PRODUCTS, TICKETS
 
@@ -20,21 +21,27 @@ FEED = "change_messages"
 def append_envelopes(envelopes: DataFrame, feed: DataFrame, topic: str, target: str) -> str:
     """Append envelopes to ``topic`` as messages with offsets above all existing ones.
 
-    Messages keep the topic's partition count (keys hash to partitions);
-    each partition continues after its largest existing offset. Numbering
-    within a partition is a distributed dense rank by id, so a partition
-    holding most rows is still numbered by many tasks.
+    Existing messages are those of ``feed`` and those that earlier runs left in
+    ``target``. A key that the topic has seen stays in its partition, so that its
+    offsets compare; new keys hash to one. Nulls are written out.
     """
-    existing = feed.where(F.col("topic") == topic).groupBy("partition").agg(F.max("offset").alias("__top"))
-    parts = feed.where(F.col("topic") == topic).agg(F.max("partition")).first()[0]
+    spark = envelopes.sparkSession
+    columns = ["partition", "offset", "key"]
+    messages = feed.where(F.col("topic") == topic).select(*columns)
+    if versioned.exists(spark, target):
+        messages = messages.union(spark.read.parquet(target).select(*columns))
+    existing = messages.groupBy("partition").agg(F.max("offset").alias("__top"))
+    parts = messages.agg(F.max("partition")).first()[0]
     count = 1 if parts is None else parts + 1
+    homes = messages.groupBy(F.get_json_object("key", "$.id").alias("id")).agg(F.max_by("partition", "offset").alias("__home"))
     keyed = envelopes.select(
         F.to_json(F.struct(F.col("id").alias("id"))).alias("key"),
-        F.to_json(F.struct("before", "after", "source", "op", "ts_ms")).alias("value"),
-        F.pmod(F.xxhash64("id"), F.lit(count)).cast("int").alias("partition"),
+        F.to_json(F.struct("before", "after", "source", "op", "ts_ms"), {"ignoreNullFields": "false"}).alias("value"),
         "id",
-    )
-    numbered = dense_rank_within(keyed, ["id"], ["partition"], name="__n")
+    ).join(homes, "id", "left")
+    hashed = F.pmod(F.xxhash64("id"), F.lit(count)).cast("int")
+    placed = keyed.withColumn("partition", F.coalesce("__home", hashed)).drop("__home")
+    numbered = dense_rank_within(placed, ["id"], ["partition"], name="__n")
     # one row per topic partition
     out = numbered.join(F.broadcast(existing), "partition", "left").select(
         F.lit(topic).alias("topic"),

@@ -15,6 +15,8 @@ exports are written as several files (one per task) so loads stay parallel.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,32 +76,39 @@ def _from_text(name: str, t: T.DataType) -> Column:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load CSV files into typed rows of ``schema``, binding columns by header name.
+    """Load CSV files into typed rows of ``schema``, binding columns by each file's own header.
 
-    Everything is read as text first (an explicit schema would bind by
-    position), then cast per declared column. A header naming an unknown
-    column, or missing a declared one, fails the load.
+    Files are grouped by header and every group is read as text (an explicit
+    schema would bind by position), then cast per declared column. A file whose
+    header names an unknown column, or misses a declared one, fails the load.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", _NULL_MARK)
-        .option("emptyValue", "")
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
+    options = {
+        "multiLine": True,
+        "quote": '"',
+        "escape": '"',
+        "nullValue": _NULL_MARK,
+        "emptyValue": "",
+        "inferSchema": False,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "mode": "FAILFAST",
+    }
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value",
+        F.monotonically_increasing_id().alias("line"),
     )
-    header = raw.columns
-    declared = schema.fieldNames()
-    unknown = sorted(set(header) - set(declared))
-    missing = sorted(set(declared) - set(header))
-    if unknown or missing:
-        raise LoadError(f"header mismatch: unknown {unknown}, missing {missing}")
-    return raw.select(*[_from_text(f.name, f.dataType) for f in schema.fields])
+    # A file's first block lies in one task, which reads it in order.
+    first = F.min_by("value", "line").alias("header")
+    groups = lines.where("start = 0").groupBy("file").agg(first).groupBy("header").agg(F.collect_list("file").alias("files"))
+    declared, loaded = schema.fieldNames(), None
+    for group in groups.orderBy("header").collect():
+        raw = spark.read.options(header=True, **options).csv([unquote(file) for file in group.files])
+        unknown, missing = sorted(set(raw.columns) - set(declared)), sorted(set(declared) - set(raw.columns))
+        if unknown or missing:
+            raise LoadError(f"header mismatch: unknown {unknown}, missing {missing}")
+        rows = raw.select(*[_from_text(f.name, f.dataType) for f in schema.fields])
+        loaded = rows if loaded is None else loaded.union(rows)
+    return spark.createDataFrame([], schema) if loaded is None else loaded
 
 
 def append_sorted(df: DataFrame, target: str, key: str = "id") -> str:

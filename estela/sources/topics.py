@@ -85,10 +85,26 @@ def _typed(field: Column, spec_col) -> Column:
 
 
 def _exact_decimal(field: Column, dtype: T.DecimalType) -> Column:
-    """True when the decimal text converts to ``dtype`` without rounding or overflow."""
+    """True when the decimal text converts to ``dtype`` without rounding or overflow.
+
+    The text itself is checked: digits past the scale must be zeros. Only
+    texts with an exponent are compared by value.
+    """
     narrow = field.try_cast(dtype)
-    wide = field.try_cast(T.DecimalType(38, 18))
-    return field.isNull() | (narrow.isNotNull() & wide.isNotNull() & (narrow == wide))
+    plain = field.rlike(rf"^\s*[+-]?[0-9]*(\.[0-9]{{0,{dtype.scale}}}0*)?\s*$")
+    by_value = field.rlike("[eE]") & (narrow == field.try_cast("double"))
+    return field.isNull() | (narrow.isNotNull() & (plain | F.coalesce(by_value, F.lit(False))))
+
+
+def _one_value(value: Column) -> Column:
+    """Whether the text is exactly one JSON value with nothing after it."""
+    return F.coalesce(F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")) == 1, F.lit(False))
+
+
+def _not_text(value: Column, name: str) -> Column:
+    """Whether a field that must be text holds an object, a list, a number or a boolean."""
+    kind = F.schema_of_variant(F.variant_get(F.try_parse_json(value), f"$.{name}", "variant"))
+    return F.coalesce(~kind.isin("STRING", "VOID"), F.lit(False))
 
 
 _TYPE_WORDS = {WIRE_BOOL: "boolean", WIRE_INT: "integer", WIRE_MICROS: "timestamp", WIRE_DAYS: "date"}
@@ -133,8 +149,10 @@ def _reason(parsed: Column, value: Column, spec: TableSpec) -> Column:
         F.when(F.json_object_keys(value).isNull(), F.lit("not a JSON object"))
         .when(named != F.lit(""), named)
         .otherwise(F.lit("field does not convert to its column type")),
-    ).when(parsed["id"].isNull(), F.lit("missing id"))
+    ).when(~_one_value(value), F.lit("not a JSON object")).when(parsed["id"].isNull(), F.lit("missing id"))
     for c in spec.columns:
+        if isinstance(c.dtype, T.StringType):
+            reason = reason.when(_not_text(value, c.name), F.lit(f"{c.name} is not text"))
         if c.wire == WIRE_DECIMAL:
             reason = reason.when(
                 ~_exact_decimal(parsed[c.name], c.dtype), F.lit(f"{c.name} is not a {c.dtype.simpleString()}")
@@ -142,10 +160,11 @@ def _reason(parsed: Column, value: Column, spec: TableSpec) -> Column:
     return reason
 
 
-def _row_struct(parsed: Column, spec: TableSpec) -> Column:
+def _row_struct(parsed: Column, value: Column, spec: TableSpec) -> Column:
     fields = [_typed(parsed[c.name], c).alias(c.name) for c in spec.columns]
     deleted = (
-        F.when(parsed["__deleted"] == F.lit("true"), F.lit(1))
+        # The text "true" deletes, the boolean does not; both read as the same string.
+        F.when((parsed["__deleted"] == "true") & value.rlike(r'"__deleted"\s*:\s*"true"'), F.lit(1))
         .when(parsed["deleted"] == F.lit(1), F.lit(1))
         .otherwise(F.lit(0))
         .cast("tinyint")
@@ -178,7 +197,7 @@ def decode_feed(messages: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         cond = F.col("topic") == F.lit(s.topic)
         reason = F.when(cond, branch) if reason is None else reason.when(cond, branch)
     rows = [
-        F.when(F.col("topic") == F.lit(s.topic), _row_struct(F.col(f"__p_{s.name}"), s)).alias(f"row_{s.name}")
+        F.when(F.col("topic") == F.lit(s.topic), _row_struct(F.col(f"__p_{s.name}"), F.col("value"), s)).alias(f"row_{s.name}")
         for s in specs
     ]
     return stage.select("topic", "partition", "offset", "key", "value", reason.alias("reason"), *rows)
