@@ -100,7 +100,7 @@ class SuffixLevels:
     def __init__(self):
         self.levels: list[tuple[np.ndarray, np.ndarray]] = []
 
-    def add(self, batch: np.ndarray) -> list[np.ndarray]:
+    def add(self, batch: np.ndarray) -> np.ndarray:
         """Scan a batch against all levels and take it in; return what an earlier document holds."""
         batch, repeated = earliest(batch)
         found = [repeated]
@@ -110,11 +110,12 @@ class SuffixLevels:
             met = level["digest"][at] == batch["digest"]
             held = met & (level["doc"][at] < batch["doc"])
             later = np.unique(batch["digest"][met & (level["doc"][at] > batch["doc"])])
-            for low, high in zip(*(np.searchsorted(level["digest"], later, side) for side in ("left", "right")), strict=True):
-                replaced = np.arange(low, high)[current[low:high]]
-                found.append(level[replaced])
-                current[replaced] = False
-            found.append(batch[held])
+            low, high = (np.searchsorted(level["digest"], later, side) for side in ("left", "right"))
+            sizes = high - low
+            replaced = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+            replaced = replaced[current[replaced]]
+            found += [level[replaced], batch[held]]
+            current[replaced] = False
             batch = batch[~held]
         if len(batch):
             self.levels.append((batch, np.ones(len(batch), bool)))
@@ -122,7 +123,7 @@ class SuffixLevels:
             merged = np.concatenate([level[current] for level, current in (self.levels.pop(), self.levels.pop())])
             if len(merged):
                 self.levels.append((merged[np.argsort(merged["digest"], kind="stable")], np.ones(len(merged), bool)))
-        return [part for part in found if len(part)]
+        return np.concatenate(found)
 
     def unsettled(self) -> np.ndarray:
         """Entries whose suffix also starts different spans of another document."""
@@ -164,8 +165,7 @@ def _search(batches: DataFrame, parts: int, refine: bool) -> DataFrame:
                     if refine:
                         yield _span_frame(index.unsettled(), False)
                     part, index = number, SuffixLevels()
-                for found in index.add(np.frombuffer(packed, ENTRY)):
-                    yield _span_frame(found, True)
+                yield _span_frame(index.add(np.frombuffer(packed, ENTRY)), True)
         if refine:
             yield _span_frame(index.unsettled(), False)
 
