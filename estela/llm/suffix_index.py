@@ -146,26 +146,44 @@ def _packed(entries: np.ndarray, parts: int) -> tuple[pd.DataFrame, np.ndarray]:
     return pd.DataFrame({"part": numbers.astype(np.int32), "entries": blocks}), repeated
 
 
+def _joined(frames: Iterator[pd.DataFrame], least: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each part's entries in turn, its pieces joined to batches of at least ``least`` bytes.
+
+    A text slice leaves a piece in every part, so with more text the pieces
+    grow in number, not in size; a scan of the levels for each would not pay.
+    """
+    part, held, size = None, [], 0
+    for frame in frames:
+        for number, packed in zip(frame["part"], frame["entries"], strict=True):
+            if held and (number != part or size >= least):
+                yield part, np.frombuffer(b"".join(held), ENTRY)
+                held, size = [], 0
+            part = number
+            held.append(packed)
+            size += len(packed)
+    if held:
+        yield part, np.frombuffer(b"".join(held), ENTRY)
+
+
 def _span_frame(entries: np.ndarray, whole: bool) -> pd.DataFrame:
     columns = {name: entries[name] for name in ("doc", "version", "start", "windows")}
     return pd.DataFrame(columns).assign(whole=whole)
 
 
-def _search(batches: DataFrame, parts: int, refine: bool) -> DataFrame:
+def _search(batches: DataFrame, parts: int, refine: bool, batch_bytes: int) -> DataFrame:
     """Run every part's batches through its index; spans to remove are ``whole``, the rest need refining."""
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, index = None, SuffixLevels()
-        for frame in frames:
-            for number, packed in zip(frame["part"], frame["entries"], strict=True):
-                if number < 0:
-                    yield _span_frame(np.frombuffer(packed, ENTRY), True)
-                    continue
-                if number != part:
-                    if refine:
-                        yield _span_frame(index.unsettled(), False)
-                    part, index = number, SuffixLevels()
-                yield _span_frame(index.add(np.frombuffer(packed, ENTRY)), True)
+        for number, entries in _joined(frames, batch_bytes):
+            if number < 0:
+                yield _span_frame(entries, True)
+                continue
+            if number != part:
+                if refine:
+                    yield _span_frame(index.unsettled(), False)
+                part, index = number, SuffixLevels()
+            yield _span_frame(index.add(entries), True)
         if refine:
             yield _span_frame(index.unsettled(), False)
 
@@ -173,7 +191,7 @@ def _search(batches: DataFrame, parts: int, refine: bool) -> DataFrame:
 
 
 def drop_earlier_strings(
-    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, length: int = 50, id_col: str = "doc_id", text_col: str = "text", batch_bytes: int = 1 << 22
 ) -> DataFrame:
     """One row per input row: ``id_col``, ``n_bytes``, ``kept`` (UTF-8 bytes) and ``spans``.
 
@@ -182,7 +200,8 @@ def drop_earlier_strings(
     in the texts as given. Cuts may fall inside a character, hence bytes. Ids
     are integers; a null id counts as larger than all others. Rows with the same
     id never remove anything from each other. Null texts count as empty; other
-    columns are ignored. Strings are told apart by 64-bit digests.
+    columns are ignored. Strings are told apart by 64-bit digests. The index
+    takes in entries by batches of about ``batch_bytes``.
     """
     spark = docs.sparkSession
     folder = new_run_folder(spark, "suffix_index")
@@ -220,10 +239,10 @@ def drop_earlier_strings(
             if held:
                 yield from emit([np.concatenate(held)])
 
-    spans = stage(_search(rows.drop("id").mapInPandas(index, PACKED), parts, True), f"{folder}/spans")
+    spans = stage(_search(rows.drop("id").mapInPandas(index, PACKED), parts, True, batch_bytes), f"{folder}/spans")
     open_spans = spans.where("not whole").groupBy("doc", "version").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     unsettled = rows.drop("id").dropDuplicates(["doc", "version"]).join(open_spans, ["doc", "version"])
-    windows = stage(_search(unsettled.mapInPandas(refine, PACKED), parts, False), f"{folder}/windows")
+    windows = stage(_search(unsettled.mapInPandas(refine, PACKED), parts, False, batch_bytes), f"{folder}/windows")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

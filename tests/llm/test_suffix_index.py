@@ -32,8 +32,8 @@ def brute_force(rows, length):
     return sorted(result, key=repr)
 
 
-@pytest.mark.parametrize("batches", [2, 9])
-def test_equals_looking_up_every_window(spark, batches):
+@pytest.mark.parametrize(("batches", "batch_bytes"), [(2, 1), (9, 1), (9, 1 << 22)])
+def test_equals_looking_up_every_window(spark, batches, batch_bytes):
     rng = random.Random(batches)
     words = ["á" + "".join(rng.choices("abcdeé", k=rng.randrange(1, 7))) for _ in range(60)]
     passages = [" ".join(rng.choices(words, k=n)) for n in (9, 12, 14, 30, 60)]
@@ -49,7 +49,7 @@ def test_equals_looking_up_every_window(spark, batches):
     frame = spark.createDataFrame([(*r, 1, "x") for r in rows], "doc_id long, text string, version int, id string")
     got = [
         (r.doc_id, r.n_bytes, bytes(r.kept), [tuple(s) for s in r.spans])
-        for r in drop_earlier_strings(frame.repartition(batches)).collect()
+        for r in drop_earlier_strings(frame.repartition(batches), batch_bytes=batch_bytes).collect()
     ]
     assert sorted(got, key=repr) == brute_force(rows, 50)
 
