@@ -136,13 +136,27 @@ class SuffixLevels:
         return entries[np.repeat(low < high, np.diff(np.append(starts, len(entries))))]
 
 
-def _packed(entries: np.ndarray, parts: int) -> tuple[pd.DataFrame, np.ndarray]:
-    """One batch by part of the key space, and the entries that need no search because the batch has an earlier one."""
+def _to_bytes(entries: np.ndarray) -> bytes:
+    """Entries as bytes, first bytes first: small numbers leave long runs of zeros, which shuffles compress."""
+    return entries.view(np.uint8).reshape(-1, ENTRY.itemsize).T.tobytes()
+
+
+def _from_bytes(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(ENTRY.itemsize, -1).T).view(ENTRY).ravel()
+
+
+def _packed(entries: np.ndarray, parts: int, refine: bool) -> tuple[pd.DataFrame, np.ndarray]:
+    """One batch by part of the key space, and the entries that need no search because the batch has an earlier one.
+
+    The high half of a suffix chooses its part. Only its low half travels, and
+    only where the search is to find spans to ``refine``.
+    """
     entries, repeated = earliest(entries)
     part = (entries["suffix"] >> np.uint64(33)).astype(np.int64) % parts
-    order = np.argsort(part, kind="stable")
+    entries["suffix"] &= np.uint64(0xFFFFFFFF if refine else 0)
+    order = np.lexsort((entries["doc"], part))
     numbers, starts = np.unique(part[order], return_index=True)
-    blocks = [block.tobytes() for block in np.split(entries[order], starts[1:])] if len(numbers) else []
+    blocks = [_to_bytes(block) for block in np.split(entries[order], starts[1:])] if len(numbers) else []
     return pd.DataFrame({"part": numbers.astype(np.int32), "entries": blocks}), repeated
 
 
@@ -156,13 +170,13 @@ def _joined(frames: Iterator[pd.DataFrame], least: int) -> Iterator[tuple[int, n
     for frame in frames:
         for number, packed in zip(frame["part"], frame["entries"], strict=True):
             if held and (number != part or size >= least):
-                yield part, np.frombuffer(b"".join(held), ENTRY)
+                yield part, np.concatenate([_from_bytes(piece) for piece in held])
                 held, size = [], 0
             part = number
             held.append(packed)
             size += len(packed)
     if held:
-        yield part, np.frombuffer(b"".join(held), ENTRY)
+        yield part, np.concatenate([_from_bytes(piece) for piece in held])
 
 
 def _span_frame(entries: np.ndarray, whole: bool) -> pd.DataFrame:
@@ -214,16 +228,16 @@ def drop_earlier_strings(
         "id",
     )
 
-    def emit(batches: Iterator[np.ndarray]) -> Iterator[pd.DataFrame]:
+    def emit(batches: Iterator[np.ndarray], refine: bool) -> Iterator[pd.DataFrame]:
         for entries in batches:
-            packed, repeated = _packed(entries, parts)
+            packed, repeated = _packed(entries, parts, refine)
             yield packed
             if len(repeated):  # settled already: any part can pass them on
-                yield pd.DataFrame({"part": [-1 - int(repeated["digest"][0] % np.uint64(parts))], "entries": [repeated.tobytes()]})
+                yield pd.DataFrame({"part": [-1 - int(repeated["digest"][0] % np.uint64(parts))], "entries": [_to_bytes(repeated)]})
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield from emit(text_spans(b["text"].tolist(), b["doc"].to_numpy(), b["version"].to_numpy(), length))
+            yield from emit(text_spans(b["text"].tolist(), b["doc"].to_numpy(), b["version"].to_numpy(), length), True)
 
     def refine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
@@ -234,10 +248,10 @@ def drop_earlier_strings(
                 held.append(entries)
                 size += len(entries)
                 if size > 1 << 19:
-                    yield from emit([np.concatenate(held)])
+                    yield from emit([np.concatenate(held)], False)
                     held, size = [], 0
             if held:
-                yield from emit([np.concatenate(held)])
+                yield from emit([np.concatenate(held)], False)
 
     spans = stage(_search(rows.drop("id").mapInPandas(index, PACKED), parts, True, batch_bytes), f"{folder}/spans")
     open_spans = spans.where("not whole").groupBy("doc", "version").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
