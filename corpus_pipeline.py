@@ -57,7 +57,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 def tokenise(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return bpe.unpack_ids(bpe.encode(docs, path))
+    return bpe.encode(docs, path, as_array=True)
 
 
 STAGES = [

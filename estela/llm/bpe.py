@@ -24,11 +24,14 @@ def _packed(ids: list[int]) -> bytes:
     return np.asarray(ids, dtype="<u4").tobytes()
 
 
-def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", as_array: bool = False
+) -> DataFrame:
     """One row per input row: ``id_col``, ``n_tokens`` and ``ids``.
 
     ``ids`` packs the token ids as little-endian unsigned 32-bit integers
-    (``unpack_ids`` makes them an array). They equal the tokenizer's own
+    (``unpack_ids`` makes them an array), or is an array of int where
+    ``as_array`` is set, which saves a second Python process per task. They equal the tokenizer's own
     without added special tokens, truncation or padding. A null text encodes
     as empty; repeated rows are encoded each; other columns are ignored.
     """
@@ -45,11 +48,14 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
 
         for batch in batches:
             packed = [ids(text) for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "n_tokens": [len(x) // 4 for x in packed], "ids": packed})
+            counts = [len(x) // 4 for x in packed]
+            if as_array:
+                packed = [np.frombuffer(x, "<i4") for x in packed]
+            yield pd.DataFrame({"id": batch["id"], "n_tokens": counts, "ids": packed})
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(run, f"id {id_type}, n_tokens long, ids binary").withColumnRenamed("id", id_col)
+    return rows.mapInPandas(run, f"id {id_type}, n_tokens long, ids {'array<int>' if as_array else 'binary'}").withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFrame:

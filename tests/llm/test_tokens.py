@@ -44,6 +44,7 @@ def test_codes_equal_the_library(spark, name):
     docs = frame(spark, TEXTS)
     counts = {r.doc_id: (r.n_bytes, r.n_tokens) for r in count_tokens(docs, path).collect()}
     coded = {r.doc_id: r for r in unpack_ids(decode(encode(docs, path), path)).collect()}
+    assert {r.doc_id: r.ids for r in encode(docs, path, as_array=True).collect()} == {i: r.ids for i, r in coded.items()}
     for i, text in enumerate(TEXTS):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         assert coded[i].ids == ids, text
