@@ -3,8 +3,11 @@
 A BPE tokenizer first cuts a text into words (pre-tokens) and then merges
 inside each word on its own, so the result for a word never depends on its
 surroundings. :class:`WordTable` therefore runs the merges once per distinct
-word and looks all repetitions up. A table lives as long as its Python worker
-and is dropped when it reaches ``MAX_WORDS``, so its memory is bounded.
+word and looks all repetitions up. Where words never touch white space, the
+table holds what stands between white space, punctuation included, so that
+normalising and cutting into words happen once per distinct entry too. A table
+lives as long as its Python worker and is dropped when it reaches
+``MAX_WORDS``, so its memory is bounded.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # Unicode White_Space; Python's own \s also takes U+001C to U+001F.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+# str.split() also cuts at these, which are no white space to tokenizers.
+_SEPARATORS = regex.compile(r"[\x1c-\x1f]")
+_SPACES = regex.compile(rf"[{WHITE_SPACE}]+")
+
 _CUT = regex.compile(rf"(?<=[^{WHITE_SPACE}]) (?=[^{WHITE_SPACE}])")
 
 
@@ -47,6 +54,13 @@ def word_pattern(config: dict) -> str:
     raise ValueError(f"unsupported pre-tokenizer: {json.dumps(pre)[:200]}")
 
 
+def between_spaces(text: str) -> list[str]:
+    """What stands between white space, in order."""
+    if _SEPARATORS.search(text):
+        return [part for part in _SPACES.split(text) if part]
+    return text.split()
+
+
 def segments(text: str) -> Iterator[str]:
     """The text in order, cut only before single spaces between words.
 
@@ -73,22 +87,35 @@ class WordTable(dict):
         self.tokenizer = Tokenizer.from_str(source)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Kept, as every access to these properties makes a new wrapper.
+        self.normalizer, self.merge = self.tokenizer.normalizer, self.tokenizer.model.tokenize
         self.value = value
         self.find = regex.compile(_portable(word_pattern(config))).findall
+        # Whether words leave white space out, tried on letters, digits and signs next to it.
+        self.spaces_removed = not any(_SPACES.search(word) for word in self.find(" a a 1 1 . . a 1 . a  '\n\t\u3000a\xa0"))
+        steps = config["pre_tokenizer"].get("pretokenizers", [config["pre_tokenizer"]])
+        self.byte_level = any(step["type"] == "ByteLevel" for step in steps)
         self.special = {t["content"]: t["id"] for t in config.get("added_tokens", [])}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut_special = regex.compile("|".join(f"({regex.escape(s)})" for s in longest_first)) if self.special else None
 
     def __missing__(self, word: str):
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        if self.byte_level and word.isascii() and word.isprintable():
+            # Byte-level models write printable ASCII as it is and a space as U+0120.
+            words = self.find(self.normalized(word))
+            ids = [token.id for part in words for token in self.merge(part.replace(" ", "\u0120"))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         self[word] = found = self.value(ids)
         return found
 
+    def normalized(self, text: str) -> str:
+        return self.normalizer.normalize_str(text) if self.normalizer else text
+
     def parts(self, text: str) -> Iterator[tuple[list[str], int | None]]:
         """Pieces of the text in order: (words, None) or ([], id of a special token)."""
         if len(self) > MAX_WORDS:
             self.clear()
-        normalizer = self.tokenizer.normalizer
         for segment in segments(text):
             pieces = [segment]
             if self.cut_special and self.cut_special.search(segment):
@@ -96,8 +123,10 @@ class WordTable(dict):
             for piece in pieces:
                 if piece in self.special:
                     yield [], self.special[piece]
+                elif self.spaces_removed:
+                    yield between_spaces(piece), None
                 else:
-                    yield self.find(normalizer.normalize_str(piece) if normalizer else piece), None
+                    yield self.find(self.normalized(piece)), None
 
 
 _tables: dict[tuple, WordTable] = {}
