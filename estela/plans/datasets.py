@@ -80,20 +80,25 @@ def materialize(
     Snapshots live under ``<store_root>/<dataset>/<principal>`` as versions
     carrying their ``refreshed_at``. A snapshot younger than ``ttl_seconds``
     at ``as_of`` is returned as is; otherwise ``compute()`` runs and its
-    result, stamped ``refreshed_at = as_of``, becomes the new snapshot.
+    result, stamped ``refreshed_at = as_of``, becomes the new snapshot. The
+    time is also stored beside the rows, as an empty snapshot has none.
     Snapshots of other principals are never consulted.
     """
     clock = as_of_literal(spark, as_of)
     root = f"{store_root}/{dataset}/{principal}"
     current = versioned.read_current(spark, root)
     if current is not None:
-        fresh = current.select(
-            ((F.unix_micros(clock) - F.unix_micros(F.max("refreshed_at"))) < F.lit(ttl_seconds * 1_000_000)).alias("ok")
-        ).first()
-        if fresh is not None and fresh["ok"]:
+        times = current.select("refreshed_at")
+        stored = versioned.read_current(spark, f"{root}/refreshes")
+        if stored is not None:
+            times = times.union(stored)
+        age = F.unix_micros(clock) - F.unix_micros(F.max("refreshed_at"))
+        if times.select((age < F.lit(ttl_seconds * 1_000_000)).alias("ok")).first()["ok"]:
             return current
     stamped = compute().withColumn("refreshed_at", clock)
-    return spark.read.parquet(versioned.write_version(stamped, root))
+    path = versioned.write_version(stamped, root)
+    versioned.write_version(spark.range(1).select(clock.alias("refreshed_at")), f"{root}/refreshes")
+    return spark.read.parquet(path)
 
 
 @utc_job

@@ -84,38 +84,38 @@ def ingest_topic(spark: SparkSession, tables: str, spec: TableSpec, layout_root:
 
 
 @utc_job
-def ingest_sales_topic(spark: SparkSession, tables: str) -> DataFrame:
-    return ingest_topic(spark, tables, SALES)
+def ingest_sales_topic(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
+    return ingest_topic(spark, tables, SALES, layout_root)
 
 
 @utc_job
-def ingest_tickets_topic(spark: SparkSession, tables: str) -> DataFrame:
-    return ingest_topic(spark, tables, TICKETS)
+def ingest_tickets_topic(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
+    return ingest_topic(spark, tables, TICKETS, layout_root)
 
 
 @utc_job
-def ingest_budget_topic(spark: SparkSession, tables: str) -> DataFrame:
-    return ingest_topic(spark, tables, BUDGET)
+def ingest_budget_topic(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
+    return ingest_topic(spark, tables, BUDGET, layout_root)
 
 
 @utc_job
-def ingest_customers_topic(spark: SparkSession, tables: str) -> DataFrame:
-    return ingest_topic(spark, tables, CUSTOMERS)
+def ingest_customers_topic(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
+    return ingest_topic(spark, tables, CUSTOMERS, layout_root)
 
 
 @utc_job
-def ingest_products_topic(spark: SparkSession, tables: str) -> DataFrame:
-    return ingest_topic(spark, tables, PRODUCTS)
+def ingest_products_topic(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
+    return ingest_topic(spark, tables, PRODUCTS, layout_root)
 
 
 @utc_job
-def ingest_employees_topic(spark: SparkSession, tables: str) -> DataFrame:
-    return ingest_topic(spark, tables, EMPLOYEES)
+def ingest_employees_topic(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
+    return ingest_topic(spark, tables, EMPLOYEES, layout_root)
 
 
 @utc_job
-def ingest_grants_topic(spark: SparkSession, tables: str) -> DataFrame:
-    return ingest_topic(spark, tables, GRANTS)
+def ingest_grants_topic(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
+    return ingest_topic(spark, tables, GRANTS, layout_root)
 
 
 @utc_job

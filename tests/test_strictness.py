@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estela.operators.ranking import dense_rank_within
-from estela.plans import alerts, cdc
+from estela.plans import alerts, cdc, datasets, streams
 from estela.sources import files, topics
 from estela.specs import BY_NAME
 
@@ -71,3 +71,21 @@ def test_snapshot_keys_stay_in_their_partition(spark, tmp_path):
     known = sent.where("key not like '%new%'")
     assert [r.partition for r in known.select("partition").distinct().collect()] == [2]
     assert known.agg(F.min("offset")).first()[0] > 111 and sent.count() == 13
+
+
+def test_empty_snapshots_are_reused_while_fresh(spark, tmp_path):
+    computed = []
+
+    def compute():
+        computed.append(1)
+        return spark.createDataFrame([], "n int")
+
+    for clock in ("2026-01-01 00:00:00", "2026-01-01 00:09:59", "2026-01-01 00:10:00"):
+        assert datasets.materialize(spark, "none", "someone", compute, str(tmp_path), clock).count() == 0
+    assert len(computed) == 2
+
+
+def test_topic_job_resumes_in_its_folder(spark, sf001, tmp_path):
+    runs = [streams.ingest_products_topic(spark, sf001, str(tmp_path / "replica")).count() for _ in range(2)]
+    assert runs[0] == runs[1] > 0
+    assert len(list((tmp_path / "replica").rglob("commits/[0-9]*"))) == 1
