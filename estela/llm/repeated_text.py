@@ -1,8 +1,8 @@
 """Removal of passages that repeat across documents, by hashing text units.
 
-A text is cut into units, each unit is normalised and hashed, and one global
-grouping finds the earliest place of every digest. Later places are removed;
-offsets always refer to the original text.
+A text is cut into lines and sentences. Short runs of them are normalised and
+hashed, and one global grouping finds the earliest place of every digest. Later
+places are removed; offsets always refer to the original text.
 """
 
 from __future__ import annotations
@@ -20,36 +20,59 @@ from estela.sources.tables import read_table
 _UNIT_END = re.compile(r"[.!?](?=\s)|\n")
 
 
-def text_units(text: str, min_words: int = 8) -> list[tuple[int, int, int, bytes]]:
-    """Units of a text as ``(start, end, words, digest)`` in code points, in order.
+def text_units(text: str) -> list[tuple[int, int, list[str]]]:
+    """Lines, and sentences of lines, as ``(start, end, words)`` in code points, in order.
 
-    A unit is a line, or a sentence of one, with at least ``min_words`` words,
-    together with the shorter ones that follow it. Digests ignore case and
-    white space.
+    Blank lines belong to the unit before them. Words are in lower case.
     """
-    units: list[list] = []
+    units: list[tuple[int, int, list[str]]] = []
     start, ends = 0, [match.end() for match in _UNIT_END.finditer(text)]
     for end in [*ends, len(text)]:
         words = text[start:end].lower().split()
-        if units and len(words) < min_words:
-            units[-1][1] = end
-            units[-1][2] += words
-        elif end > start:
-            units.append([start, end, words])
+        if words:
+            units.append((start, end, words))
+        elif units:
+            units[-1] = (units[-1][0], end, units[-1][2])
         start = end
+    return units
+
+
+def unit_runs(units: list[tuple[int, int, list[str]]], min_words: int = 8) -> list[tuple[int, int, bytes]]:
+    """Shortest runs of at least ``min_words`` words from and up to each unit, as ``(first, stop, digest)``.
+
+    A long unit is a run of its own; a short one is told from chance repeats by
+    its neighbours. Together the runs cover every passage of whole units with
+    ``min_words`` words, whatever stands around it.
+    """
+    runs, first, total = set(), 0, 0
+    for stop, (*_, words) in enumerate(units, 1):
+        total += len(words)
+        while total - len(units[first][2]) >= min_words:
+            total -= len(units[first][2])
+            first += 1
+        if total >= min_words:
+            runs.add((first, stop))
+    stop, total = 0, 0
+    for first, (*_, words) in enumerate(units):
+        while stop < len(units) and total < min_words:
+            total += len(units[stop][2])
+            stop += 1
+        if total >= min_words:
+            runs.add((first, stop))
+        total -= len(words)
     return [
-        (start, end, len(words), hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest())
-        for start, end, words in units
+        (first, stop, hashlib.blake2b(" ".join([w for u in units[first:stop] for w in u[2]]).encode(), digest_size=16).digest())
+        for first, stop in sorted(runs)
     ]
 
 
-def repeated_spans(units: list[tuple[int, int, int, bytes]], repeated: set[int], min_span_words: int) -> list[tuple[int, int]]:
+def repeated_spans(units: list[tuple[int, int, list[str]]], repeated: set[int], min_span_words: int) -> list[tuple[int, int]]:
     """Spans of adjacent repeated units that hold at least ``min_span_words`` words."""
     spans, i = [], 0
     while i < len(units):
         j, words = i, 0
         while j < len(units) and j in repeated:
-            words += units[j][2]
+            words += len(units[j][2])
             j += 1
         if j > i and words >= min_span_words:
             spans.append((units[i][0], units[j - 1][1]))
@@ -75,32 +98,35 @@ def drop_repeated_passages(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            units = [
-                (digest, row.id, row.version, place)
+            runs = [
+                (digest, row.id, row.version, first, stop)
                 for row in batch.itertuples(index=False)
-                for place, (*_, words, digest) in enumerate(text_units(row.text))
-                if words
+                for first, stop, digest in unit_runs(text_units(row.text))
             ]
-            yield pd.DataFrame(units, columns=["digest", "id", "version", "place"])
+            yield pd.DataFrame(runs, columns=["digest", "id", "version", "first", "stop"])
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, spans = [], []
             for row in batch.itertuples(index=False):
-                places = row.places
-                found = repeated_spans(text_units(row.text), set(places), min_span_words) if places is not None else []
+                repeated = {i for first, stop in row.runs for i in range(first, stop)} if row.runs is not None else set()
+                found = repeated_spans(text_units(row.text), repeated, min_span_words) if repeated else []
                 edges = [0, *[edge for span in found for edge in span], len(row.text)]
                 texts.append("".join(row.text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
                 spans.append([{"start": a, "end": b} for a, b in found])
             yield pd.DataFrame({"id": batch["id"], "text": texts, "spans": spans})
 
-    units = rows.mapInPandas(cut, f"digest binary, id {id_type}, version long, place int")
-    place = F.struct("id", "version", "place")
-    firsts = units.groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = units.join(firsts, "digest").where(~place.eqNullSafe(F.col("first")))
-    marked = later.groupBy("id", "version").agg(F.collect_set("place").alias("places"))
+    runs = rows.mapInPandas(cut, f"digest binary, id {id_type}, version long, first int, stop int")
+    place = F.struct("id", "version", "first", "stop")
+    earliest = runs.groupBy("digest").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    later = runs.join(earliest, "digest").where(~place.eqNullSafe(F.col("kept")))
+    # In a text that repeats itself a later run can overlap the kept one, which stays whole.
+    own = F.col("id").eqNullSafe(F.col("kept.id")) & (F.col("version") == F.col("kept.version"))
+    later = later.withColumn("first", F.when(own, F.greatest("first", "kept.stop")).otherwise(F.col("first")))
+    later = later.where("first < stop")
+    marked = later.groupBy("id", "version").agg(F.collect_set(F.array("first", "stop")).alias("runs"))
     same = rows["id"].eqNullSafe(marked["id"]) & (rows["version"] == marked["version"])
-    joined = rows.join(marked, same, "left").select(rows["id"], rows["text"], marked["places"])
+    joined = rows.join(marked, same, "left").select(rows["id"], rows["text"], marked["runs"])
     cleaned = joined.mapInPandas(remove, f"id {id_type}, text string, spans array<struct<start: int, end: int>>")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return cleaned.select(

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from estela.llm.contamination import contaminated
 from estela.llm.quality import fit_rules, learn_quality, score_quality, with_statistics
-from estela.llm.repeated_text import drop_repeated_passages
+from estela.llm.repeated_text import drop_repeated_passages, text_units, unit_runs
 
 # All sentences here are made up for the test.
 ITEM = "red foxes jump over seven lazy dogs while nine quiet owls watch from an old barn roof tonight"
@@ -83,6 +83,38 @@ def test_repeated_passage_goes_from_later_documents(spark):
         assert got[i].n_removed == span.end - span.start
 
 
+def test_passage_of_short_sentences_goes_whatever_surrounds_it(spark):
+    passage = "Rain fell. The boats came in. Nobody spoke.\n\nLamps were lit. Doors stayed shut. Then it cleared. All was well."
+    texts = [
+        f"An opening sentence that only the first text has, as far as known. {passage} He left.",
+        f"Quite another beginning stands here, in the second of these texts. {passage} She stayed.",
+        f"{passage}\nIt ends.",
+        # Each of these sentences stands above, but never next to the others.
+        "He left. Lamps were lit. She stayed. Rain fell. It ends. All was well. Nobody spoke. Doors stayed shut. He left.",
+        "Over and out. " * 20,
+    ]
+    got = [r.text for r in drop_repeated_passages(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got[0] == texts[0] and got[3] == texts[3]
+    assert got[1] == "Quite another beginning stands here, in the second of these texts. She stayed."
+    assert got[2] == "It ends."
+    assert got[4].split() == ("Over and out. " * 3).split()
+
+
+def test_runs_cover_every_passage_of_enough_words():
+    import random
+
+    rng = random.Random(5)
+    for _ in range(200):
+        text = " ".join("w " * rng.randrange(12) + f"w{i}." for i in range(12))
+        units = text_units(text)
+        runs = [(first, stop) for first, stop, _ in unit_runs(units)]
+        assert len(set(runs)) == len(runs)
+        for a in range(len(units)):
+            for b in range(a + 1, len(units) + 1):
+                if sum(len(words) for *_, words in units[a:b]) >= 8:
+                    assert {i for x, y in runs if a <= x and y <= b for i in range(x, y)} == set(range(a, b))
+
+
 def test_identical_rows_and_null_ids_keep_their_text(spark):
     rows = docs(spark, [PASSAGE, PASSAGE, PASSAGE], ids=[4, 4, None])
     got = sorted((r.doc_id is None, len(r.text)) for r in drop_repeated_passages(rows).collect())
