@@ -3,8 +3,9 @@
 A text is cut into short pieces of words. A stretch of ``STRETCH`` pieces is an
 anchor when the smallest hash among its inner pairs of pieces is the first or
 the last one. That depends on the stretch alone, so an edit only changes
-the anchors that touch it, wherever else the text is cut or moved. Everything
-is a column expression; no Python runs on the texts.
+the anchors that touch it, wherever else the text is cut or moved. A fingerprint
+has every anchor with its position, so it also shows where two texts agree.
+Everything is a column expression; no Python runs on the texts.
 """
 
 from __future__ import annotations
@@ -17,20 +18,17 @@ from estela.sources.tables import read_table
 
 STRETCH = 6
 
-# A fingerprint keeps the anchors with the smallest hashes of the whole text,
-# at most this many; likeness is then right to about 1 / sqrt(KEPT_ANCHORS).
-KEPT_ANCHORS = 256
-
 _PIECE = r"[\p{L}\p{M}\p{N}]{1,3}|[^\p{L}\p{M}\p{N}\s]{1,3}"
 
 
 def with_anchors(rows: DataFrame, text_col: str, name: str) -> DataFrame:
-    """``rows`` with a column ``name``: the sorted anchor hashes that make up the fingerprint.
+    """``rows`` with the hashes of all anchors in text order as ``name``, and their positions as ``name_at``.
 
-    A text too short for one stretch has a single anchor, the hash of the text;
-    null counts as empty.
+    A position is the number of pieces before the anchor. A text without an
+    anchor, such as one too short for a stretch, has a single one at 0, the hash
+    of the text; null counts as empty.
     """
-    pieces, pairs = f"{name}_pieces", f"{name}_pairs"
+    pieces, pairs, found = f"{name}_pieces", f"{name}_pairs", f"{name}_found"
     text = F.coalesce(F.col(text_col), F.lit(""))
     hashed = F.transform(F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0)), lambda piece: F.xxhash64(piece))
     rows = rows.withColumn(pieces, hashed)
@@ -45,27 +43,26 @@ def with_anchors(rows: DataFrame, text_col: str, name: str) -> DataFrame:
     def anchor(i: Column) -> Column:
         inner = F.least(*[pair(i, offset) for offset in range(1, last)])
         closed = F.least(pair(i, 0), pair(i, last)) <= inner
-        return F.when(closed, F.xxhash64(*[pair(i, offset) for offset in range(0, last + 1, 2)]))
+        hashed = F.xxhash64(*[pair(i, offset) for offset in range(0, last + 1, 2)])
+        return F.when(closed, F.struct(hashed.alias("hash"), i.alias("at")))
 
     places = F.sequence(F.lit(0), F.size(pieces) - STRETCH)
-    found = F.array_compact(F.transform(places, anchor))
-    kept = F.slice(F.array_sort(F.array_distinct(found)), 1, KEPT_ANCHORS)
-    whole = F.array(F.xxhash64(text))
-    rows = rows.withColumn(name, F.when(F.size(pieces) >= STRETCH, kept))
-    rows = rows.withColumn(name, F.when(F.size(name) > 0, F.col(name)).otherwise(whole))
-    return rows.drop(pieces, pairs)
+    anchors = F.array_compact(F.transform(places, anchor))
+    rows = rows.withColumn(found, F.when(F.size(pieces) >= STRETCH, anchors))
+    some = F.size(found) > 0
+    hashes = F.when(some, F.col(found)["hash"]).otherwise(F.array(F.xxhash64(text)))
+    positions = F.when(some, F.col(found)["at"]).otherwise(F.array(F.lit(0)))
+    return rows.withColumns({name: hashes, f"{name}_at": positions}).drop(pieces, pairs, found)
 
 
 def fingerprint_text(anchors: Column) -> Column:
-    """The fingerprint as text: 16 hex digits for each kept anchor."""
-    return F.array_join(F.transform(anchors, lambda a: F.lpad(F.lower(F.hex(a)), 16, "0")), "")
+    """The fingerprint as text: 16 hex digits for each anchor."""
+    return F.lower(F.array_join(F.transform(anchors, lambda a: F.lpad(F.hex(a), 16, "0")), ""))
 
 
 def likeness(one: Column, other: Column) -> Column:
-    """Estimated share of anchors that two texts have in common, 0 to 1; equal texts give 1."""
-    lowest = F.slice(F.array_sort(F.array_union(one, other)), 1, KEPT_ANCHORS)
-    common = F.array_intersect(F.array_intersect(lowest, one), other)
-    return F.size(common) / F.size(lowest)
+    """Share of distinct anchors that two texts have in common, 0 to 1; equal texts give 1."""
+    return F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
 
 
 def with_next_text(docs: DataFrame, ranges: int) -> tuple[DataFrame, Window]:
@@ -88,10 +85,12 @@ def with_next_text(docs: DataFrame, ranges: int) -> tuple[DataFrame, Window]:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``fingerprint`` of every row; null texts count as empty."""
+    """``id_col``, ``fingerprint`` and the ``positions`` of its anchors for every row; null texts count as empty."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return with_anchors(rows, "text", "anchors").select(
-        F.col("id").alias(id_col), fingerprint_text(F.col("anchors")).alias("fingerprint")
+        F.col("id").alias(id_col),
+        fingerprint_text(F.col("anchors")).alias("fingerprint"),
+        F.col("anchors_at").alias("positions"),
     )
 
 
@@ -100,8 +99,9 @@ def edit_sensitivity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     The replacement comes from the start of the next document by falling id
     (integers; nulls last; equal ids by falling text). Each row has the
-    fingerprints of both versions, their likeness, and the likeness to the next
-    document as a measure of chance agreement. Null texts count as empty.
+    fingerprints of both versions with the positions of their anchors, their
+    likeness, and the likeness to the next document as a measure of chance
+    agreement. Null texts count as empty.
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -117,7 +117,9 @@ def edit_sensitivity(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         length.cast("long").alias("n_chars"),
         F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         fingerprint_text(F.col("anchors")).alias("fingerprint"),
+        F.col("anchors_at").alias("positions"),
         fingerprint_text(F.col("edited_anchors")).alias("edited_fingerprint"),
+        F.col("edited_anchors_at").alias("edited_positions"),
         likeness(F.col("anchors"), F.col("edited_anchors")).alias("near_edited"),
         likeness(F.col("anchors"), F.col("next_anchors")).alias("near_next"),
     )
