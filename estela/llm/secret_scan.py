@@ -24,15 +24,26 @@ WINDOW = 20
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
-# Least window entropy, in bits per character, by the class of the whole token.
-CLASSES = ((r"^[0-9]+$", 3.2), (r"^[0-9A-Fa-f]+$", 3.2), (r"^[0-9a-z_=/-]+$", 3.7), (r"^[0-9A-Z_=/-]+$", 3.7), (r".", 3.8))
+# Least window entropy, in bits per character, by the class of the whole token and
+# its length from each of LENGTHS on. Of truly random tokens, under 1 % stay below.
+LENGTHS = (20, 24, 32, 40)
+CLASSES = (
+    (r"^[0-9]+$", (2.42, 2.57, 2.72, 2.82)),
+    (r"^[0-9A-Fa-f]+$", (2.82, 2.96, 3.14, 3.2)),
+    (r"^[0-9a-z_=/-]+$", (3.34, 3.48, 3.62, 3.7)),
+    (r"^[0-9A-Z_=/-]+$", (3.34, 3.48, 3.62, 3.7)),
+    (r".", (3.58, 3.68, 3.8, 3.8)),
+)
+
+# A small letter alone between capitals: common in random letters, rare in joined words.
+MIXED = r"[A-Z][a-z][A-Z]"
 
-# Tokens that look random but are no secrets: words, UUIDs, dates and numbers, paths of words.
+# Tokens that look random but are no secrets: words and numbers apart from each other, as in
+# paths and dates, UUIDs, and words with a number at the end.
 ALLOWED = (
-    r"^[^0-9]*$",
+    rf"^(?!.*({MIXED}|[0-9][A-Za-z]|[A-Za-z][0-9]))",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[0-9/_+=-]*$",
-    r"^([A-Za-z]*[/_=-]+)*[A-Za-z]*[0-9]{0,4}$",
+    rf"^(?!.*{MIXED})[A-Za-z/_=-]*[0-9]{{0,4}}$",
 )
 
 
@@ -84,8 +95,11 @@ def window_entropy(token: Column) -> Column:
 def is_random(token: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """Whether a token is too random for its character class and not on the allow-list."""
     limit = F.lit(None).cast("double")
+    step = F.lit(0)
+    for length in LENGTHS[1:]:
+        step = step + (F.char_length(token) >= length).cast("int")
     for pattern, bits in reversed(CLASSES):
-        limit = F.when(token.rlike(pattern), F.lit(bits)).otherwise(limit)
+        limit = F.when(token.rlike(pattern), F.get(F.array(*map(F.lit, bits)), step)).otherwise(limit)
     suppressed = F.lit(False)
     for pattern in allowed:
         suppressed = suppressed | token.rlike(pattern)
@@ -106,7 +120,8 @@ def with_secrets(
     columns = [F.col(f"`{column}`") for column in docs.columns if column != name]
     rows = docs.select(F.struct(*columns).alias("row"), text.alias("text"))
     rows = rows.select("*", *[F.regexp_extract_all("text", F.lit(p), F.lit(0)).alias(k) for k, p in patterns.items()])
-    rows = rows.withColumn("entropy", F.when(F.exists("entropy", lambda t: t.rlike("[0-9]")), F.col("entropy")).otherwise(F.array()))
+    possible = F.exists("entropy", lambda t: t.rlike(f"[0-9]|{MIXED}"))
+    rows = rows.withColumn("entropy", F.when(possible, F.col("entropy")).otherwise(F.array()))
     rows = rows.select("row", *[_located(F.col("text"), F.col(k), p).alias(k) for k, p in patterns.items()])
     value = lambda span: F.regexp_extract(span["match"], ASSIGN, 2)
     kept = {
