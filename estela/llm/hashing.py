@@ -38,7 +38,23 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of ``data[start:end]`` for each pair, equal for equal bytes."""
+    """A hash of ``data[start:end]`` for each pair, equal for equal bytes.
+
+    ``starts`` and ``ends`` must ascend. Long data is hashed in parts, so the
+    memory taken besides the result depends on the longest stretch only.
+    """
+    if len(data) > 2 * SLICE_BYTES and len(starts) > 1:
+        firsts = np.searchsorted(starts, np.arange(0, len(data) + SLICE_BYTES, SLICE_BYTES)).tolist()
+        parts = []
+        for first, last in zip(firsts[:-1], firsts[1:], strict=True):
+            if first < last:
+                low = starts[first]
+                parts.append(_stretch_hashes(data[low : ends[last - 1]], starts[first:last] - low, ends[first:last] - low))
+        return np.concatenate(parts)
+    return _stretch_hashes(data, starts, ends)
+
+
+def _stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     powers, inverse = _power_tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
