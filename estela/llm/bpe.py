@@ -9,7 +9,7 @@ occurrence would move several times the size of the texts.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,25 +20,37 @@ from estela.llm.words import read_tokenizer, word_table
 from estela.sources.tables import read_table
 
 
+# Texts that are encoded before their ids are handed over.
+ROWS_AT_ONCE = 500
+
+
 def _packed(ids: list[int]) -> bytes:
     return np.asarray(ids, dtype="<u4").tobytes()
 
 
 def encode(
-    docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", as_array: bool = False
+    docs: DataFrame,
+    tokenizer_file: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    as_array: bool = False,
+    decoded: bool = False,
 ) -> DataFrame:
     """One row per input row: ``id_col``, ``n_tokens`` and ``ids``.
 
     ``ids`` packs the token ids as little-endian unsigned 32-bit integers
     (``unpack_ids`` makes them an array), or is an array of int where
-    ``as_array`` is set, which saves a second Python process per task. They equal the tokenizer's own
-    without added special tokens, truncation or padding. A null text encodes
-    as empty; repeated rows are encoded each; other columns are ignored.
+    ``as_array`` is set. With ``decoded`` a column of that name holds the text
+    that ``decode`` makes of the ids. Both spare a second Python process per
+    task. Ids equal the tokenizer's own without added special tokens,
+    truncation or padding. A null text encodes as empty; repeated rows are
+    encoded each; other columns are ignored.
     """
     source = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = word_table(source.value, "ids", _packed)
+        text_of = _decoder(table.tokenizer) if decoded else None
 
         def ids(text: str) -> bytes:
             found = []
@@ -47,15 +59,36 @@ def encode(
             return b"".join(found)
 
         for batch in batches:
-            packed = [ids(text) for text in batch["text"]]
-            counts = [len(x) // 4 for x in packed]
-            if as_array:
-                packed = [np.frombuffer(x, "<i4") for x in packed]
-            yield pd.DataFrame({"id": batch["id"], "n_tokens": counts, "ids": packed})
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                rows = batch.iloc[start : start + ROWS_AT_ONCE]
+                packed = [ids(text) for text in rows["text"]]
+                result = {"id": rows["id"], "n_tokens": [len(x) // 4 for x in packed], "ids": packed}
+                if as_array:
+                    result["ids"] = [np.frombuffer(x, "<i4") for x in packed]
+                if text_of:
+                    result["decoded"] = [text_of(x) for x in packed]
+                yield pd.DataFrame(result)
 
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInPandas(run, f"id {id_type}, n_tokens long, ids {'array<int>' if as_array else 'binary'}").withColumnRenamed("id", id_col)
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, n_tokens long, ids {'array<int>' if as_array else 'binary'}"
+    return rows.mapInPandas(run, schema + ", decoded string" * decoded).withColumnRenamed("id", id_col)
+
+
+def _decoder(tokenizer) -> Callable[[bytes], str]:
+    """What turns packed ids into the text that the tokenizer's own decoder gives, special tokens kept."""
+    if tokenizer.decoder is not None:
+        return lambda packed: tokenizer.decode(np.frombuffer(packed, "<u4").tolist(), skip_special_tokens=False)
+    pieces = _pieces(tokenizer)
+    return lambda packed: " ".join([pieces[i] for i in np.frombuffer(packed, "<u4").tolist()])
+
+
+def _pieces(tokenizer) -> list[str]:
+    """The piece of every id, in id order."""
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    pieces = [""] * (max(vocabulary.values()) + 1)
+    for piece, i in vocabulary.items():
+        pieces[i] = piece
+    return pieces
 
 
 def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> DataFrame:
@@ -66,31 +99,12 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") -> Dat
     source = encoded.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
 
     @F.pandas_udf("string")
-    def text_of(packed: pd.Series) -> pd.Series:
-        tokenizer = word_table(source.value, "ids", _packed).tokenizer
-        if tokenizer.decoder is not None:
-            return packed.map(
-                lambda x: tokenizer.decode(np.frombuffer(x, "<u4").tolist(), skip_special_tokens=False),
-                na_action="ignore",
-            )
-        pieces = _pieces(tokenizer)
-        return packed.map(lambda x: " ".join([pieces[i] for i in np.frombuffer(x, "<u4").tolist()]), na_action="ignore")
-
-    return encoded.withColumn("decoded", text_of(F.col(ids_col)))
-
-
-_piece_tables: dict[int, list[str]] = {}
+    def texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        text_of = _decoder(word_table(source.value, "ids", _packed).tokenizer)
+        for packed in batches:
+            yield packed.map(text_of, na_action="ignore")
 
-
-def _pieces(tokenizer) -> list[str]:
-    """The piece of every id, in id order."""
-    if id(tokenizer) not in _piece_tables:
-        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-        pieces = [""] * (max(vocabulary.values()) + 1)
-        for piece, i in vocabulary.items():
-            pieces[i] = piece
-        _piece_tables[id(tokenizer)] = pieces
-    return _piece_tables[id(tokenizer)]
+    return encoded.withColumn("decoded", texts(F.col(ids_col)))
 
 
 def unpack_ids(encoded: DataFrame, ids_col: str = "ids") -> DataFrame:
@@ -106,7 +120,7 @@ def unpack_ids(encoded: DataFrame, ids_col: str = "ids") -> DataFrame:
 def document_encodings(spark: SparkSession, tables: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of both sides show any change between runs."""
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    coded = decode(encode(read_table(spark, tables, "documents"), path), path)
+    coded = encode(read_table(spark, tables, "documents"), path, decoded=True)
     return coded.select(
         "doc_id",
         "n_tokens",

@@ -66,30 +66,27 @@ def unit_runs(units: list[tuple[int, int, list[str]]], min_words: int = 8) -> li
     ]
 
 
-def repeated_spans(units: list[tuple[int, int, list[str]]], repeated: set[int], min_span_words: int) -> list[tuple[int, int]]:
-    """Spans of adjacent repeated units that hold at least ``min_span_words`` words."""
-    spans, i = [], 0
-    while i < len(units):
-        j, words = i, 0
-        while j < len(units) and j in repeated:
-            words += len(units[j][2])
-            j += 1
-        if j > i and words >= min_span_words:
-            spans.append((units[i][0], units[j - 1][1]))
-        i = max(j, i + 1)
+def repeated_spans(units: list[tuple[int, int, list[str]]], repeated: set[int]) -> list[tuple[int, int, int]]:
+    """Spans of adjacent repeated units, as ``(start, end, number of words)``."""
+    spans: list[tuple[int, int, int]] = []
+    for i, (start, end, words) in enumerate(units):
+        if i in repeated and i - 1 in repeated:
+            spans[-1] = (spans[-1][0], end, spans[-1][2] + len(words))
+        elif i in repeated:
+            spans.append((start, end, len(words)))
     return spans
 
 
 def drop_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_span_words: int = 20
 ) -> DataFrame:
-    """One row per input row: id, kept ``text``, ``n_removed`` code points, ``n_spans``, ``spans``.
+    """One row per input row: id, kept ``text``, ``n_removed`` code points, ``n_spans``, ``spans``, ``short_spans``.
 
     ``spans`` lists the removed ranges of the original text as
     ``(start, end)``, end exclusive. The occurrence with the smallest id
     stays, within a document the first. Runs of repeated units under
     ``min_span_words`` words, such as a shared heading or licence line, stay
-    too. Null texts count as empty and lose nothing; identical rows count as
+    in the text; ``short_spans`` lists their ranges. Null texts count as empty and lose nothing; identical rows count as
     one document and are all returned; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -107,14 +104,15 @@ def drop_repeated_passages(
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts, spans = [], []
+            texts, spans, short = [], [], []
             for row in batch.itertuples(index=False):
                 repeated = {i for first, stop in row.runs for i in range(first, stop)} if row.runs is not None else set()
-                found = repeated_spans(text_units(row.text), repeated, min_span_words) if repeated else []
-                edges = [0, *[edge for span in found for edge in span], len(row.text)]
+                found = repeated_spans(text_units(row.text), repeated) if repeated else []
+                edges = [0, *[edge for a, b, words in found if words >= min_span_words for edge in (a, b)], len(row.text)]
                 texts.append("".join(row.text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
-                spans.append([{"start": a, "end": b} for a, b in found])
-            yield pd.DataFrame({"id": batch["id"], "text": texts, "spans": spans})
+                spans.append([{"start": a, "end": b} for a, b, words in found if words >= min_span_words])
+                short.append([{"start": a, "end": b} for a, b, words in found if words < min_span_words])
+            yield pd.DataFrame({"id": batch["id"], "text": texts, "spans": spans, "short_spans": short})
 
     runs = rows.mapInPandas(cut, f"digest binary, id {id_type}, version long, first int, stop int")
     place = F.struct("id", "version", "first", "stop")
@@ -127,7 +125,8 @@ def drop_repeated_passages(
     marked = later.groupBy("id", "version").agg(F.collect_set(F.array("first", "stop")).alias("runs"))
     same = rows["id"].eqNullSafe(marked["id"]) & (rows["version"] == marked["version"])
     joined = rows.join(marked, same, "left").select(rows["id"], rows["text"], marked["runs"])
-    cleaned = joined.mapInPandas(remove, f"id {id_type}, text string, spans array<struct<start: int, end: int>>")
+    ranges = "array<struct<start: int, end: int>>"
+    cleaned = joined.mapInPandas(remove, f"id {id_type}, text string, spans {ranges}, short_spans {ranges}")
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return cleaned.select(
         F.col("id").alias(id_col),
@@ -135,6 +134,7 @@ def drop_repeated_passages(
         removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         "spans",
+        "short_spans",
     )
 
 

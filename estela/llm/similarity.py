@@ -39,6 +39,9 @@ COMPARISON_COST = 20
 # Beyond a few required shingles, the longer prefixes of a dense group cost more than they spare.
 MOST_SHARED = 4
 
+# Shingles that a task works on at once.
+PIECE_SHINGLES = 500_000
+
 SPACES = b" \t\n\x0b\x0c\r"
 
 
@@ -55,6 +58,19 @@ def shingle_sets(texts: Sequence[str], words: int) -> Iterator[tuple[int, np.nda
                 yield first + i, np.unique(run_hashes(numbers[start:end], min(words, end - start)))
 
 
+def in_pieces(sets: Iterator[tuple[int, np.ndarray]]) -> Iterator[list[tuple[int, np.ndarray]]]:
+    """Neighbouring sets together, about ``PIECE_SHINGLES`` shingles at a time."""
+    piece, size = [], 0
+    for number, shingles in sets:
+        piece.append((number, shingles))
+        size += len(shingles)
+        if size >= PIECE_SHINGLES:
+            yield piece
+            piece, size = [], 0
+    if piece:
+        yield piece
+
+
 def set_number(shingles: np.ndarray) -> int:
     """One 64-bit number for a set; the same for equal sets."""
     return int(mixed(shingles * np.uint64(0xD6E8FEB86659FD93)).sum(dtype=np.uint64).astype(np.int64))
@@ -88,9 +104,10 @@ def _frequencies(rows: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
-            found = [s >> np.uint64(64 - COUNTER_BITS) for _, s in shingle_sets(batch["text"].tolist(), words)]
-            if found:
-                counts += np.bincount(np.concatenate(found).astype(np.int64), minlength=len(counts)).astype(np.uint32)
+            for sets in in_pieces(shingle_sets(batch["text"].tolist(), words)):
+                slots = np.concatenate([shingles for _, shingles in sets]) >> np.uint64(64 - COUNTER_BITS)
+                found, times = np.unique(slots, return_counts=True)
+                counts[found] += times.astype(np.uint32)
         if counts.any():
             parts = counts.reshape(-1, COUNTERS_PER_ROW)
             yield pd.DataFrame({"part": range(len(parts)), "counts": [zlib.compress(p.tobytes(), 1) for p in parts]})
@@ -176,25 +193,26 @@ def similar_groups(
 
     def publish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            tokens, heads = [np.zeros(0, np.uint64)], []
-            for _, shingles in shingle_sets(batch["text"].tolist(), words):
-                frequency = frequencies.value[(shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
-                prefix, share = published(shingles, frequency, percent)
-                tokens.append(prefix)
-                heads.append((set_number(shingles), len(shingles), share, len(prefix)))
-            head = np.array(heads, np.int64).reshape(-1, 4)
-            lengths = head[:, 3]
-            place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            number, size, share = (np.repeat(head[:, i], lengths) for i in range(3))
-            yield pd.DataFrame(
-                {
-                    "token": np.concatenate(tokens).view(np.int64),
-                    "set": number,
-                    "size": size.astype(np.int32),
-                    "place": place.astype(np.int32),
-                    "share": share.astype(np.int32),
-                }
-            )
+            for sets in in_pieces(shingle_sets(batch["text"].tolist(), words)):
+                tokens, heads = [], []
+                for _, shingles in sets:
+                    frequency = frequencies.value[(shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
+                    prefix, share = published(shingles, frequency, percent)
+                    tokens.append(prefix)
+                    heads.append((set_number(shingles), len(shingles), share, len(prefix)))
+                head = np.array(heads, np.int64)
+                lengths = head[:, 3]
+                place = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                number, size, share = (np.repeat(head[:, i], lengths) for i in range(3))
+                yield pd.DataFrame(
+                    {
+                        "token": np.concatenate(tokens).view(np.int64),
+                        "set": number,
+                        "size": size.astype(np.int32),
+                        "place": place.astype(np.int32),
+                        "share": share.astype(np.int32),
+                    }
+                )
 
     all_postings = rows.mapInPandas(publish, "token long, set long, size int, place int, share int")
     shared = all_postings.groupBy("token").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high")
@@ -206,8 +224,8 @@ def similar_groups(
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(set_number(s), s.tobytes()) for _, s in shingle_sets(batch["text"].tolist(), words)]
-            yield pd.DataFrame(found, columns=["set", "shingles"])
+            for sets in in_pieces(shingle_sets(batch["text"].tolist(), words)):
+                yield pd.DataFrame([(set_number(s), s.tobytes()) for _, s in sets], columns=["set", "shingles"])
 
     wanted = members.groupBy("set").agg(F.min("id").alias("id")).join(postings.select("set").distinct(), "set")
     ids = wanted.select(F.col("id").alias("wanted"))

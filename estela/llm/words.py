@@ -6,8 +6,8 @@ surroundings. :class:`WordTable` therefore runs the merges once per distinct
 word and looks all repetitions up. Where words never touch white space, the
 table holds what stands between white space, punctuation included, so that
 normalising and cutting into words happen once per distinct entry too. A table
-lives as long as its Python worker and is dropped when it reaches
-``MAX_WORDS``, so its memory is bounded.
+lives as long as its Python worker and is emptied when its entries take about
+``MAX_TABLE_BYTES``, so its memory is bounded.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ from collections.abc import Callable, Iterator
 
 import regex
 
-MAX_WORDS = 400_000
+MAX_TABLE_BYTES = 48_000_000
+# What an entry takes besides the characters of its word.
+ENTRY_BYTES = 220
 SEGMENT_CHARS = 1 << 18
 
 # The word pattern that byte-level tokenizers apply when their file names none.
@@ -89,7 +91,7 @@ class WordTable(dict):
         self.tokenizer.no_padding()
         # Kept, as every access to these properties makes a new wrapper.
         self.normalizer, self.merge = self.tokenizer.normalizer, self.tokenizer.model.tokenize
-        self.value = value
+        self.value, self.held = value, 0
         self.find = regex.compile(_portable(word_pattern(config))).findall
         # Whether words leave white space out, tried on letters, digits and signs next to it.
         self.spaces_removed = not any(_SPACES.search(word) for word in self.find(" a a 1 1 . . a 1 . a  '\n\t\u3000a\xa0"))
@@ -107,6 +109,7 @@ class WordTable(dict):
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         self[word] = found = self.value(ids)
+        self.held += ENTRY_BYTES + 4 * len(word)
         return found
 
     def normalized(self, text: str) -> str:
@@ -114,9 +117,10 @@ class WordTable(dict):
 
     def parts(self, text: str) -> Iterator[tuple[list[str], int | None]]:
         """Pieces of the text in order: (words, None) or ([], id of a special token)."""
-        if len(self) > MAX_WORDS:
-            self.clear()
         for segment in segments(text):
+            if self.held > MAX_TABLE_BYTES:
+                self.clear()
+                self.held = 0
             pieces = [segment]
             if self.cut_special and self.cut_special.search(segment):
                 pieces = [p for p in self.cut_special.split(segment) if p]

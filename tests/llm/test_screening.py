@@ -140,3 +140,10 @@ def test_quality_without_both_classes_is_constant(spark):
     rows = with_statistics(docs(spark, ["a b", "c d"])).withColumn("label", F.lit(1))
     assert fit_rules(rows).intercept > 0 and not fit_rules(rows).weights
     assert fit_rules(rows.limit(0)).intercept == 0
+
+
+def test_short_repeats_stay_and_are_listed(spark):
+    notice = "All rights to this text are reserved by nobody."
+    texts = [f"The first text says this.\n{notice}", f"{notice}\nThe second one ends with another line.", "Nothing here is found elsewhere at all."]
+    got = [(r.text, r.n_removed, [tuple(s) for s in r.short_spans]) for r in drop_repeated_passages(docs(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [(texts[0], 0, []), (texts[1], 0, [(0, len(notice) + 1)]), (texts[2], 0, [])]
