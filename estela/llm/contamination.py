@@ -16,12 +16,14 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estela.llm.hashing import hashed_words, run_hashes
+from estela.llm.hashing import hashed_words, mixed, run_hashes
 from estela.sources.tables import read_table
 
 # Benchmark text that one pass over the documents handles; larger benchmarks
 # take several passes, so what is broadcast never exceeds this.
-BLOCK_CHARS = 32_000_000
+BLOCK_CHARS = 16_000_000
+
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_numbers(texts: Sequence[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -30,84 +32,117 @@ def word_numbers(texts: Sequence[str]) -> Iterator[tuple[int, np.ndarray, np.nda
     return hashed_words(encoded, string.whitespace.encode(), string.punctuation.encode())
 
 
-def tile(item: list[int], doc: list[int], seeds: list[tuple[int, int]], min_match: int) -> list[tuple[int, int, int]]:
+def _doubling_hashes(words: np.ndarray, longest: int) -> list[np.ndarray]:
+    """Hashes of all runs of 1, 2, 4, ... words, up to ``longest``."""
+    levels = [mixed(words)]
+    while 2 << (len(levels) - 1) <= min(longest, len(words)):
+        half, width = levels[-1], 1 << (len(levels) - 1)
+        levels.append(mixed(half[:-width] * _FACTOR + half[width:]))
+    return levels
+
+
+class _Runs:
+    """All runs of words of one side of a comparison, at any length, without those that touch a mark."""
+
+    def __init__(self, words: np.ndarray, places: np.ndarray, longest: int):
+        self.levels, self.places = _doubling_hashes(words, longest), places
+        self.marked = np.zeros(len(words), np.int64)
+
+    def hashes(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """``(starts, hashes)`` of the usable runs of ``length`` words; two overlapping hashes cover a run."""
+        level = length.bit_length() - 1
+        number = len(self.marked) - length + 1
+        marks = np.concatenate([[0], np.cumsum(self.marked)])
+        joined = self.places[length - 1 :] - self.places[:number] == length - 1
+        starts = np.flatnonzero(joined & (marks[length:] == marks[:number]))
+        cover = self.levels[level]
+        return starts, mixed(cover[starts] * _FACTOR + cover[starts + length - (1 << level)])
+
+
+def tile(item: np.ndarray, doc: np.ndarray, places: np.ndarray, min_match: int) -> list[tuple[int, int, int]]:
     """Tiles ``(item start, document start, length)``, longest first, each at least ``min_match`` long.
 
-    ``seeds`` are the pairs of positions from which a common run may start;
-    no word of either side lies in two tiles.
+    ``places`` are the document's positions, ascending, from which ``min_match``
+    words stand in the item too. The greatest length at which both sides share
+    an unmarked run is found by halving, since every part of a shared run is
+    shared. No word of either side lies in two tiles.
     """
-    used_item, used_doc, tiles = set(), set(), []
-    seeds = sorted(seeds)
-    while seeds:
-        best, still_open, ends = (0, 0, 0), [], {}
-        for i, j in seeds:
-            if ends.get(i - j, -1) > i:  # inside a run already measured from its start
-                still_open.append((i, j))
-                continue
-            n = 0
-            while (
-                i + n < len(item)
-                and j + n < len(doc)
-                and item[i + n] == doc[j + n]
-                and i + n not in used_item
-                and j + n not in used_doc
-            ):
-                n += 1
-            if n >= min_match:
-                ends[i - j] = i + n
-                still_open.append((i, j))
-                best = max(best, (n, -i, -j))
-        if not best[0]:
-            break
-        n, i, j = best[0], -best[1], -best[2]
-        tiles.append((i, j, n))
-        used_item.update(range(i, i + n))
-        used_doc.update(range(j, j + n))
-        seeds = still_open
-    return tiles
+    inside = np.unique((places[:, None] + np.arange(min_match)).ravel())
+    one = _Runs(item, np.arange(len(item)), len(item))
+    other = _Runs(doc[inside], inside, len(item))
+    tiles, longest = [], min(len(item), len(inside))
+    while True:
+        least, best = min_match - 1, None
+        while least < longest:
+            length = (least + longest + 1) // 2
+            (starts, hashes), (doc_starts, doc_hashes) = one.hashes(length), other.hashes(length)
+            shared = np.flatnonzero(np.isin(hashes, doc_hashes))
+            if len(shared):
+                least, best = length, (starts[shared[0]], doc_starts[np.argmax(doc_hashes == hashes[shared[0]])])
+            else:
+                longest = length - 1
+        if best is None:
+            return tiles
+        i, j = best
+        tiles.append((int(i), int(inside[j]), longest))
+        one.marked[i : i + longest] = other.marked[j : j + longest] = 1
 
 
 class BenchmarkIndex:
     """Seeds and words of one block of a benchmark.
 
-    A seed is a run of ``min_match`` words; ``seeds`` holds their running
-    hashes in order and ``places`` the ``(item, position)`` of each.
+    A seed is a run of ``min_match`` words, or a whole item that is shorter.
+    ``seeds`` holds, for each length of seeds, their running hashes in order
+    and the number of the item that each belongs to.
     """
 
     def __init__(self, items: list[tuple[object, str]], min_match: int):
-        self.min_match, self.items = min_match, []
-        hashes, places = [np.zeros(0, np.uint64)], []
+        self.min_match, self.ids, self.words = min_match, [item for item, _ in items], []
+        found: dict[int, tuple[list, list]] = {}
         for _, bounds, numbers in word_numbers([text for _, text in items]):
             for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-                found = run_hashes(numbers[start:end], min_match)
-                hashes.append(found)
-                places += [(len(self.items), i) for i in range(len(found))]
-                self.items.append((items[len(self.items)][0], numbers[start:end].tolist()))
-        order = np.argsort(np.concatenate(hashes), kind="stable")
-        self.seeds = np.concatenate(hashes)[order]
-        self.places = [places[i] for i in order]
-
-    def matches(self, texts: Sequence[str]) -> Iterator[tuple[int, object, float, int]]:
-        """``(text, item id, covered share, tiles)`` wherever a text shares a seed with an item."""
-        if not len(self.seeds):
+                if end > start:
+                    length = min(min_match, int(end - start))
+                    hashes, owners = found.setdefault(length, ([], []))
+                    hashes.append(np.unique(run_hashes(numbers[start:end], length)))
+                    owners.append(np.full(len(hashes[-1]), len(self.words), np.int32))
+                self.words.append(numbers[start:end].copy())
+        self.seeds = {}
+        for length, (hashes, owners) in found.items():
+            hashes, owners = np.concatenate(hashes), np.concatenate(owners)
+            order = np.argsort(hashes, kind="stable")
+            self.seeds[length] = hashes[order], owners[order]
+
+    def _shared(self, length: int, bounds: np.ndarray, numbers: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """``(text, item, places)`` for all texts and items that share seeds of one length."""
+        seeds, items = self.seeds[length]
+        hashes = run_hashes(numbers, length)
+        low = np.searchsorted(seeds, hashes)
+        hits = np.flatnonzero(seeds[np.minimum(low, len(seeds) - 1)] == hashes)
+        owners = np.searchsorted(bounds, hits, "right") - 1
+        whole = hits + length <= bounds[owners + 1]
+        hits, owners = hits[whole], owners[whole]
+        times = np.searchsorted(seeds, hashes[hits], "right") - low[hits]
+        first = np.repeat(low[hits] - np.cumsum(times) + times, times)
+        item = items[first + np.arange(times.sum())].astype(np.int64)
+        owner, place = np.repeat(owners, times), np.repeat(hits - bounds[owners], times)
+        order = np.lexsort((place, item, owner))
+        owner, item, place = owner[order], item[order], place[order]
+        edges = np.flatnonzero(np.diff(owner, prepend=-1, append=-1) | np.diff(item, prepend=-1, append=-1))
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
+            yield int(owner[a]), int(item[a]), place[a:b]
+
+    def matches(self, texts: Sequence[str]) -> Iterator[tuple[int, object, float, int, int]]:
+        """``(text, item id, covered share, tiles, words in tiles)`` wherever a text shares a seed with an item."""
+        if not self.seeds:
             return
         for first, bounds, numbers in word_numbers(texts):
-            hashes = run_hashes(numbers, self.min_match)
-            nearest = np.minimum(np.searchsorted(self.seeds, hashes), len(self.seeds) - 1)
-            hits = np.flatnonzero(self.seeds[nearest] == hashes)
-            owners = np.searchsorted(bounds, hits, "right") - 1
-            inside = hits + self.min_match <= bounds[owners + 1]
-            shared: dict[tuple[int, int], list[tuple[int, int]]] = {}
-            for hit, owner in zip(hits[inside].tolist(), owners[inside].tolist(), strict=True):
-                seed = int(nearest[hit])
-                while seed < len(self.seeds) and self.seeds[seed] == hashes[hit]:
-                    item, place = self.places[seed]
-                    shared.setdefault((owner, item), []).append((place, hit - int(bounds[owner])))
-                    seed += 1
-            for (owner, item), seeds in shared.items():
-                item_id, words = self.items[item]
-                tiles = tile(words, numbers[bounds[owner] : bounds[owner + 1]].tolist(), seeds, self.min_match)
-                yield first + owner, item_id, sum(n for *_, n in tiles) / len(words), len(tiles)
+            for length in self.seeds:
+                for owner, item, places in self._shared(length, bounds, numbers):
+                    words = self.words[item]
+                    tiles = tile(words, numbers[bounds[owner] : bounds[owner + 1]], places, length)
+                    covered = sum(n for *_, n in tiles)
+                    yield first + owner, self.ids[item], covered / len(words), len(tiles), covered
 
 
 def contaminated(
@@ -120,13 +155,14 @@ def contaminated(
     min_match: int = 5,
     min_coverage: float = 0.6,
 ) -> DataFrame:
-    """Pairs ``(id_col, item_col, coverage, n_tiles)`` of documents and the items they contain.
+    """Pairs ``(id_col, item_col, coverage, n_tiles, n_words)`` of documents and the items they contain.
 
     A pair is reported when tiles of at least ``min_match`` words cover
-    ``min_coverage`` of the item's words. Case and punctuation do not matter.
-    Null and empty texts contain nothing, items under ``min_match`` words are
-    never reported, a repeated document row is reported for each copy and
-    a repeated item once. Other columns are ignored.
+    ``min_coverage`` of the item's words; ``n_words`` is the number covered. An
+    item under ``min_match`` words is reported where it stands whole, which for
+    a word or two may well be chance. Case and punctuation do not matter. Null
+    and empty texts contain nothing, a repeated document row is reported for
+    each copy and a repeated item once. Other columns are ignored.
     """
     items = (
         benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
@@ -146,12 +182,12 @@ def contaminated(
             index = BenchmarkIndex(texts.value, min_match)
             for batch in batches:
                 hits = [hit for hit in index.matches(batch["text"].tolist()) if hit[2] >= min_coverage]
-                found = pd.DataFrame(hits, columns=["row", "item", "coverage", "n_tiles"])
+                found = pd.DataFrame(hits, columns=["row", "item", "coverage", "n_tiles", "n_words"])
                 yield found.assign(id=batch["id"].to_numpy()[found["row"].to_numpy(dtype=int)])[
-                    ["id", "item", "coverage", "n_tiles"]
+                    ["id", "item", "coverage", "n_tiles", "n_words"]
                 ]
 
-        pairs = rows.mapInPandas(match, f"{schema}, coverage double, n_tiles int")
+        pairs = rows.mapInPandas(match, f"{schema}, coverage double, n_tiles int, n_words int")
         found = pairs if found is None else found.unionByName(pairs)
     return found.withColumnsRenamed({"id": id_col, "item": item_col})
 

@@ -1,3 +1,6 @@
+import time
+
+import numpy as np
 from pyspark.sql import functions as F
 
 from estela.llm.contamination import contaminated
@@ -25,7 +28,7 @@ def test_contamination_survives_reordering(spark):
         [(7, ITEM, 1), (7, ITEM, 2), (8, None, 1), (9, "", 1), (10, "nothing shared", 1)], "item_id int, text string, doc_id int"
     )
     found = {(r.doc_id, r.item_id): (r.coverage, r.n_tiles) for r in contaminated(docs(spark, texts), bench).collect()}
-    assert found == {(0, 7): (1.0, 1), (1, 7): (1.0, 2), (6, 7): (1.0, 2)}
+    assert found == {(0, 7): (1.0, 1), (1, 7): (1.0, 2), (3, 10): (1.0, 1), (6, 7): (1.0, 2)}
     assert contaminated(docs(spark, []), bench).count() == 0
     assert contaminated(docs(spark, texts), bench.limit(0)).count() == 0
 
@@ -55,8 +58,10 @@ def test_tiles_match_a_plain_search():
     rng = random.Random(3)
     for _ in range(150):
         a, b = [rng.randrange(3) for _ in range(12)], [rng.randrange(3) for _ in range(20)]
-        seeds = [(i, j) for i in range(11) for j in range(19) if a[i : i + 2] == b[j : j + 2]]
-        assert sum(n for *_, n in tile(a, b, seeds, 2)) == plain(a, b, 2)
+        places = np.array([j for j in range(19) if any(a[i : i + 2] == b[j : j + 2] for i in range(11))], int)
+        tiles = tile(np.array(a, np.uint64), np.array(b, np.uint64), places, 2)
+        assert sum(n for *_, n in tiles) == plain(a, b, 2)
+        assert all(a[i : i + n] == b[j : j + n] for i, j, n in tiles)
 
 
 def test_repeated_passage_goes_from_later_documents(spark):
@@ -147,3 +152,13 @@ def test_short_repeats_stay_and_are_listed(spark):
     texts = [f"The first text says this.\n{notice}", f"{notice}\nThe second one ends with another line.", "Nothing here is found elsewhere at all."]
     got = [(r.text, r.n_removed, [tuple(s) for s in r.short_spans]) for r in drop_repeated_passages(docs(spark, texts)).orderBy("doc_id").collect()]
     assert got == [(texts[0], 0, []), (texts[1], 0, [(0, len(notice) + 1)]), (texts[2], 0, [])]
+
+
+def test_repetitive_texts_are_tiled_quickly():
+    from estela.llm.contamination import BenchmarkIndex
+
+    index = BenchmarkIndex([(1, "echo " * 200), (2, "echo " * 199 + "end")], 5)
+    began = time.monotonic()
+    found = {item: (share, tiles) for _, item, share, tiles, _ in index.matches(["echo " * 100_000])}
+    assert found == {1: (1.0, 1), 2: (0.995, 1)}
+    assert time.monotonic() - began < 20
