@@ -18,6 +18,9 @@ from estela.session import new_run_folder
 from estela.sources.tables import read_table
 
 LEAST_QUALITY = 0.3
+LEAST_LEAKED_WORDS = 5
+
+ROW_KEY = "__row_key"
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -31,22 +34,34 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     return rows.where(model.score() >= LEAST_QUALITY).select("_row.*")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row's id and text, so that null and repeated ids are told apart."""
+    return docs.withColumn(ROW_KEY, F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the smallest id of every group of near-duplicates, once.
+    """Keep the document with the smallest id of every group of near-duplicates, once.
 
-    An id that comes with several texts stays if any of them is the group's smallest.
+    Rows are judged one by one: an id that comes with several texts may keep
+    some of them. A null id counts as smaller than all others, and documents
+    without words are only merged when both id and text are equal.
     """
-    groups = similarity.similar_groups(docs)
-    smallest = F.bool_or(F.col("doc_id") == F.col("component_id"))
-    dropped = groups.groupBy("doc_id").agg(smallest.alias("stays")).where("not stays").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    return kept.dropDuplicates(["doc_id", "text"])
+    keyed = with_row_key(docs)
+    groups = similarity.similar_groups(keyed, id_col=ROW_KEY).join(keyed.select(ROW_KEY, "doc_id").distinct(), ROW_KEY)
+    first = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", ROW_KEY)).alias("first"))
+    kept = keyed.join(first.select(F.col(f"first.{ROW_KEY}")), ROW_KEY, "left_semi")
+    return kept.dropDuplicates([ROW_KEY]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop documents that contain benchmark items."""
-    leaks = contamination.contaminated(docs, read_table(spark, tables, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop the rows whose text contains a benchmark item.
+
+    Items that share under ``LEAST_LEAKED_WORDS`` words with a text are too short to prove anything.
+    """
+    keyed = with_row_key(docs)
+    found = contamination.contaminated(keyed, read_table(spark, tables, "benchmark"), id_col=ROW_KEY)
+    leaks = found.where(F.col("n_words") >= LEAST_LEAKED_WORDS).select(ROW_KEY).distinct()
+    return keyed.join(leaks, ROW_KEY, "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
