@@ -15,7 +15,21 @@ import importlib
 
 from estela.session import build_session
 
-PLAN_MODULES = ("alerts", "cdc", "datasets", "generate", "maintenance", "payroll", "replica", "reports", "security", "streams")
+PLAN_MODULES = (
+    "alerts",
+    "cdc",
+    "datasets",
+    "generate",
+    "invoices",
+    "maintenance",
+    "metrics",
+    "payroll",
+    "replica",
+    "reports",
+    "security",
+    "streams",
+    "tickets",
+)
 
 
 def resolve_job(name: str):

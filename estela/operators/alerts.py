@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from estela.functions.scalar import hour_boundaries_between
+from estela.session import new_run_folder
+from estela.sources.tables import stage
 
 OPERATORS: dict[str, Callable[[Column, Column], Column]] = {
     "<": lambda a, b: a < b,
@@ -126,48 +128,83 @@ def firing(evaluations: DataFrame, rules: list[AlertRule] = RULES) -> Column:
     return (F.col("state") == "ok") & F.col("value").isNotNull() & cond
 
 
-def grace_notifications(evaluations: DataFrame, grace_seconds: int = 14_400) -> DataFrame:
-    """Sent notifications: a firing is sent when at least ``grace_seconds`` passed
-    since the last *sent* one of the same alert, the first always being sent.
-
-    Whether a firing is sent depends on the previous sent one, not the
-    previous firing, so it is a fold. A firing at least the grace period
-    after the previous firing is always sent, so firings are first cut into
-    segments at such gaps (a streaming window over each alert's firings in
-    time order; nothing is held in memory). Only within a segment, where
-    firings come closer than the period, are (time, id) pairs collected and
-    folded with the higher-order ``aggregate`` function, all JVM-side.
+def next_allowed(firings: DataFrame, grace_seconds: int) -> DataFrame:
+    """``(alert_name, evaluation_id, next)``: the first firing that is at least the grace period later.
+
+    Time is cut into slots of one grace period, so the next firing lies in the
+    following slot or is the first one of a later slot. Only the firings of a
+    slot are sorted together; of all other slots a single row is looked at.
     """
-    ev = evaluations.dropDuplicates(["evaluation_id"])
-    fired = ev.where(firing(ev)).select(
-        "alert_name", "evaluation_id", "evaluated_at", "value", F.unix_micros("evaluated_at").alias("__t")
+    grace = F.lit(grace_seconds * 1_000_000)
+    micros = F.unix_micros("evaluated_at")
+    slot = F.floor(micros / grace)
+    point = F.struct(micros.alias("t"), F.col("evaluation_id").alias("id"))
+    found = firings.select("alert_name", slot.alias("slot"), micros.alias("t"), "evaluation_id", point.alias("firing"))
+    asked = firings.select(
+        "alert_name", (slot + 1).alias("slot"), (micros + grace).alias("t"), "evaluation_id", F.lit(None).cast(found.schema["firing"].dataType).alias("firing")
     )
-    gap = F.lit(grace_seconds * 1_000_000)
-    by_time = Window.partitionBy("alert_name").orderBy("__t", "evaluation_id")
-    starts = (F.col("__t") - F.lag("__t").over(by_time) >= gap) | F.lag("__t").over(by_time).isNull()
-    segmented = fired.withColumn("__seg", F.sum(starts.cast("int")).over(by_time))
-    per_segment = segmented.groupBy("alert_name", "__seg").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("__t").alias("t"), F.col("evaluation_id").alias("e")))).alias(
-            "__firings"
-        )
+    both = found.union(asked)
+    # Backwards in time, a question comes after the firings of its own moment.
+    backwards = Window.partitionBy("alert_name", "slot").orderBy(F.desc("t"), F.col("firing").isNull(), F.desc("evaluation_id"))
+    within = both.withColumn("near", F.last("firing", ignorenulls=True).over(backwards)).where("firing is null")
+    slots = both.groupBy("alert_name", "slot").agg(F.min("firing").alias("first"))
+    later = Window.partitionBy("alert_name").orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
+    slots = slots.select("alert_name", "slot", F.last("first", ignorenulls=True).over(later).alias("far"))
+    return within.join(slots, ["alert_name", "slot"]).select(
+        "alert_name", "evaluation_id", F.coalesce("near", "far")["id"].alias("next")
     )
-    start = F.struct(F.lit(None).cast("long").alias("last"), F.array().cast("array<string>").alias("sent"))
 
-    def step(acc: Column, x: Column) -> Column:
-        send = acc["last"].isNull() | (x["t"] - acc["last"] >= gap)
-        return F.struct(
-            F.when(send, x["t"]).otherwise(acc["last"]).alias("last"),
-            F.when(send, F.concat(acc["sent"], F.array(x["e"]))).otherwise(acc["sent"]).alias("sent"),
-        )
 
-    sent_ids = per_segment.select(
-        "alert_name", F.explode(F.aggregate("__firings", start, step)["sent"]).alias("evaluation_id")
-    )
-    return fired.join(sent_ids, ["alert_name", "evaluation_id"], "left_semi").select(
-        "alert_name", "evaluation_id", "evaluated_at", "value"
+def sent_firings(firings: DataFrame, grace_seconds: int, folder: str) -> DataFrame:
+    """``evaluation_id`` of the firings that send a notification.
+
+    An alert's first firing is sent, and each later one that is at least
+    ``grace_seconds`` after the last *sent* one, ties going to the smaller id.
+    Firings may carry ``notified``, a decision taken before: true stays sent,
+    false stays silent, null is decided now.
+
+    Which firing is sent depends on all before it, yet nothing is folded in
+    order: every firing points to the next one it would allow, and the sent
+    ones are those reached from the first. Each turn marks what is reached and
+    doubles the length of all pointers, so a chain of n notifications takes
+    about log2(n) turns, each written below ``folder``.
+    """
+    if "notified" not in firings.columns:
+        firings = firings.withColumn("notified", F.lit(None).cast("boolean"))
+    firings = firings.where(F.col("evaluated_at").isNotNull() & F.coalesce("notified", F.lit(True)))
+    if grace_seconds <= 0:
+        return firings.select("evaluation_id")
+    first = firings.groupBy("alert_name").agg(F.min_by("evaluation_id", F.struct("evaluated_at", "evaluation_id")).alias("first"))
+    decided = firings.join(first, "alert_name").select(
+        "alert_name", "evaluation_id", ((F.col("evaluation_id") == F.col("first")) | F.coalesce("notified", F.lit(False))).alias("sent")
     )
+    state = stage(decided.join(next_allowed(firings, grace_seconds), ["alert_name", "evaluation_id"]).drop("alert_name"), f"{folder}/turn-0")
+    turn = 0
+    while not state.where("sent and next is not null").isEmpty():
+        turn += 1
+        reached = state.where("sent and next is not null").select(F.col("next").alias("evaluation_id"), F.lit(True).alias("reached")).distinct()
+        pointers = state.select(F.col("evaluation_id").alias("next"), F.col("next").alias("after"))
+        moved = state.join(reached, "evaluation_id", "left").join(pointers, "next", "left")
+        state = stage(
+            moved.select("evaluation_id", (F.col("sent") | F.coalesce("reached", F.lit(False))).alias("sent"), F.col("after").alias("next")),
+            f"{folder}/turn-{turn}",
+        )
+    return state.where("sent").select("evaluation_id")
+
+
+def grace_notifications(evaluations: DataFrame, grace_seconds: int = 14_400) -> DataFrame:
+    """Notifications sent for a log of evaluations, by the rules of :func:`sent_firings`."""
+    ev = evaluations.dropDuplicates(["evaluation_id"])
+    fired = ev.where(firing(ev)).select("alert_name", "evaluation_id", "evaluated_at", "value")
+    sent = sent_firings(fired, grace_seconds, new_run_folder(evaluations.sparkSession, "grace_notifications"))
+    return fired.join(sent, "evaluation_id", "left_semi").select("alert_name", "evaluation_id", "evaluated_at", "value")
+
+
+def is_recent(as_of: Column, retention_seconds: int) -> Column:
+    """Whether a row was evaluated at or after ``as_of`` minus the retention period."""
+    return F.col("evaluated_at") >= as_of - F.make_dt_interval(secs=F.lit(retention_seconds))
 
 
 def retain_recent(log: DataFrame, as_of: Column, retention_seconds: int = 7_776_000) -> DataFrame:
-    """Rows evaluated at or after ``as_of`` minus the retention period."""
-    return log.where(F.col("evaluated_at") >= as_of - F.make_dt_interval(secs=F.lit(retention_seconds)))
+    """The recent rows of a log."""
+    return log.where(is_recent(as_of, retention_seconds))

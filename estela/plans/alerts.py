@@ -12,7 +12,7 @@ from estela.plans.replica import CURRENT_BUDGET_SQL, CURRENT_EMPLOYEES_SQL, CURR
 from estela.plans.reports import QUALITY_SCORECARD_SQL, scorecard_all
 from estela.session import as_of_literal, new_run_folder, utc_job
 from estela.sources import versioned
-from estela.sources.tables import read_log, read_table
+from estela.sources.tables import read_log, read_table, stage
 from estela.specs import BUDGET, EMPLOYEES, SALES, TICKETS
 
 
@@ -131,6 +131,59 @@ def alert_log_retention(spark: SparkSession, tables: str, as_of: str | None = No
     return prune_evaluation_log(log, root, as_of)
 
 
+LOG_COLUMNS = ["evaluation_id", "alert_name", "scheduled_for", "evaluated_at", "value", "state"]
+
+
+def due_evaluations(spark: SparkSession, tables: str, as_of: str | None = None) -> DataFrame:
+    """Every active rule evaluated at the clock reading, as rows of the evaluation log."""
+    clock = as_of_literal(spark, as_of)
+    values = {r.name: VALUE_QUERIES[r.name](spark, tables, as_of) for r in alerts.RULES if r.active}
+    moment = F.date_format(clock, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return alerts.evaluate(values, clock).select(
+        F.concat("alert_name", F.lit("@"), moment).alias("evaluation_id"),
+        "alert_name",
+        clock.alias("scheduled_for"),
+        "evaluated_at",
+        F.col("value").cast("double").alias("value"),
+        F.lit("ok").alias("state"),
+    )
+
+
+@utc_job
+def run_alert_cycle(
+    spark: SparkSession,
+    tables: str,
+    as_of: str | None = None,
+    root: str | None = None,
+    grace_seconds: int = 14_400,
+    retention_seconds: int = 7_776_000,
+) -> DataFrame:
+    """One scheduler run on one stored log: evaluate the rules, notify, prune; return the log.
+
+    ``root`` keeps the log (a new version each run, read by the next) and the
+    notification table; the first run starts from ``alert_evaluations``. What
+    was once decided about a notification never changes. A run that stops
+    half-way is simply repeated: evaluations and notifications are only added
+    where their id is missing.
+    """
+    home, work = root or new_run_folder(spark, "alert_cycle"), new_run_folder(spark, "alert_cycle_steps")
+    log = versioned.read_current(spark, f"{home}/log")
+    if log is None:
+        first = read_table(spark, tables, "alert_evaluations").select(*LOG_COLUMNS).dropDuplicates(["evaluation_id"])
+        log = first.withColumn("notified", F.lit(None).cast("boolean"))
+    due = due_evaluations(spark, tables, as_of).join(log.select("evaluation_id"), "evaluation_id", "left_anti")
+    log = log.select(*LOG_COLUMNS, "notified").unionByName(due, allowMissingColumns=True)
+    log = stage(log.withColumn("fired", F.coalesce(alerts.firing(log), F.lit(False))), f"{work}/log")
+
+    sent = alerts.sent_firings(log.where("fired"), grace_seconds, work).withColumn("sent", F.lit(True))
+    notified = F.coalesce("notified", "sent", F.lit(False))
+    decided = stage(log.join(sent, "evaluation_id", "left").select(*LOG_COLUMNS, "fired", notified.alias("notified")), f"{work}/decided")
+    notifications = decided.where("notified").select("alert_name", "evaluation_id", "evaluated_at", "value")
+    _not_in(notifications, f"{home}/notifications", ["evaluation_id"]).write.mode("append").parquet(f"{home}/notifications")
+    outdated = F.coalesce(~alerts.is_recent(as_of_literal(spark, as_of), retention_seconds), F.lit(False))
+    return spark.read.parquet(versioned.write_version(decided.where(~outdated), f"{home}/log"))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views by name) stating
 # what the single-alert queries return at the default clock.
 _AS_OF = "TIMESTAMPTZ '2026-02-27 18:00:00+00'"

@@ -175,7 +175,7 @@ def _row_struct(parsed: Column, value: Column, spec: TableSpec) -> Column:
 def decode_feed(messages: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Decode a feed of change messages for the given tables.
 
-    Output: the transport columns, ``reason`` (null when the value decodes)
+    Output: the transport columns that ``messages`` has, ``reason`` (null when the value decodes)
     and one struct column per table, ``row_<table>``, holding the typed row
     and its ``deleted`` flag on that table's messages. Tombstones and topics
     of other tables are dropped. Every value is parsed by its own topic's
@@ -190,7 +190,8 @@ def decode_feed(messages: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
             F.col("topic") == F.lit(s.topic),
             F.from_json(F.col("value"), wire_schema(s), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}),
         )
-    stage = feed.select("topic", "partition", "offset", "key", "value", *[c.alias(f"__p_{n}") for n, c in parsed_cols.items()])
+    transport = [c for c in FEED_SCHEMA.fieldNames() if c in messages.columns]
+    stage = feed.select(*transport, *[c.alias(f"__p_{n}") for n, c in parsed_cols.items()])
     reason = None
     for s in specs:
         branch = _reason(F.col(f"__p_{s.name}"), F.col("value"), s)
@@ -200,16 +201,17 @@ def decode_feed(messages: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         F.when(F.col("topic") == F.lit(s.topic), _row_struct(F.col(f"__p_{s.name}"), F.col("value"), s)).alias(f"row_{s.name}")
         for s in specs
     ]
-    return stage.select("topic", "partition", "offset", "key", "value", reason.alias("reason"), *rows)
+    return stage.select(*transport, reason.alias("reason"), *rows)
 
 
-def log_rows(decoded: DataFrame, spec: TableSpec) -> DataFrame:
-    """The replica-log rows of ``spec`` from a decoded feed (no dedup)."""
+def log_rows(decoded: DataFrame, spec: TableSpec, *transport: str) -> DataFrame:
+    """The replica-log rows of ``spec`` from a decoded feed (no dedup), with further transport columns if named."""
     return decoded.where((F.col("topic") == F.lit(spec.topic)) & F.col("reason").isNull()).select(
         *[F.col(f"row_{spec.name}.{c}").alias(c) for c in spec.column_names],
         F.col(f"row_{spec.name}.deleted").alias("deleted"),
         F.col("partition").cast("int").alias("log_partition"),
         F.col("offset").cast("long").alias("log_offset"),
+        *transport,
     )
 
 

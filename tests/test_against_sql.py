@@ -2,7 +2,7 @@
 
 import pytest
 
-from estela.plans import alerts, cdc, maintenance, payroll, replica, reports, security, streams
+from estela.plans import alerts, cdc, invoices, maintenance, metrics, payroll, replica, reports, security, streams, tickets
 from tests.oracle import same_bag, spark_rows, sql_rows
 
 CASES = [
@@ -47,6 +47,10 @@ CASES = [
     (payroll.load_row_counts, payroll.LOAD_ROW_COUNTS_SQL),
     (payroll.export_invoices_csv, payroll.INVOICES_SQL),
     (streams.replication_lag, streams.REPLICATION_LAG_SQL),
+    (tickets.ticket_status_history, tickets.TICKET_STATUS_HISTORY_SQL),
+    (metrics.monthly_sales_cube, metrics.MONTHLY_SALES_CUBE_SQL),
+    (invoices.payroll_invoice_audit, invoices.PAYROLL_INVOICE_AUDIT_SQL),
+    (invoices.payroll_process_dashboard, invoices.PAYROLL_PROCESS_DASHBOARD_SQL),
 ]
 
 
