@@ -5,13 +5,17 @@
 
 The job is named as ``<plans module>.<function>``; it is called with the
 session and the table folder, and its result is written to the output
-folder (which must not exist yet).
+folder (which must not exist yet). A job that continues where an earlier run
+stopped takes the folder it shares with that run as ``--keep``:
+
+    python -m estela streams.resume_replication /data/star /data/out/monday --keep /data/replica
 """
 
 from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 from estela.session import build_session
 
@@ -43,18 +47,34 @@ def resolve_job(name: str):
     return job
 
 
+# What jobs call the folder that holds their tables and progress between runs.
+KEPT_FOLDERS = ("layout_root", "root")
+
+
+def kept_folder(job, folder: str | None) -> dict[str, str]:
+    """The argument that makes a job work in ``folder``."""
+    if folder is None:
+        return {}
+    names = [name for name in KEPT_FOLDERS if name in inspect.signature(job).parameters]
+    if not names:
+        raise SystemExit("this job keeps nothing between runs")
+    return {names[0]: folder}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="estela", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="<plans module>.<function>, e.g. reports.sales_by_product")
     parser.add_argument("tables", help="folder holding the tables as <name>.parquet")
     parser.add_argument("output", help="new folder for the result (Parquet)")
     parser.add_argument("--as-of", help="reporting clock, 'YYYY-MM-DD HH:MM:SS' UTC")
+    parser.add_argument("--keep", help="folder in which the job keeps its tables and progress between runs")
     args = parser.parse_args(argv)
     job = resolve_job(args.job)
+    kept = kept_folder(job, args.keep)
     spark = build_session()
     if args.as_of:
         spark.conf.set("estela.as_of", args.as_of)
-    job(spark, args.tables).write.mode("errorifexists").parquet(args.output)
+    job(spark, args.tables, **kept).write.mode("errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -64,10 +64,13 @@ def replicate(
     aggregates=(),
     max_files_per_trigger: int | None = None,
     fold_every: int = 8,
+    keep_ledger: bool = False,
 ) -> rep.ReplicaLayout:
     layout = _layout(spark, job, layout_root)
     feed = rep.feed_stream(spark, _feed_path(tables), max_files_per_trigger)
-    rep.run_replication(feed, layout, specs, keep_state=keep_state, aggregates=aggregates, fold_every=fold_every)
+    rep.run_replication(
+        feed, layout, specs, keep_state=keep_state, aggregates=aggregates, fold_every=fold_every, keep_ledger=keep_ledger
+    )
     if keep_state:
         # the feed is consumed: store each table's current state as a compacted
         # base; the tables are independent, so their fold jobs run side by side
@@ -171,6 +174,26 @@ def replicate_all_tables(spark: SparkSession, tables: str, layout_root: str | No
     return replication_summary(spark, layout, REPLICATED)
 
 
+@utc_job
+def resume_replication(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
+    """Consume what arrived since the last run on the same folder, and bring every replica up to date.
+
+    Returns ``(tabla, mensajes_nuevos, filas_vivas)``: the distinct messages
+    that this run was the first to consume, tombstones and rejected ones
+    included, and the live ids afterwards. Logs, quarantine, progress and the
+    ledger of consumed offsets stay in ``layout_root``, so the next run can be
+    another process. Messages delivered again change nothing.
+    """
+    layout = _layout(spark, "resume_replication", layout_root)
+    before = rep.last_ledger_batch(spark, layout)
+    replicate(spark, tables, REPLICATED, "resume_replication", layout.root, keep_state=True, keep_ledger=True)
+    fresh = rep.messages_since(spark, layout, before)
+    names = spark.createDataFrame([(s.name, s.topic) for s in REPLICATED], "tabla string, topic string")
+    live = replication_summary(spark, layout, REPLICATED).select("tabla", "filas_vivas")
+    counted = names.join(fresh, "topic", "left").join(live, "tabla")
+    return counted.select("tabla", F.coalesce("messages", F.lit(0)).cast("long").alias("mensajes_nuevos"), "filas_vivas")
+
+
 @utc_job
 def stream_current_sales(
     spark: SparkSession, tables: str, layout_root: str | None = None, fold_every: int = 8

@@ -39,6 +39,7 @@ from estela.operators import current_state as cs
 from estela.sources import topics, versioned
 from estela.sources.versioned import _fs_and_path
 from estela.specs import TableSpec
+from estela.streaming.ledger import LEDGER_SCHEMA, not_consumed, offset_ranges
 from estela.streaming.sinks import (
     committed_batches,
     not_yet_logged,
@@ -72,6 +73,10 @@ class ReplicaLayout:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def ledger(self) -> str:
+        return f"{self.root}/ledger"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/progress"
@@ -105,6 +110,7 @@ class Replicator:
     after it, resolved on read; the base is refolded every ``fold_every``
     batches, so a micro-batch normally costs work in proportion to its own
     size. ``aggregates`` are maintained incrementally from the same batches.
+    With ``keep_ledger`` the offsets each batch consumed first are kept too.
     """
 
     layout: ReplicaLayout
@@ -112,9 +118,12 @@ class Replicator:
     keep_state: bool = False
     aggregates: Sequence[Aggregate] = field(default_factory=tuple)
     fold_every: int = 8
+    keep_ledger: bool = False
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if self.keep_ledger:
+            self._record(spark, batch, batch_id)
         decoded = topics.decode_feed(topics.distinct_messages(batch), self.specs).persist()
         try:
             # One small job finds which topics hold rows or rejects in this batch,
@@ -147,6 +156,12 @@ class Replicator:
         finally:
             decoded.unpersist()
 
+    def _record(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        low, top = batch.agg(F.min("offset"), F.max("offset")).first()
+        if low is not None:
+            ledger = read_batches_reaching(spark, self.layout.ledger, LEDGER_SCHEMA, low)
+            write_batch(offset_ranges(not_consumed(batch, ledger)), self.layout.ledger, batch_id, top)
+
     def _fold(self, before: DataFrame, rows: DataFrame, spec: TableSpec, batch_id: int) -> None:
         folded = cs.compact(before.unionByName(rows)).sortWithinPartitions("id")
         versioned.write_version(folded, self.layout.state(spec), version=batch_id)
@@ -247,13 +262,14 @@ def run_replication(
     available_now: bool = True,
     processing_time: str | None = None,
     fold_every: int = 8,
+    keep_ledger: bool = False,
 ):
     """Start the replication stream; with ``available_now`` wait until the
     feed is consumed. Returns the streaming query."""
     wanted = [s.topic for s in specs]
     source = feed.where(F.col("topic").isin(wanted))
     writer = (
-        source.writeStream.foreachBatch(Replicator(layout, specs, keep_state, aggregates, fold_every))
+        source.writeStream.foreachBatch(Replicator(layout, specs, keep_state, aggregates, fold_every, keep_ledger))
         .option("checkpointLocation", layout.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
@@ -278,3 +294,15 @@ def read_state(spark: SparkSession, layout: ReplicaLayout, spec: TableSpec) -> D
 
 def read_aggregate(spark: SparkSession, layout: ReplicaLayout, name: str, schema) -> DataFrame:
     return versioned.read_current(spark, layout.derived(name), schema)
+
+
+def last_ledger_batch(spark: SparkSession, layout: ReplicaLayout) -> int:
+    """The number of the newest batch in the ledger, -1 before the first."""
+    return max(committed_batches(spark, layout.ledger), default=-1)
+
+
+def messages_since(spark: SparkSession, layout: ReplicaLayout, batch: int) -> DataFrame:
+    """``(topic, messages)``: distinct messages first consumed after a batch of the ledger."""
+    newer = [path for number, path in committed_batches(spark, layout.ledger).items() if number > batch]
+    ranges = read_paths(spark, newer, LEDGER_SCHEMA)
+    return ranges.groupBy("topic").agg(F.sum(F.col("last") - F.col("first") + 1).alias("messages"))
