@@ -155,7 +155,10 @@ def learn_quality(
     )
     # Two numbers for each of at most max_rows rows: small enough to broadcast.
     texts = docs.select(F.col(id_col).alias("_id"), F.col("text")).join(F.broadcast(chosen), "_id")
-    sample = stage(with_statistics(texts, keep=("label",)).coalesce(8), f"{new_run_folder(spark, 'quality')}/sample")
+    measured = with_statistics(texts, keep=("label",))
+    # The same rows in the same tasks whatever the layout of the documents, as the forest samples by task.
+    few = measured.repartition(8, *measured.columns).sortWithinPartitions(*measured.columns)
+    sample = stage(few, f"{new_run_folder(spark, 'quality')}/sample")
     return fit_rules(sample)
 
 
