@@ -4,7 +4,8 @@ A topic feed has the transport columns of a message broker: ``topic``,
 ``partition``, ``offset``, ``key``, ``value`` (null for a tombstone) and
 ``timestamp``. Each value is one flat JSON object: the row image plus a
 delete marker, either ``"__deleted": "true"|"false"`` or an integer
-``"deleted": 0|1``.
+``"deleted": 0|1``. A value may also be a change envelope with ``op``, ``before``
+and ``after``, as snapshots are published; its image is decoded the same way.
 
 Decoding is strict and never guesses: a value that is not a JSON object,
 lacks a non-null ``id``, or holds a field that does not convert exactly to
@@ -164,7 +165,7 @@ def _row_struct(parsed: Column, value: Column, spec: TableSpec) -> Column:
     fields = [_typed(parsed[c.name], c).alias(c.name) for c in spec.columns]
     deleted = (
         # The text "true" deletes, the boolean does not; both read as the same string.
-        F.when((parsed["__deleted"] == "true") & value.rlike(r'"__deleted"\s*:\s*"true"'), F.lit(1))
+        F.when((parsed["__deleted"] == "true") & ~_not_text(value, "__deleted"), F.lit(1))
         .when(parsed["deleted"] == F.lit(1), F.lit(1))
         .otherwise(F.lit(0))
         .cast("tinyint")
@@ -172,6 +173,30 @@ def _row_struct(parsed: Column, value: Column, spec: TableSpec) -> Column:
     return F.struct(*fields, deleted.alias("deleted"))
 
 
+def wire_image(image: Column, spec: TableSpec) -> Column:
+    """A row image in wire form: decimals as text, times and dates as numbers."""
+
+    def wire(c) -> Column:
+        value = image[c.name]
+        if c.wire == WIRE_DECIMAL:
+            return value.cast("string")
+        if c.wire == WIRE_MICROS:
+            return F.unix_micros(value)
+        return F.unix_date(value) if c.wire == WIRE_DAYS else value
+
+    return F.when(image.isNotNull(), F.struct(*[wire(c).alias(c.name) for c in spec.columns]))
+
+
+def flat_value(value: Column) -> Column:
+    """The value as one flat object: an envelope's image with its delete marker, anything else as it is."""
+    field = lambda name: F.get_json_object(value, f"$.{name}")
+    deleted = field("op") == "d"
+    image = F.when(deleted, field("before")).otherwise(field("after"))
+    marker = F.when(deleted, '{"__deleted":"true",').otherwise('{"__deleted":"false",')
+    is_envelope = value.contains('"op"') & field("op").isin("r", "c", "u", "d") & field("id").isNull() & image.startswith('{"')
+    return F.when(is_envelope, F.concat(marker, F.substring(image, 2, 2**31 - 1))).otherwise(value)
+
+
 def decode_feed(messages: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Decode a feed of change messages for the given tables.
 
@@ -184,21 +209,22 @@ def decode_feed(messages: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """
     topics = [s.topic for s in specs]
     feed = messages.where(F.col("value").isNotNull() & F.col("topic").isin(topics))
+    feed = feed.withColumn("__flat", flat_value(F.col("value")))
     parsed_cols = {}
     for s in specs:
         parsed_cols[s.name] = F.when(
             F.col("topic") == F.lit(s.topic),
-            F.from_json(F.col("value"), wire_schema(s), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}),
+            F.from_json(F.col("__flat"), wire_schema(s), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}),
         )
     transport = [c for c in FEED_SCHEMA.fieldNames() if c in messages.columns]
-    stage = feed.select(*transport, *[c.alias(f"__p_{n}") for n, c in parsed_cols.items()])
+    stage = feed.select(*transport, "__flat", *[c.alias(f"__p_{n}") for n, c in parsed_cols.items()])
     reason = None
     for s in specs:
-        branch = _reason(F.col(f"__p_{s.name}"), F.col("value"), s)
+        branch = _reason(F.col(f"__p_{s.name}"), F.col("__flat"), s)
         cond = F.col("topic") == F.lit(s.topic)
         reason = F.when(cond, branch) if reason is None else reason.when(cond, branch)
     rows = [
-        F.when(F.col("topic") == F.lit(s.topic), _row_struct(F.col(f"__p_{s.name}"), F.col("value"), s)).alias(f"row_{s.name}")
+        F.when(F.col("topic") == F.lit(s.topic), _row_struct(F.col(f"__p_{s.name}"), F.col("__flat"), s)).alias(f"row_{s.name}")
         for s in specs
     ]
     return stage.select(*transport, reason.alias("reason"), *rows)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from estela.operators.cdc import snapshot_envelopes
 from estela.operators.ranking import dense_rank_within
 from estela.plans import alerts, cdc, datasets, streams
 from estela.sources import files, topics
@@ -23,6 +24,11 @@ def test_numbering_with_more_columns_than_keys(spark):
         ('{"id":"a","nombre":"x","precio":"1.50","__deleted":"false"}', 0),
         ('{"id":"a","nombre":"x","precio":"1.5000","__deleted":"true"}', 1),
         ('{"id":"a","nombre":"x","__deleted":true}', 0),
+        ('{"id":"a","x":{"__deleted":"true"},"__deleted":true}', 0),
+        ('{"id":"a","op":"d","before":{"id":"b"}}', 0),
+        ('{"op":"r","before":null,"after":{"id":"a","nombre":null,"precio":"1.50"},"source":{}}', 0),
+        ('{"op":"d","before":{"id":"a","nombre":"x"},"after":null}', 1),
+        ('{"op":"u","before":{"id":"a"},"after":{}}', None),
         ('{"id":"a","nombre":"x"} basura', None),
         ('{"id":"a","nombre":"x"}{"id":"b"}', None),
         ('{"id":"a","nombre":{"es":"x"}}', None),
@@ -63,11 +69,23 @@ def test_snapshots_never_share_a_position(spark, sf001, tmp_path):
     assert sent.where(~F.col("value").contains('"before":null')).count() == 0
 
 
+def test_a_snapshot_on_the_topic_decodes_to_its_rows(spark, odd, tmp_path):
+    spec = BY_NAME["dim_productos"]
+    envelopes = cdc.cdc_snapshot_envelopes(spark, odd, topic_folder=str(tmp_path / "topic"))
+    rows, bad = topics.decode_table(topics.read_feed(spark, str(tmp_path / "topic")), spec)
+    key = lambda r: str(tuple(r))
+    assert bad.count() == 0 and rows.where("deleted = 1").count() == 0
+    assert sorted(map(key, rows.select(*spec.column_names).collect())) == sorted(map(key, envelopes.select("after.*").collect()))
+
+
 def test_snapshot_keys_stay_in_their_partition(spark, tmp_path):
     ids = [f"k{i}" for i in range(12)]
-    feed = spark.createDataFrame([("t", 2, 100 + i, f'{{"id": "{k}"}}') for i, k in enumerate(ids)], "topic string, partition int, offset long, key string")
-    envelopes = spark.createDataFrame([(k, None, "a", "s", "r", 1) for k in [*ids, "new"]], "id string, before string, after string, source string, op string, ts_ms long")
-    sent = spark.read.parquet(cdc.append_envelopes(envelopes, feed, "t", str(tmp_path / "topic")))
+    spec = BY_NAME["dim_productos"]
+    feed = spark.createDataFrame([(spec.topic, 2, 100 + i, f'{{"id": "{k}"}}') for i, k in enumerate(ids)], "topic string, partition int, offset long, key string")
+    rows = spark.createDataFrame([(k,) for k in [*ids, "new"]], "id string")
+    rows = rows.select(*[F.col("id") if c.name == "id" else F.lit(None).cast(c.dtype).alias(c.name) for c in spec.columns])
+    envelopes = snapshot_envelopes(rows, "analytics", spec.name, F.current_timestamp())
+    sent = spark.read.parquet(cdc.append_envelopes(envelopes, feed, spec, str(tmp_path / "topic")))
     known = sent.where("key not like '%new%'")
     assert [r.partition for r in known.select("partition").distinct().collect()] == [2]
     assert known.agg(F.min("offset")).first()[0] > 111 and sent.count() == 13
