@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from estela.sources.tables import read_table
 
+ROWS_AT_ONCE = 1000
+
 _UNIT_END = re.compile(r"[.!?](?=\s)|\n")
 
 
@@ -77,6 +79,13 @@ def repeated_spans(units: list[tuple[int, int, list[str]]], repeated: set[int])
     return spans
 
 
+def in_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, at most ``ROWS_AT_ONCE`` together, so that few units are held at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.iloc[start : start + ROWS_AT_ONCE]
+
+
 def drop_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_span_words: int = 20
 ) -> DataFrame:
@@ -94,7 +103,7 @@ def drop_repeated_passages(
     id_type = rows.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             runs = [
                 (digest, row.id, row.version, first, stop)
                 for row in batch.itertuples(index=False)
@@ -103,7 +112,7 @@ def drop_repeated_passages(
             yield pd.DataFrame(runs, columns=["digest", "id", "version", "first", "stop"])
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_slices(batches):
             texts, spans, short = [], [], []
             for row in batch.itertuples(index=False):
                 repeated = {i for first, stop in row.runs for i in range(first, stop)} if row.runs is not None else set()
