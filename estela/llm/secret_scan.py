@@ -9,6 +9,8 @@ some window is above what its character class allows for ordinary tokens.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,7 @@ ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "entropy")
+BLOCK = 512
 
 WINDOW = 20
 TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
@@ -47,20 +50,73 @@ ALLOWED = (
 )
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of zero and an array's whole numbers up to each of them.
+
+    Arrays cannot be extended in place, so totals are built for blocks of
+    ``BLOCK`` numbers, and each block is then moved by the total before it.
+    """
+
+    def totals(items: Column) -> Column:
+        longer = lambda done, item: F.concat(done, F.array(combine(F.element_at(done, -1), item)))
+        return F.aggregate(items, F.array(F.lit(0)), longer)
+
+    def joined(blocks: Column) -> Column:
+        before = totals(F.transform(blocks, lambda block: F.element_at(block, -1)))
+        moved = lambda block, total: F.transform(F.slice(block, 2, BLOCK), lambda item: combine(total, item))
+        return F.flatten(F.zip_with(blocks, F.slice(before, F.lit(1), F.size(blocks)), moved))
+
+    def in_blocks(items: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(items), F.lit(BLOCK))
+        blocks = F.transform(starts, lambda start: totals(F.slice(items, start, F.lit(BLOCK))))
+        return F.when(F.size(items) > 0, _bound(blocks, joined)).otherwise(F.array().cast("array<int>"))
+
+    return _bound(values, in_blocks)
+
+
 def _located(text: Column, found: Column, pattern: str) -> Column:
     """``(start, end, match)`` of each match in code points, from the texts between the matches."""
-    between = F.split(text, pattern, -1)
-    pieces = F.zip_with(found, F.slice(between, F.lit(1), F.size(found)), lambda m, b: F.struct(b.alias("b"), m.alias("m")))
-    kind = "struct<at: int, spans: array<struct<start: int, end: int, match: string>>>"
-    nothing = F.struct(F.lit(0).alias("at"), F.array().alias("spans")).cast(kind)
+    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+    lengths = F.zip_with(found, between, lambda match, gap: F.char_length(gap) + F.char_length(match))
 
-    def place(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.char_length(piece["b"])
-        end = start + F.char_length(piece["m"])
-        span = F.struct(start.alias("start"), end.alias("end"), piece["m"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans")).cast(kind)
+    def span(match: Column, end: Column) -> Column:
+        return F.struct((end - F.char_length(match)).alias("start"), end.alias("end"), match.alias("match"))
 
-    return F.when(F.size(found) > 0, F.aggregate(pieces, nothing, place)["spans"]).otherwise(nothing["spans"])
+    nothing = F.array().cast("array<struct<start: int, end: int, match: string>>")
+    return F.when(F.size(found) > 0, F.zip_with(found, running(lengths, add), span)).otherwise(nothing)
+
+
+def _apart(tokens: Column, known: Column) -> Column:
+    """The tokens that no known span overlaps, found in one walk over both in order of their starts.
+
+    Tokens do not overlap each other. So a span that starts inside a token comes
+    right after it, and one that starts before it ends behind the token's start.
+    """
+    item = lambda s, match: F.struct(s["start"].alias("start"), match.alias("match"), s["end"].alias("end"))
+    of_known = F.transform(known, lambda s: item(s, F.lit(None).cast("string")))
+    in_order = F.array_sort(F.concat(of_known, F.transform(tokens, lambda t: item(t, t["match"]))))
+
+    def free(items: Column) -> Column:
+        reached = running(F.transform(items, lambda s: F.when(s["match"].isNull(), s["end"]).otherwise(0)), F.greatest)
+
+        def marked(ends: Column) -> Column:
+            def token(s: Column, i: Column) -> Column:
+                after = F.get(items, i + 1)
+                inside = F.coalesce(after["match"].isNull() & (after["start"] < s["end"]), F.lit(False))
+                return F.when(s["match"].isNotNull() & (F.get(ends, i) <= s["start"]) & ~inside, s)
+
+            return F.array_compact(F.transform(items, token))
+
+        return _bound(reached, marked)
+
+    return F.when((F.size(tokens) > 0) & (F.size(known) > 0), _bound(in_order, free)).otherwise(
+        F.transform(tokens, lambda t: item(t, t["match"]))
+    )
 
 
 def window_entropy(token: Column) -> Column:
@@ -83,13 +139,16 @@ def window_entropy(token: Column) -> Column:
         total = state["total"] + F.get(weights, count + by) - F.get(weights, count)
         return F.struct(counts, total, state["best"]).cast(kind)
 
-    def step(state: Column, i: Column) -> Column:
-        moved = changed(state, F.substring(token, i, F.lit(1)), 1)
-        full = F.when(i > WINDOW, changed(moved, F.substring(token, i - WINDOW, F.lit(1)), -1)).otherwise(moved)
-        entropy = F.when(i >= WINDOW, math.log2(WINDOW) - full["total"] / WINDOW).otherwise(0.0)
-        return F.struct(full["counts"], full["total"], F.greatest(full["best"], entropy)).cast(kind)
+    def highest(chars: Column) -> Column:
+        def step(state: Column, i: Column) -> Column:
+            moved = changed(state, F.get(chars, i - 1), 1)
+            full = F.when(i > WINDOW, changed(moved, F.get(chars, i - 1 - WINDOW), -1)).otherwise(moved)
+            entropy = F.when(i >= WINDOW, math.log2(WINDOW) - full["total"] / WINDOW).otherwise(0.0)
+            return F.struct(full["counts"], full["total"], F.greatest(full["best"], entropy)).cast(kind)
+
+        return F.aggregate(F.sequence(F.lit(1), F.size(chars)), start, step)["best"]
 
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(token)), start, step)["best"]
+    return _bound(F.split(token, ""), highest)
 
 
 def is_random(token: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
@@ -136,8 +195,8 @@ def with_secrets(
         return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), number, s["end"].alias("end")))
 
     rows = rows.select("row", "entropy", F.concat(*[labelled(kind, F.col(kind)) for kind in kept]).alias("known"))
-    apart = lambda token: ~F.exists("known", lambda s: (s["start"] < token["end"]) & (token["start"] < s["end"]))
-    random = F.filter("entropy", lambda token: apart(token) & is_random(token["match"], allowed))
+    rows = rows.select("row", "known", _apart(F.col("entropy"), F.col("known")).alias("entropy"))
+    random = F.filter("entropy", lambda token: is_random(token["match"], allowed))
     found = F.array_sort(F.concat("known", labelled("entropy", random)))
     return rows.select("row.*", found.alias(name))
 
@@ -147,23 +206,27 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", mark: str = "[secret
 
     Rows without secrets, null texts included, are unchanged.
     """
-    kind = "struct<at: int, parts: array<string>>"
-    start = F.struct(F.lit(1).alias("at"), F.array().alias("parts")).cast(kind)
+    spans = "_secret_spans"
     text = F.col(text_col)
 
-    def cut(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"], span["start"] + 1 - state["at"])
-        joined = F.when(span["start"] + 1 < state["at"], state["parts"]).otherwise(
-            F.concat(state["parts"], F.array(before, F.lit(mark)))
-        )
-        return F.struct(F.greatest(state["at"], span["end"] + 1), joined).cast(kind)
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        first, last = F.floor(start / BLOCK).cast("int"), F.floor(end / BLOCK).cast("int")
+        near = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substring(near, start - first * BLOCK + 1, end - start)
 
-    def finish(state: Column) -> Column:
-        rest = F.substring(text, state["at"], F.char_length(text))
-        return F.concat(F.array_join(state["parts"], ""), rest)
+    def without(blocks: Column, ends: Column) -> Column:
+        def part(span: Column, i: Column) -> Column:
+            reached = F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+            return F.when(span["start"] >= reached, F.concat(cut(blocks, reached, span["start"]), F.lit(mark))).otherwise("")
 
-    spans = "_secret_spans"
-    redacted = F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, finish)).otherwise(text)
+        rest = cut(blocks, F.element_at(ends, -1), F.char_length(text))
+        return F.concat(F.array_join(F.transform(spans, part), ""), rest)
+
+    # The text in blocks, since a part of one long string is found by reading all before it.
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    ends = running(F.col(spans)["end"], F.greatest)
+    redacted = _bound(blocks, lambda b: _bound(ends, lambda e: without(b, e)))
+    redacted = F.when(F.size(spans) > 0, redacted).otherwise(text)
     columns = [redacted.alias(text_col) if name == text_col else F.col(f"`{name}`") for name in docs.columns]
     return with_secrets(docs, text_col, name=spans).select(*columns)
 
