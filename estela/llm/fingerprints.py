@@ -1,8 +1,8 @@
 """Document fingerprints from closed syncmers.
 
-A text is cut into short pieces of words. A stretch of ``STRETCH`` pieces is an
-anchor when the smallest hash among its inner pairs of pieces is the first or
-the last one. That depends on the stretch alone, so an edit only changes
+A text is cut into short pieces of words, in scripts without spaces into
+characters. A stretch of ``STRETCH`` pieces is an anchor when the smallest hash
+among its inner pairs of pieces is the first or the last one. That depends on the stretch alone, so an edit only changes
 the anchors that touch it, wherever else the text is cut or moved. A fingerprint
 has every anchor with its position, so it also shows where two texts agree.
 Everything is a column expression; no Python runs on the texts.
@@ -18,7 +18,9 @@ from estela.sources.tables import read_table
 
 STRETCH = 6
 
-_PIECE = r"[\p{L}\p{M}\p{N}]{1,3}|[^\p{L}\p{M}\p{N}\s]{1,3}"
+# Scripts written without spaces, where no word start could tell how to count off pieces.
+_UNSPACED = "".join(rf"\p{{Is{name}}}" for name in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
+_PIECE = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]{{1,3}}|[^\p{{L}}\p{{M}}\p{{N}}\s]{{1,3}}"
 
 
 def with_anchors(rows: DataFrame, text_col: str, name: str) -> DataFrame:
