@@ -1,4 +1,4 @@
-"""Shared sales metrics with every subtotal, so that dashboards agree."""
+"""Shared sales metrics for dashboards: every subtotal, and active customers over rolling periods."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from estela.operators import activity
 from estela.operators import current_state as cs
 from estela.plans.replica import CURRENT_CUSTOMERS_SQL, CURRENT_PRODUCTS_SQL, CURRENT_SALES_SQL
-from estela.session import utc_job
+from estela.session import new_run_folder, utc_job
+from estela.sources import versioned
 from estela.sources.tables import read_log
 from estela.specs import CUSTOMERS, PRODUCTS, SALES
 
@@ -58,6 +60,56 @@ def monthly_sales_cube(spark: SparkSession, tables: str) -> DataFrame:
     return sales_cube(joined, DIMENSIONS)
 
 
+def refresh_daily_customers(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
+    """Bring the customer sketches stored in ``folder`` up to date with the sales log, and return them.
+
+    Only log rows beyond the stored offsets count as new, so redelivered rows
+    change nothing. A sketch cannot forget a customer. So the days that any
+    version of a newly logged sale names are summarised again from the live
+    sales of those days; all other sketches are kept. The offsets are written
+    before the sketches, under the same version: after a crash between the two,
+    the next run repeats the work.
+    """
+    sketches, offsets = f"{folder}/resumenes", f"{folder}/posiciones"
+    last = versioned.latest_version(spark, sketches)
+    version = last[0] + 1 if last else 0
+    read = {}
+    if last:
+        read = {r.log_partition: r.hasta for r in spark.read.parquet(versioned.committed_versions(spark, offsets)[last[0]]).collect()}
+    beyond = ~F.col("log_partition").isin(*read) if read else F.lit(True)
+    for partition, offset in read.items():
+        beyond = beyond | ((F.col("log_partition") == partition) & (F.col("log_offset") > offset))
+    new = log.where(beyond)
+    reached = {r.log_partition: r.hasta for r in new.groupBy("log_partition").agg(F.max("log_offset").alias("hasta")).collect()}
+    if last and not reached:
+        return spark.read.schema(activity.DAILY_SCHEMA).parquet(last[1])
+
+    if last:
+        day = F.to_date("fecha_venta").alias("fecha")
+        days = log.join(new.select("id"), "id", "left_semi").select(day).where("fecha IS NOT NULL").distinct()
+        touched = log.select("id", day).join(days, "fecha", "left_semi").select("id")
+        sales = cs.current_view(log.join(touched, "id", "left_semi"), columns=["id_cliente", "fecha_venta"])
+        kept = spark.read.schema(activity.DAILY_SCHEMA).parquet(last[1]).join(days, "fecha", "left_anti")
+        again = activity.daily_customers(sales).join(days, "fecha", "left_semi")
+        daily = kept.unionByName(again)
+    else:
+        daily = activity.daily_customers(cs.current_view(log, columns=["id_cliente", "fecha_venta"]))
+    schema = f"log_partition {log.schema['log_partition'].dataType.simpleString()}, hasta long"
+    versioned.write_version(spark.createDataFrame(list((read | reached).items()), schema), offsets, version)
+    return spark.read.schema(activity.DAILY_SCHEMA).parquet(versioned.write_version(daily, sketches, version))
+
+
+@utc_job
+def rolling_active_customers(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Distinct customers who bought in the last 7 and 30 days, estimated for every day with sales.
+
+    ``folder`` keeps the daily sketches between runs, so that a run reads the
+    customers of changed days only; without it, a new folder is taken.
+    """
+    folder = folder or new_run_folder(spark, "rolling_active_customers")
+    return activity.rolling_customers(refresh_daily_customers(spark, read_log(spark, tables, SALES), folder))
+
+
 # Reference SQL (DuckDB dialect, tables registered as views by name).
 MONTHLY_SALES_CUBE_SQL = f"""
 SELECT concat_ws(',', CASE WHEN GROUPING(mes) = 0 THEN 'mes' END, CASE WHEN GROUPING(sector) = 0 THEN 'sector' END,
@@ -68,3 +120,10 @@ FROM (SELECT CAST(date_trunc('month', fecha_venta) AS DATE) AS mes, c.sector, p.
       FROM ({CURRENT_SALES_SQL}) s JOIN ({CURRENT_CUSTOMERS_SQL}) c ON s.id_cliente = c.id
       JOIN ({CURRENT_PRODUCTS_SQL}) p ON s.id_producto = p.id) j
 GROUP BY CUBE (mes, sector, categoria)"""
+
+ROLLING_ACTIVE_CUSTOMERS_SQL = f"""
+WITH s AS (SELECT CAST(fecha_venta AS DATE) AS fecha, id_cliente FROM ({CURRENT_SALES_SQL}) v WHERE fecha_venta IS NOT NULL)
+SELECT d.fecha, CAST(COUNT(DISTINCT s.id_cliente) FILTER (WHERE s.fecha > d.fecha - 7) AS DOUBLE) AS clientes_7d,
+    CAST(COUNT(DISTINCT s.id_cliente) AS DOUBLE) AS clientes_30d
+FROM (SELECT DISTINCT fecha FROM s) d JOIN s ON s.fecha <= d.fecha AND s.fecha > d.fecha - 30
+GROUP BY d.fecha"""
