@@ -30,9 +30,10 @@ def export_view_to_topic(
 
 
 def export_csv(df: DataFrame, folder: str, files_per_table: int | None = None) -> str:
-    """Write ``df`` as CSV files (several, one per task) in the exchange format."""
-    n = files_per_table or max(2, df.rdd.getNumPartitions())
-    return files.write_csv(df, folder, files=n)
+    """Write ``df`` as several CSV files in the exchange format; only rows of a single partition are moved for it."""
+    if files_per_table is None and df.rdd.getNumPartitions() == 1:
+        files_per_table = 2
+    return files.write_csv(df, folder, files=files_per_table)
 
 
 @utc_job

@@ -40,11 +40,14 @@ def _to_text(field: T.StructField) -> Column:
     return c.cast("string").alias(field.name)
 
 
-def write_csv(df: DataFrame, path: str, files: int | None = None, columns: list[str] | None = None) -> str:
+def write_csv(
+    df: DataFrame, path: str, files: int | None = None, columns: list[str] | None = None, rows_per_file: int = 1_000_000
+) -> str:
     """Export ``df`` as CSV files under ``path`` (a new folder).
 
-    ``files`` spreads rows over that many files; by default one file per
-    input partition. ``columns`` picks and orders the columns written.
+    Each input partition is written where it is read, in files of at most
+    ``rows_per_file`` rows, without a shuffle; ``files`` asks for one that spreads
+    the rows over that many. ``columns`` picks and orders the columns written.
     """
     cols = columns or df.columns
     schema = {f.name: f for f in df.schema.fields}
@@ -54,6 +57,7 @@ def write_csv(df: DataFrame, path: str, files: int | None = None, columns: list[
     (
         out.write.mode("errorifexists")
         .option("header", True)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("quote", '"')
         .option("escape", '"')
         .option("nullValue", "")
