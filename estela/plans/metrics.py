@@ -75,7 +75,7 @@ def refresh_daily_customers(spark: SparkSession, log: DataFrame, folder: str) ->
     version = last[0] + 1 if last else 0
     read = {}
     if last:
-        read = {r.log_partition: r.hasta for r in spark.read.parquet(versioned.committed_versions(spark, offsets)[last[0]]).collect()}
+        read = {r.log_partition: r.hasta for r in versioned.read_before(spark, offsets, version).collect()}
     beyond = ~F.col("log_partition").isin(*read) if read else F.lit(True)
     for partition, offset in read.items():
         beyond = beyond | ((F.col("log_partition") == partition) & (F.col("log_offset") > offset))

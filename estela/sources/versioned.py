@@ -13,6 +13,7 @@ committed, and old versions stay readable until an operator retires them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,31 +32,35 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed versions under ``root``: version number -> folder."""
+def committed_folders(
+    spark: SparkSession, root: str, mark: str, wanted: Callable[[int, str], bool] = lambda number, path: True
+) -> Iterator[tuple[int, str]]:
+    """Committed folders ``<root>/<mark><n>-...``, newest number first, once per number.
+
+    The file system is asked about a folder's commit only when the caller gets
+    to it, and only if ``wanted(number, path)``, so a look at the newest few
+    costs one listing, however many older ones there are.
+    """
     fs, p = _fs_and_path(spark, root)
     if not fs.exists(p):
-        return {}
-    found: dict[int, str] = {}
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("v=")):
-            continue
-        if not fs.exists(status.getPath().suffix("/_SUCCESS")):
-            continue
-        number = int(name[2:].split("-", 1)[0])
-        path = status.getPath().toString()
-        if number not in found or path < found[number]:
-            found[number] = path
-    return found
-
-
-def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    versions = committed_versions(spark, root)
-    if not versions:
-        return None
-    n = max(versions)
-    return n, versions[n]
+        return
+    folders = [status.getPath() for status in fs.listStatus(p) if status.isDirectory() and status.getPath().getName().startswith(mark)]
+    numbered = [(int(folder.getName()[len(mark) :].split("-", 1)[0]), folder.toString(), folder) for folder in folders]
+    last = None
+    for number, path, folder in sorted(numbered, key=lambda item: (-item[0], item[1])):
+        if number != last and wanted(number, path) and fs.exists(folder.suffix("/_SUCCESS")):
+            last = number
+            yield number, path
+
+
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed versions under ``root``: version number -> folder."""
+    return dict(committed_folders(spark, root, "v="))
+
+
+def latest_version(spark: SparkSession, root: str, below: int | None = None) -> tuple[int, str] | None:
+    """Number and folder of the highest committed version (lower than ``below``), if any."""
+    return next(committed_folders(spark, root, "v=", lambda number, _: below is None or number < below), None)
 
 
 def write_version(df: DataFrame, root: str, version: int | None = None) -> str:
@@ -64,11 +69,11 @@ def write_version(df: DataFrame, root: str, version: int | None = None) -> str:
     Returns the version's folder. An already committed version is kept as is.
     """
     spark = df.sparkSession
-    versions = committed_versions(spark, root)
     if version is None:
-        version = max(versions) + 1 if versions else 0
-    if version in versions:
-        return versions[version]
+        last = latest_version(spark, root)
+        version = last[0] + 1 if last else 0
+    for _, done in committed_folders(spark, root, "v=", lambda number, _: number == version):
+        return done
     path = f"{root.rstrip('/')}/v={version:0{_WIDTH}d}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return path
@@ -87,9 +92,8 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
 
 def read_before(spark: SparkSession, root: str, version: int, schema=None) -> DataFrame | None:
     """The highest committed version below ``version`` (the input of ``version``)."""
-    older = [n for n in committed_versions(spark, root) if n < version]
-    if not older:
+    last = latest_version(spark, root, below=version)
+    if last is None:
         return None if schema is None else spark.createDataFrame([], schema)
-    path = committed_versions(spark, root)[max(older)]
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(last[1])

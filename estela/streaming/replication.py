@@ -216,14 +216,11 @@ def state_before(spark: SparkSession, layout: ReplicaLayout, spec: TableSpec, ba
     The latest compacted base below ``batch_id`` plus every log batch written
     after that base and before ``batch_id``; resolving them gives the state.
     """
-    bases = versioned.committed_versions(spark, layout.state(spec))
-    usable = [n for n in bases if batch_id is None or n < batch_id]
-    base_id = max(usable) if usable else -1
-    paths = [bases[base_id]] if usable else []
-    for number, path in sorted(committed_batches(spark, layout.log(spec)).items()):
-        if number > base_id and (batch_id is None or number < batch_id):
-            paths.append(path)
-    return read_paths(spark, paths, spec.log_schema)
+    base = versioned.latest_version(spark, layout.state(spec), below=batch_id)
+    base_id = base[0] if base else -1
+    after = lambda number, _: number > base_id and (batch_id is None or number < batch_id)
+    tail = sorted(committed_batches(spark, layout.log(spec), after).items())
+    return read_paths(spark, [path for _, path in ([base] if base else []) + tail], spec.log_schema)
 
 
 def fold_state(spark: SparkSession, layout: ReplicaLayout, spec: TableSpec) -> str | None:
@@ -233,13 +230,12 @@ def fold_state(spark: SparkSession, layout: ReplicaLayout, spec: TableSpec) -> s
     after it keep working on top of it; folding an already folded tail is a
     no-op. Returns the base's folder, or None when nothing was logged.
     """
-    batches = committed_batches(spark, layout.log(spec))
-    if not batches:
+    newest = next(versioned.committed_folders(spark, layout.log(spec), "b="), None)
+    if newest is None:
         return None
-    last = max(batches)
-    bases = versioned.committed_versions(spark, layout.state(spec))
-    if bases and max(bases) >= last:
-        return bases[max(bases)]
+    last, base = newest[0], versioned.latest_version(spark, layout.state(spec))
+    if base and base[0] >= last:
+        return base[1]
     folded = cs.compact(state_before(spark, layout, spec)).sortWithinPartitions("id")
     return versioned.write_version(folded, layout.state(spec), version=last)
 
@@ -298,11 +294,11 @@ def read_aggregate(spark: SparkSession, layout: ReplicaLayout, name: str, schema
 
 def last_ledger_batch(spark: SparkSession, layout: ReplicaLayout) -> int:
     """The number of the newest batch in the ledger, -1 before the first."""
-    return max(committed_batches(spark, layout.ledger), default=-1)
+    return next(versioned.committed_folders(spark, layout.ledger, "b="), (-1, ""))[0]
 
 
 def messages_since(spark: SparkSession, layout: ReplicaLayout, batch: int) -> DataFrame:
     """``(topic, messages)``: distinct messages first consumed after a batch of the ledger."""
-    newer = [path for number, path in committed_batches(spark, layout.ledger).items() if number > batch]
-    ranges = read_paths(spark, newer, LEDGER_SCHEMA)
+    newer = committed_batches(spark, layout.ledger, lambda number, _: number > batch)
+    ranges = read_paths(spark, list(newer.values()), LEDGER_SCHEMA)
     return ranges.groupBy("topic").agg(F.sum(F.col("last") - F.col("first") + 1).alias("messages"))

@@ -11,12 +11,13 @@ folders, so a table is every committed batch folder under its root.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from estela.sources.versioned import _fs_and_path
+from estela.sources.versioned import committed_folders
 
 
 def _batch_prefix(batch_id: int) -> str:
@@ -25,15 +26,7 @@ def _batch_prefix(batch_id: int) -> str:
 
 def committed_batch(spark: SparkSession, root: str, batch_id: int) -> str | None:
     """Folder of ``batch_id``'s committed write under ``root``, if any."""
-    fs, p = _fs_and_path(spark, root)
-    if not fs.exists(p):
-        return None
-    prefix = _batch_prefix(batch_id)
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            return status.getPath().toString()
-    return None
+    return committed_batches(spark, root, lambda number, _: number == batch_id).get(batch_id)
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, top_offset: int | None = None) -> str:
@@ -76,12 +69,12 @@ def read_batches_reaching(spark: SparkSession, root: str, schema: T.StructType,
     Folders whose recorded top offset is below ``low`` are skipped unread;
     folders without a recorded offset are always read.
     """
-    paths = []
-    for _, path in sorted(committed_batches(spark, root).items()):
+
+    def reaches(_: int, path: str) -> bool:
         top = top_offset_of(path)
-        if top is None or top >= low:
-            paths.append(path)
-    return read_paths(spark, paths, schema)
+        return top is None or top >= low
+
+    return read_paths(spark, [path for _, path in sorted(committed_batches(spark, root, reaches).items())], schema)
 
 
 def not_yet_logged(rows: DataFrame, logged: DataFrame, low: int | None = None) -> DataFrame:
@@ -100,20 +93,11 @@ def not_yet_logged(rows: DataFrame, logged: DataFrame, low: int | None = None) -
     return rows.join(recent, ["log_partition", "log_offset"], "left_anti")
 
 
-def committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
-    """Committed batch folders under ``root``: batch id -> folder."""
-    fs, p = _fs_and_path(spark, root)
-    if not fs.exists(p):
-        return {}
-    found: dict[int, str] = {}
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("b=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            number = int(name[2:].split("-", 1)[0])
-            path = status.getPath().toString()
-            if number not in found or path < found[number]:
-                found[number] = path
-    return found
+def committed_batches(
+    spark: SparkSession, root: str, wanted: Callable[[int, str], bool] = lambda number, path: True
+) -> dict[int, str]:
+    """Committed batch folders under ``root`` that are ``wanted``: batch id -> folder."""
+    return dict(committed_folders(spark, root, "b=", wanted))
 
 
 def read_paths(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
