@@ -18,9 +18,11 @@ from estela.sources.tables import read_table
 
 STRETCH = 6
 
-# Scripts written without spaces, where no word start could tell how to count off pieces.
-_UNSPACED = "".join(rf"\p{{Is{name}}}" for name in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
-_PIECE = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]{{1,3}}|[^\p{{L}}\p{{M}}\p{{N}}\s]{{1,3}}"
+# Letters and digits of scripts with spaces between words, by ranges of code points. Left out are
+# Thai to Myanmar, Khmer, and Japanese and Chinese: no word start there could tell how to count off
+# pieces, so each character is one.
+_SPACED = r"a-zA-Z0-9\x{C0}-\x{DFF}\x{10A0}-\x{177F}\x{1800}-\x{2FFF}\x{A4D0}-\x{D7FF}"
+_PIECE = rf"[{_SPACED}&&[\p{{L}}\p{{M}}\p{{N}}]]{{1,3}}|[\p{{L}}\p{{M}}\p{{N}}]|[^\p{{L}}\p{{M}}\p{{N}}\s]{{1,3}}"
 
 
 def with_anchors(rows: DataFrame, text_col: str, name: str) -> DataFrame:
