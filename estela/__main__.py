@@ -22,6 +22,7 @@ from estela.session import build_session
 PLAN_MODULES = (
     "alerts",
     "cdc",
+    "customers",
     "datasets",
     "generate",
     "invoices",

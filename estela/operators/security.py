@@ -94,3 +94,10 @@ def mapping_filter(df: DataFrame, grants: DataFrame, email: str, column: str = "
     matched = tagged.join(regions, F.col(column) == F.col("__granted"), "left")
     visible = F.col("__all").isNotNull() | F.col("__granted").isNotNull()
     return matched.where(visible).drop("__all", "__granted")
+
+
+def granted_scopes(grants: DataFrame) -> DataFrame:
+    """``(email, scope)``: the sorted distinct regions each email may see, only ``TODAS`` if that is among them."""
+    held = grants.groupBy("email").agg(F.sort_array(F.collect_set("region")).alias("scope"))
+    opens_all = F.array_contains("scope", GRANT_ALL)
+    return held.withColumn("scope", F.when(opens_all, F.array(F.lit(GRANT_ALL))).otherwise(F.col("scope")))

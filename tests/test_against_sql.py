@@ -2,7 +2,7 @@
 
 import pytest
 
-from estela.plans import alerts, cdc, invoices, maintenance, metrics, payroll, replica, reports, security, streams, tickets
+from estela.plans import alerts, cdc, customers, invoices, maintenance, metrics, payroll, replica, reports, security, streams, tickets
 from tests.oracle import same_bag, spark_rows, sql_rows
 
 CASES = [
@@ -48,6 +48,10 @@ CASES = [
     (payroll.export_invoices_csv, payroll.INVOICES_SQL),
     (streams.replication_lag, streams.REPLICATION_LAG_SQL),
     (tickets.ticket_status_history, tickets.TICKET_STATUS_HISTORY_SQL),
+    (tickets.ticket_backlog, tickets.TICKET_BACKLOG_SQL),
+    (customers.customer_360, customers.CUSTOMER_360_SQL),
+    (customers.sales_as_sold, customers.SALES_AS_SOLD_SQL),
+    (security.sales_metrics_per_user, security.SALES_METRICS_PER_USER_SQL),
     (metrics.monthly_sales_cube, metrics.MONTHLY_SALES_CUBE_SQL),
     (invoices.payroll_invoice_audit, invoices.PAYROLL_INVOICE_AUDIT_SQL),
     (invoices.payroll_process_dashboard, invoices.PAYROLL_PROCESS_DASHBOARD_SQL),

@@ -1,7 +1,7 @@
 import datetime as dt
 import random
 
-from estela.operators.history import value_periods
+from estela.operators.history import value_periods, values_as_of
 from estela.plans.invoices import audit_invoices, summarize_processes
 
 
@@ -21,6 +21,28 @@ def test_periods_end_at_the_first_delete_and_ignore_redelivery(spark):
         assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_values_in_force_equal_a_search_through_all_versions(spark):
+    rng = random.Random(3)
+    at = lambda: dt.datetime(2026, 1, 1) + dt.timedelta(hours=rng.randrange(24 * 6))
+    key = lambda: rng.choice(["hot", "hot", "hot", "a", "b", None])
+    versions = [(key(), at(), offset, rng.choice(["x", "y", None])) for offset in range(40)]
+    facts = [(i, key(), rng.choice([at(), at(), at(), None])) for i in range(300)]
+    facts += [(300, "new", at()), (301, "a", dt.datetime(2025, 1, 1))]
+
+    def in_force(key, time):
+        known = [v for v in versions if None not in (key, time) and v[0] == key and v[1] <= time]
+        return max(known, key=lambda v: v[1:3])[3] if known else None
+
+    got = values_as_of(
+        spark.createDataFrame(facts, "id int, key string, at timestamp"),
+        spark.createDataFrame(versions + versions[:9], "key string, at timestamp, log_offset int, sector string"),
+        "key", "at", ["sector"], "log_offset",
+    )
+    assert got.columns == ["id", "key", "at", "sector"]
+    found = {r.id: r.sector for r in got.collect()}
+    assert got.count() == len(facts) and found == {i: in_force(k, t) for i, k, t in facts}
+
+
 def test_documents_that_cannot_be_read_fail_their_checks(spark):
     json = '{"receptor": {"nombre": "Ana"}, "percepciones": [{"importe": 60.0}, {"importe": 40.01}]}'
     xml = '<p:C Total="90.0">\n<q:R/></p:C>'
