@@ -38,6 +38,7 @@ from estela.specs import (
     TableSpec,
 )
 from estela.streaming import replication as rep
+from estela.streaming.flat_tables import FlatTable, Link, read_flat
 
 FEED = "change_messages"
 
@@ -65,11 +66,19 @@ def replicate(
     max_files_per_trigger: int | None = None,
     fold_every: int = 8,
     keep_ledger: bool = False,
+    flat_tables=(),
 ) -> rep.ReplicaLayout:
     layout = _layout(spark, job, layout_root)
     feed = rep.feed_stream(spark, _feed_path(tables), max_files_per_trigger)
     rep.run_replication(
-        feed, layout, specs, keep_state=keep_state, aggregates=aggregates, fold_every=fold_every, keep_ledger=keep_ledger
+        feed,
+        layout,
+        specs,
+        keep_state=keep_state,
+        aggregates=aggregates,
+        fold_every=fold_every,
+        keep_ledger=keep_ledger,
+        flat_tables=flat_tables,
     )
     if keep_state:
         # the feed is consumed: store each table's current state as a compacted
@@ -248,6 +257,41 @@ def stream_quality_scorecard(spark: SparkSession, tables: str, layout_root: str
     return quality.score_by_domain(counts)
 
 
+ENRICHED_SALES = FlatTable(
+    "enriched_sales",
+    SALES,
+    (
+        Link(CUSTOMERS, "id_cliente", {"nombre": "cliente", "sector": "sector", "region": "region_cliente"}),
+        Link(PRODUCTS, "id_producto", {"nombre": "producto", "categoria": "categoria"}),
+        Link(EMPLOYEES, "id_empleado", {"nombre": "empleado", "area": "area"}),
+    ),
+)
+
+
+@utc_job
+def stream_enriched_sales(
+    spark: SparkSession, tables: str, layout_root: str | None = None, max_files_per_trigger: int | None = None, fold_every: int = 8
+) -> DataFrame:
+    """One flat sales table for dashboards, kept from four topics; returns its live rows.
+
+    A change of a customer, product or employee revises all its sales.
+    """
+    specs = [ENRICHED_SALES.facts, *[link.spec for link in ENRICHED_SALES.links]]
+    layout = replicate(
+        spark,
+        tables,
+        specs,
+        ENRICHED_SALES.name,
+        layout_root,
+        keep_state=True,
+        max_files_per_trigger=max_files_per_trigger,
+        fold_every=fold_every,
+        flat_tables=[ENRICHED_SALES],
+    )
+    stored = read_flat(spark, ENRICHED_SALES, layout.derived(ENRICHED_SALES.name))
+    return cs.live_rows(stored).select(*ENRICHED_SALES.column_names)
+
+
 @utc_job
 def sales_by_product_from_changes(spark: SparkSession, tables: str, layout_root: str | None = None) -> DataFrame:
     """Decode the sales and product topics into replica logs, resolve current
@@ -350,6 +394,12 @@ SALES_BY_PRODUCT_FROM_CHANGES_SQL = (
     f"COUNT(*) AS num_transacciones FROM ({_live_decoded(SALES)}) s JOIN ({_live_decoded(PRODUCTS)}) d "
     "ON s.id_producto = d.id GROUP BY d.nombre ORDER BY total_ventas DESC"
 )
+STREAM_ENRICHED_SALES_SQL = (
+    f"SELECT {', '.join('s.' + name for name in SALES.column_names)}, c.nombre AS cliente, c.sector, c.region AS region_cliente, "
+    f"p.nombre AS producto, p.categoria, e.nombre AS empleado, e.area FROM ({_live_decoded(SALES)}) s "
+    f"LEFT JOIN ({_live_decoded(CUSTOMERS)}) c ON s.id_cliente = c.id LEFT JOIN ({_live_decoded(PRODUCTS)}) p "
+    f"ON s.id_producto = p.id LEFT JOIN ({_live_decoded(EMPLOYEES)}) e ON s.id_empleado = e.id"
+)
 STREAM_QUALITY_SCORECARD_SQL = scorecard_sql({d: _live_decoded(spec) for d, spec in DOMAIN_SPECS.items()})
 REPLICATE_ALL_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{spec.name}' AS tabla, (SELECT COUNT(*) FROM ({ingest_sql(spec)}) a) AS filas_log, "

@@ -16,7 +16,9 @@ One streaming query consumes the topic feed. Each micro-batch is handled by
    incrementally: for the ids a batch touched, the contributions of their
    previous winners are subtracted and those of their new winners added.
    Looking up previous winners is a semi join of the state with the batch's
-   ids, so it reads only the id and the needed columns.
+   ids, so it reads only the id and the needed columns;
+7. optionally keep flat tables: facts with columns of the dimension rows they
+   link to (``estela.streaming.flat_tables``).
 
 Every write is keyed by the batch id and skipped when already committed, and
 each base or aggregate version is computed from the versions before it plus
@@ -39,6 +41,7 @@ from estela.operators import current_state as cs
 from estela.sources import topics, versioned
 from estela.sources.versioned import _fs_and_path
 from estela.specs import TableSpec
+from estela.streaming.flat_tables import FlatTable, revise
 from estela.streaming.ledger import LEDGER_SCHEMA, not_consumed, offset_ranges
 from estela.streaming.sinks import (
     committed_batches,
@@ -111,6 +114,7 @@ class Replicator:
     batches, so a micro-batch normally costs work in proportion to its own
     size. ``aggregates`` are maintained incrementally from the same batches.
     With ``keep_ledger`` the offsets each batch consumed first are kept too.
+    ``flat_tables`` are revised after the logs, from all rows logged so far.
     """
 
     layout: ReplicaLayout
@@ -119,6 +123,7 @@ class Replicator:
     aggregates: Sequence[Aggregate] = field(default_factory=tuple)
     fold_every: int = 8
     keep_ledger: bool = False
+    flat_tables: Sequence[FlatTable] = ()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -153,6 +158,8 @@ class Replicator:
             for agg in self.aggregates:
                 if deltas[agg.name] or batch_id == 0:
                     self._apply(spark, agg, deltas[agg.name], batch_id)
+            for flat in self.flat_tables:
+                self._revise(spark, flat, rows, batch_id)
         finally:
             decoded.unpersist()
 
@@ -162,6 +169,14 @@ class Replicator:
             ledger = read_batches_reaching(spark, self.layout.ledger, LEDGER_SCHEMA, low)
             write_batch(offset_ranges(not_consumed(batch, ledger)), self.layout.ledger, batch_id, top)
 
+    def _revise(self, spark: SparkSession, flat: FlatTable, rows: dict[str, DataFrame], batch_id: int) -> None:
+        specs = [flat.facts, *[link.spec for link in flat.links]]
+        changes = {spec.name: rows[spec.name] for spec in specs if spec.name in rows}
+        if changes:
+            states = {spec.name: state_before(spark, self.layout, spec, batch_id + 1) for spec in specs}
+            fold = (batch_id + 1) % self.fold_every == 0
+            revise(flat, self.layout.derived(flat.name), batch_id, changes, states, fold)
+
     def _fold(self, before: DataFrame, rows: DataFrame, spec: TableSpec, batch_id: int) -> None:
         folded = cs.compact(before.unionByName(rows)).sortWithinPartitions("id")
         versioned.write_version(folded, self.layout.state(spec), version=batch_id)
@@ -259,15 +274,14 @@ def run_replication(
     processing_time: str | None = None,
     fold_every: int = 8,
     keep_ledger: bool = False,
+    flat_tables: Sequence[FlatTable] = (),
 ):
     """Start the replication stream; with ``available_now`` wait until the
     feed is consumed. Returns the streaming query."""
     wanted = [s.topic for s in specs]
     source = feed.where(F.col("topic").isin(wanted))
-    writer = (
-        source.writeStream.foreachBatch(Replicator(layout, specs, keep_state, aggregates, fold_every, keep_ledger))
-        .option("checkpointLocation", layout.checkpoint)
-    )
+    replicator = Replicator(layout, specs, keep_state, aggregates, fold_every, keep_ledger, flat_tables)
+    writer = source.writeStream.foreachBatch(replicator).option("checkpointLocation", layout.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     query = writer.start()
     if available_now:

@@ -79,6 +79,7 @@ STREAM_CASES = [
     (streams.stream_current_sales, streams.STREAM_CURRENT_SALES_SQL),
     (streams.stream_hourly_sales, streams.STREAM_HOURLY_SALES_SQL),
     (streams.stream_quality_scorecard, streams.STREAM_QUALITY_SCORECARD_SQL),
+    (streams.stream_enriched_sales, streams.STREAM_ENRICHED_SALES_SQL),
     (streams.sales_by_product_from_changes, streams.SALES_BY_PRODUCT_FROM_CHANGES_SQL),
     (streams.replicate_all_tables, streams.REPLICATE_ALL_TABLES_SQL),
 ]

@@ -15,7 +15,7 @@ from estela.plans import streams
 from estela.sources import topics
 from estela.specs import BUDGET, PRODUCTS, REPLICATED, SALES
 from estela.streaming import replication as rep
-from tests.oracle import same_bag, spark_rows
+from tests.oracle import same_bag, spark_rows, sql_rows
 
 NOW = dt.datetime(2026, 1, 1)
 
@@ -230,3 +230,19 @@ def test_fold_every_batch_gives_the_same_state(spark, odd):
     log, _ = topics.decode_table(feed, SALES)
     live = cs.live_rows(rep.read_state(spark, layout, SALES)).select(*SALES.column_names)
     assert same_bag(spark_rows(live), spark_rows(cs.current_view(log).select(*SALES.column_names)))
+
+
+def test_flat_sales_follow_their_dimensions_across_batches_and_restarts(spark, odd):
+    """Dimension changes arrive before, with and after the sales they touch."""
+    pieces = _split_feed(spark, odd, 5)
+    tables = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    feed_dir = os.path.join(tables, "change_messages.parquet")
+    os.mkdir(feed_dir)
+    layout_root = tempfile.mkdtemp(prefix="layout-", dir="/tmp")
+    for arrived in (pieces[:2], pieces[2:]):
+        for piece in arrived:
+            for f in os.listdir(piece):
+                if f.endswith(".parquet"):
+                    os.link(os.path.join(piece, f), os.path.join(feed_dir, f"{os.path.basename(piece)}-{f}"))
+        got = streams.stream_enriched_sales(spark, tables, layout_root, max_files_per_trigger=1, fold_every=2)
+    assert same_bag(spark_rows(got), sql_rows(odd, streams.STREAM_ENRICHED_SALES_SQL))
