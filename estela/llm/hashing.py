@@ -55,9 +55,20 @@ def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 
 def _stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    powers, inverse = _power_tables(len(data))
+    return hashes_between(prefix_sums(data), starts, ends)
+
+
+def prefix_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which ``hashes_between`` and ``window_hashes`` hash any stretch of ``data``."""
+    powers, _ = _power_tables(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
+    return sums
+
+
+def hashes_between(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """What ``stretch_hashes`` gives, for data whose ``prefix_sums`` are known."""
+    _, inverse = _power_tables(len(sums) - 1)
     length = (ends - starts).astype(np.uint64)
     return mixed((sums[ends] - sums[starts]) * inverse[starts] + length)
 
@@ -102,10 +113,14 @@ def run_hashes(values: np.ndarray, length: int) -> np.ndarray:
     return mixed(hashes)
 
 
-def window_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """A hash of every ``length`` bytes in a row, in order."""
-    starts = np.arange(max(0, len(data) - length + 1))
-    return stretch_hashes(data, starts, starts + length)
+def window_hashes(sums: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` bytes in a row, in order, from the data's ``prefix_sums``.
+
+    Only the high bits are well spread; ``mixed`` spreads them over all.
+    """
+    _, inverse = _power_tables(len(sums) - 1)
+    count = max(0, len(sums) - length)
+    return (sums[length:] - sums[:count]) * inverse[:count]
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

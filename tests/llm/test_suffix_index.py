@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
 import pytest
 
-from estela.llm.suffix_index import drop_earlier_strings
+from estela.llm import suffix_index
+from estela.llm.suffix_index import SuffixLevels, drop_earlier_strings, requested_windows, text_spans
 
 
 def brute_force(rows, length):
@@ -56,3 +58,39 @@ def test_equals_looking_up_every_window(spark, batches, batch_bytes):
 
 def test_no_documents(spark):
     assert drop_earlier_strings(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def indexed(texts, length=50):
+    """Entries found in earlier texts, and the index, after all spans of the texts went in."""
+    index, numbers = SuffixLevels(), np.arange(len(texts))
+    return [index.add(entries) for entries in text_spans(texts, numbers, numbers, length)], index
+
+
+def test_common_phrases_leave_nothing_to_take_apart():
+    rng = random.Random(4)
+    # Made up for the test: letters at random around phrases that are too short to be removed.
+    phrases = ["".join(rng.choices("abcdefgh ", k=24)) for _ in range(5)]
+    texts = ["".join("".join(rng.choices("abcdefgh ", k=40)) + rng.choice(phrases) for _ in range(50)).encode() for _ in range(40)]
+    found, index = indexed(texts)
+    assert sum(map(len, found)) == len(index.unsettled()) == 0
+
+
+@pytest.mark.parametrize("block", [64, 1000, 1 << 17])
+def test_repetitive_texts_in_blocks_of_any_size(monkeypatch, block):
+    monkeypatch.setattr(suffix_index, "BLOCK_WINDOWS", block)
+    rng = random.Random(block)
+    for _ in range(30):
+        pieces = ["".join(rng.choices("abc", k=rng.choice([1, 2, 3, 20, 40, 70]))) * rng.choice([1, 1, 4, 90]) for _ in range(6)]
+        texts = ["".join(rng.choices(pieces, k=rng.randrange(5))).encode() for _ in range(12)]
+        found, index = indexed(texts)
+        unsettled, numbers = index.unsettled(), np.arange(len(texts))
+        wanted = [[unsettled[name][unsettled["doc"] == n] for n in numbers] for name in ("start", "windows")]
+        windows = SuffixLevels()
+        found += [windows.add(entries) for entries in requested_windows(texts, numbers, numbers, *wanted, 50)]
+        gone = [bytearray(len(text)) for text in texts]
+        for entry in np.concatenate(found):
+            size = int(entry["windows"]) + 49
+            gone[entry["doc"]][entry["start"] : entry["start"] + size] = b"\1" * size
+        kept = [bytes(b for b, g in zip(text, marks, strict=True) if not g) for text, marks in zip(texts, gone, strict=True)]
+        expected = {doc: rest for doc, _, rest, _ in brute_force(list(enumerate(t.decode() for t in texts)), 50)}
+        assert kept == [expected[n] for n in numbers]
