@@ -9,6 +9,7 @@ occurrence would move several times the size of the texts.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ ROWS_AT_ONCE = 500
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.asarray(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def encode(

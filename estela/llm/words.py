@@ -3,11 +3,11 @@
 A BPE tokenizer first cuts a text into words (pre-tokens) and then merges
 inside each word on its own, so the result for a word never depends on its
 surroundings. :class:`WordTable` therefore runs the merges once per distinct
-word and looks all repetitions up. Where words never touch white space, the
-table holds what stands between white space, punctuation included, so that
-normalising and cutting into words happen once per distinct entry too. A table
-lives as long as its Python worker and is emptied when its entries take about
-``MAX_TABLE_BYTES``, so its memory is bounded.
+word and looks all repetitions up. Texts are normalised and cut into words as a
+whole, so that a word is one entry whatever its case and the signs next to it,
+and a new one costs its merges only. A table lives as long as its Python worker
+and is emptied when its entries take about ``MAX_TABLE_BYTES``, so its memory
+is bounded.
 """
 
 from __future__ import annotations
@@ -29,9 +29,9 @@ BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 # Unicode White_Space; Python's own \s also takes U+001C to U+001F.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-# str.split() also cuts at these, which are no white space to tokenizers.
-_SEPARATORS = regex.compile(r"[\x1c-\x1f]")
-_SPACES = regex.compile(rf"[{WHITE_SPACE}]+")
+# Byte-level models write every byte as a visible character: these from U+0100 on, the others as in Latin-1.
+_UNSEEN = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = "".join(chr(256 + _UNSEEN.index(byte) if byte in _UNSEEN else byte) for byte in range(256))
 
 _CUT = regex.compile(rf"(?<=[^{WHITE_SPACE}]) (?=[^{WHITE_SPACE}])")
 
@@ -56,13 +56,6 @@ def word_pattern(config: dict) -> str:
     raise ValueError(f"unsupported pre-tokenizer: {json.dumps(pre)[:200]}")
 
 
-def between_spaces(text: str) -> list[str]:
-    """What stands between white space, in order."""
-    if _SEPARATORS.search(text):
-        return [part for part in _SPACES.split(text) if part]
-    return text.split()
-
-
 def segments(text: str) -> Iterator[str]:
     """The text in order, cut only before single spaces between words.
 
@@ -78,6 +71,13 @@ def segments(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def _lowers_ascii(normalizer: dict | None) -> bool:
+    """Whether all that a normaliser does to ASCII is to lower its case and to merge white space."""
+    steps = (normalizer or {}).get("normalizers", [normalizer or {}])
+    spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    return {"type": "Lowercase"} in steps and all(s == spaces or s["type"] in ("NFC", "Lowercase") for s in steps)
+
+
 class WordTable(dict):
     """word -> value, computed from the word's token ids when first asked for."""
 
@@ -93,8 +93,9 @@ class WordTable(dict):
         self.normalizer, self.merge = self.tokenizer.normalizer, self.tokenizer.model.tokenize
         self.value, self.held = value, 0
         self.find = regex.compile(_portable(word_pattern(config))).findall
-        # Whether words leave white space out, tried on letters, digits and signs next to it.
-        self.spaces_removed = not any(_SPACES.search(word) for word in self.find(" a a 1 1 . . a 1 . a  '\n\t\u3000a\xa0"))
+        # Merged white space makes no difference where words leave it out, tried on letters, digits and signs.
+        tried = "".join(self.find("  a a\ta 1  1\n1 .  .\r. "))
+        self.lowers_ascii = _lowers_ascii(config.get("normalizer")) and tried.split() == [tried]
         steps = config["pre_tokenizer"].get("pretokenizers", [config["pre_tokenizer"]])
         self.byte_level = any(step["type"] == "ByteLevel" for step in steps)
         self.special = {t["content"]: t["id"] for t in config.get("added_tokens", [])}
@@ -102,10 +103,10 @@ class WordTable(dict):
         self.cut_special = regex.compile("|".join(f"({regex.escape(s)})" for s in longest_first)) if self.special else None
 
     def __missing__(self, word: str):
-        if self.byte_level and word.isascii() and word.isprintable():
-            # Byte-level models write printable ASCII as it is and a space as U+0120.
-            words = self.find(self.normalized(word))
-            ids = [token.id for part in words for token in self.merge(part.replace(" ", "\u0120"))]
+        if self.byte_level:
+            plain = word.isascii() and word.isalnum()
+            letters = word if plain else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = [token.id for token in self.merge(letters)]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         self[word] = found = self.value(ids)
@@ -113,6 +114,8 @@ class WordTable(dict):
         return found
 
     def normalized(self, text: str) -> str:
+        if self.lowers_ascii and text.isascii():
+            return text.lower()
         return self.normalizer.normalize_str(text) if self.normalizer else text
 
     def parts(self, text: str) -> Iterator[tuple[list[str], int | None]]:
@@ -127,8 +130,6 @@ class WordTable(dict):
             for piece in pieces:
                 if piece in self.special:
                     yield [], self.special[piece]
-                elif self.spaces_removed:
-                    yield between_spaces(piece), None
                 else:
                     yield self.find(self.normalized(piece)), None
 

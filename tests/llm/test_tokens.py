@@ -64,6 +64,15 @@ def test_long_texts_are_cut_between_words(monkeypatch, name):
         assert got == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
+def test_a_word_is_merged_once_whatever_its_case_and_the_signs_next_to_it():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    table = words.WordTable(words.read_tokenizer(path), list)
+    for text in ["Word word, (WORD) word.", "Été\tété, (ÉTÉ) word."]:
+        ids = [i for found, _ in table.parts(text) for word in found for i in table[word]]
+        assert ids == library("word_bpe_49k.json").encode(text, add_special_tokens=False).ids
+    assert set(table) == {"word", "été", ",", "(", ")", "."}
+
+
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert count_tokens(frame(spark, []), path).count() == 0
