@@ -29,8 +29,8 @@ from estela.session import new_run_folder
 from estela.sources.tables import read_table
 
 # Shingle frequencies are estimated in this many counters (4 bytes each while
-# adding up, 1 byte when broadcast), whatever the size of the corpus. They
-# only decide the order of shingles, never the result.
+# adding up, 1 byte when collected and broadcast), whatever the size of the
+# corpus. They only decide the order of shingles, never the result.
 COUNTER_BITS = 22
 COUNTERS_PER_ROW = 1 << 14
 
@@ -98,8 +98,17 @@ def published(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> tupl
     return shingles[order[: shortest + share - 1]], share
 
 
+def in_steps(totals: np.ndarray) -> np.ndarray:
+    """Counts above their median, which chance alone explains, in steps of a quarter power of two."""
+    return np.minimum(np.log2(np.maximum(totals - np.median(totals), 0.0) + 1) * 4, 255).astype(np.uint8)
+
+
 def _frequencies(rows: DataFrame, words: int) -> np.ndarray:
-    """Estimated frequency of shingles by the top bits of their hash, above chance level."""
+    """Estimated frequency of shingles by the top bits of their hash, above chance level.
+
+    In steps of a quarter power of two, one byte each. Tasks add up and round,
+    so that only these bytes pass through the driver.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << COUNTER_BITS, np.uint32)
@@ -118,14 +127,13 @@ def _frequencies(rows: DataFrame, words: int) -> np.ndarray:
             for part, counts in zip(batch["part"], batch["counts"], strict=True):
                 found = np.frombuffer(zlib.decompress(counts), np.uint32)
                 totals[part] = totals.get(part, 0) + found.astype(np.uint64)
-        yield pd.DataFrame({"part": list(totals), "counts": [t.tobytes() for t in totals.values()]})
+        yield pd.DataFrame({"part": list(totals), "counts": [in_steps(t).tobytes() for t in totals.values()]})
 
     schema = "part int, counts binary"
-    totals = np.zeros((1 << COUNTER_BITS) // COUNTERS_PER_ROW * COUNTERS_PER_ROW, np.uint64)
+    frequencies = np.zeros(1 << COUNTER_BITS, np.uint8)
     for row in rows.mapInPandas(count, schema).repartition("part").mapInPandas(add, schema).collect():
-        totals[row.part * COUNTERS_PER_ROW :][:COUNTERS_PER_ROW] = np.frombuffer(row.counts, np.uint64)
-    chance = np.median(totals)
-    return np.minimum(np.log2(np.maximum(totals - chance, 0.0) + 1) * 4, 255).astype(np.uint8)
+        frequencies[row.part * COUNTERS_PER_ROW :][:COUNTERS_PER_ROW] = np.frombuffer(row.counts, np.uint8)
+    return frequencies
 
 
 def _may_match(x: str, y: str, percent: int) -> Column:

@@ -4,7 +4,7 @@ import re
 import pytest
 
 from estela.llm.components import connected_components
-from estela.llm.similarity import similar_groups
+from estela.llm.similarity import COUNTER_BITS, similar_groups
 
 
 def roots(nodes, links):
@@ -79,6 +79,21 @@ def test_empty_table_and_repeated_rows(spark):
     assert similar_groups(rows.limit(0)).count() == 0
 
 
+def test_driver_gets_one_byte_for_each_counter(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e F"), (3, "g h i j k l")], "doc_id long, text string")
+    frame, sizes = type(rows), []
+    collect = frame.collect
+
+    def measured(self):
+        found = collect(self)
+        sizes.append(sum(len(value) for row in found for value in row if isinstance(value, (bytes, bytearray))))
+        return found
+
+    monkeypatch.setattr(frame, "collect", measured)
+    assert {r.doc_id: r.component_id for r in similar_groups(rows).collect()} == {1: 1, 2: 1, 3: 3}
+    assert 0 < sum(sizes) <= 1 << COUNTER_BITS
+
+
 def test_components_of_random_graphs(spark, tmp_path):
     rng = random.Random(1)
     chain = [(i, i + 1) for i in range(60)]
