stream_quality_scorecard: skip comparisons with tables that hold nothing yet

Symptom: the first micro-batch of a stream compared its rows with stored tables that did not exist yet, and scanned them again for each comparison.
Evidence: for stream_quality_scorecard on 0.01 GB the plans had 12 sort-merge joins, 64 exchanges and 26 scans of the cached batch, at 2152 CPU seconds a GB.
Fix: a table without committed batches is now a frame that the planner knows to be empty, so joins and resolutions of it drop out of the plan.
Effect: at 1 GB of input CPU 733 -> 634 s, shuffle 0.90 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 29.79 -> 16.18 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 1602 -> 1398 s, shuffle 5.26 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 178.58 -> 96.98 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 767 -> 606 s, shuffle 0.90 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 29.79 -> 16.18 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -101,6 +101,11 @@ def committed_batches(
 
 
 def read_paths(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """The rows of some batch folders; with no folders, a frame known to be empty when it is planned.
+
+    The limit is what tells the planner: joins and resolutions of a table that
+    holds nothing yet then drop out of the plan.
+    """
     if not paths:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(*paths)

@@ -214,6 +214,17 @@ def test_batches_below_an_offset_are_skipped_unread(spark, tmp_path):
     assert sinks.read_batches(spark, root, struct).count() == 3
 
 
+def test_a_table_without_batches_drops_out_of_the_plan(spark, tmp_path):
+    from estela.streaming import sinks
+
+    rows = spark.createDataFrame([(None, 1), ("a", 2), ("a", 2)], "id string, n int")
+    nothing = sinks.read_batches(spark, str(tmp_path / "none"), rows.schema)
+    assert nothing.schema == rows.schema and nothing.count() == 0
+    kept = rows.join(nothing, "id", "left_anti").unionByName(nothing.join(rows, "id", "left_semi"))
+    assert "Join" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert same_bag(spark_rows(kept), spark_rows(rows))
+
+
 def test_fold_every_batch_gives_the_same_state(spark, odd):
     pieces = _split_feed(spark, odd, 2)
     src = tempfile.mkdtemp(prefix="feed-src-", dir="/tmp")
