@@ -35,7 +35,7 @@ def corrections(differences: DataFrame, log: DataFrame, spec: TableSpec, homes:
     where their hash falls. Offsets follow the highest one of the partition.
     """
     known = log.join(differences.select("id"), "id", "left_semi").groupBy("id").agg(F.max("log_partition").alias("__known"))
-    tops = log.groupBy("log_partition").agg(F.max("log_offset").alias("__top"))
+    tops = stage(log.groupBy("log_partition").agg(F.max("log_offset").alias("__top")), new_run_folder(log.sparkSession, "log_tops"))
     partitions = tops.agg(F.coalesce(F.max("log_partition"), F.lit(0)) + 1).first()[0]
     placed = differences.join(known, "id", "left")
     home = F.pmod(F.xxhash64("id"), F.lit(partitions)).cast("int")

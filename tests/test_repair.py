@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import estela
 from estela.operators import compare
 from estela.operators import current_state as cs
-from estela.plans.repair import repair_replica
+from estela.plans.repair import corrections, repair_replica, replica_differences
 from estela.plans.streams import resume_replication
 from estela.sources.tables import read_log
 from estela.specs import REPLICATED, SALES
@@ -51,6 +51,18 @@ def test_a_repaired_replica_equals_its_source(spark, odd, tmp_path):
     assert repair_replica(spark, source, folder, SALES).count() == 0
 
 
+def test_offsets_of_corrections_come_from_one_reading_of_the_log(spark, tmp_path):
+    folder, empty = str(tmp_path / "log"), {c: None for c in SALES.log_columns}
+    rows = lambda *some: spark.createDataFrame(
+        [tuple({**empty, "id": i, "region": r, "deleted": 0, "log_partition": p, "log_offset": o}.values()) for i, r, p, o in some], SALES.log_schema
+    )
+    rows(("a", None, 0, 4), ("b", "SUR", 1, 7), ("b", "SUR", 1, 7)).write.parquet(folder)
+    log, source = spark.read.parquet(folder), rows(("a", "SUR", 0, 0), ("b", None, 1, 0))
+    changes = corrections(replica_differences(source, log, SALES), log, SALES)
+    assert not [f for f in changes.inputFiles() if folder in f]
+    assert {(r.id, r.region, r.log_partition, r.log_offset) for r in changes.collect()} == {("a", "SUR", 0, 5), ("b", None, 1, 8)}
+
+
 def test_ranges_hold_exactly_the_consumed_offsets(spark, monkeypatch):
     from estela.streaming import ledger
 
